@@ -7,9 +7,11 @@ session's shared work folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from shopledger.plans import estimates, marketing, quality, reports
 from shopledger.plans import metrics as mx
 from shopledger.plans.warehouse import Warehouse
 
@@ -132,3 +134,127 @@ def metric_query(spark: SparkSession, root: str) -> DataFrame:
         by=["provider", "month of payment"],
         filters=["authorized payments"],
     )
+
+
+# --- quality -----------------------------------------------------------------
+
+# Reference time for freshness ratings of the delivered tables.
+FRESHNESS_AS_OF = dt.datetime(2025, 3, 5)
+
+
+def quality_suite(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_suite(Warehouse(spark, root))
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(Warehouse(spark, root))
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_accepted_values(Warehouse(spark, root))
+
+
+def check_non_negative(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_non_negative(Warehouse(spark, root))
+
+
+def check_unique_raw(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique_raw(Warehouse(spark, root))
+
+
+def check_downstream_models(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_downstream_models(Warehouse(spark, root))
+
+
+def source_freshness(spark: SparkSession, root: str) -> DataFrame:
+    return quality.source_freshness(Warehouse(spark, root), FRESHNESS_AS_OF)
+
+
+def check_fx_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_fx_coverage(Warehouse(spark, root))
+
+
+def check_orders_have_items(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_orders_have_items(Warehouse(spark, root))
+
+
+def check_refunds_within_paid(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_refunds_within_paid(Warehouse(spark, root))
+
+
+def check_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_orphan_keys(Warehouse(spark, root))
+
+
+def duplicate_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_profile(Warehouse(spark, root))
+
+
+# --- reports -----------------------------------------------------------------
+
+def line_revenue_by_product_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.line_revenue_by_product_month(Warehouse(spark, root))
+
+
+def top_products_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_products_by_month(Warehouse(spark, root))
+
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    return reports.customer_lifetime_value(Warehouse(spark, root))
+
+
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.customer_cohorts(Warehouse(spark, root))
+
+
+def payment_outcomes_by_provider(spark: SparkSession, root: str) -> DataFrame:
+    return reports.payment_outcomes_by_provider(Warehouse(spark, root))
+
+
+def refunds_by_reason_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.refunds_by_reason_month(Warehouse(spark, root))
+
+
+def fx_rate_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return reports.fx_rate_gaps(Warehouse(spark, root))
+
+
+def revenue_month_to_date(spark: SparkSession, root: str) -> DataFrame:
+    return reports.revenue_month_to_date(Warehouse(spark, root))
+
+
+def revenue_count_once(spark: SparkSession, root: str) -> DataFrame:
+    return reports.revenue_count_once(Warehouse(spark, root))
+
+
+# --- marketing -----------------------------------------------------------------
+
+def daily_click_counts(spark: SparkSession, root: str) -> DataFrame:
+    return marketing.daily_click_counts(Warehouse(spark, root))
+
+
+def click_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return marketing.click_sessions(Warehouse(spark, root))
+
+
+def click_attribution_last_touch(spark: SparkSession, root: str) -> DataFrame:
+    return marketing.click_attribution_last_touch(Warehouse(spark, root))
+
+
+def identity_stitching(spark: SparkSession, root: str) -> DataFrame:
+    return marketing.identity_stitching(Warehouse(spark, root))
+
+
+# --- estimates -----------------------------------------------------------------
+
+def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_distinct_customers_by_month(Warehouse(spark, root))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_order_value_quantiles(Warehouse(spark, root))
+
+
+def approx_distinct_visitors_by_campaign(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_distinct_visitors_by_campaign(Warehouse(spark, root))

@@ -271,3 +271,343 @@ SELECT revenue_date, order_id, product_id, payment_provider, payment_status, ref
     net_revenue, normalised_revenue, payment_amount, normalised_payment_amount,
     refund_amount, normalised_refund_amount
 FROM revenue_mart""")
+
+
+# --- quality -------------------------------------------------------------------
+
+_NOT_NULL = {
+    "orders": ("order_id", "order_status", "order_total", "shipping_amount"),
+    "order_items": ("order_item_id", "order_id", "product_name", "unit_price"),
+    "payments": ("payment_id", "order_id", "payment_provider", "payment_method",
+                 "payment_status", "amount", "currency"),
+    "refunds": ("refund_id", "order_id", "refund_amount", "currency", "reason"),
+    "customers": ("customer_id", "full_name", "country"),
+    "fx_rates": ("calendar_date", "base_currency", "quote_currency", "rate", "source"),
+    "marketing_clicks": ("click_id", "clicked_at", "utm_source", "utm_medium"),
+}
+_ACCEPTED = {
+    ("payments", "payment_status"): "('authorized', 'captured', 'failed', 'refunded', 'partially_refunded')",
+    ("refunds", "reason"): "('customer_request', 'duplicate', 'fraud')",
+    ("fx_rates", "base_currency"): "('USD')",
+    ("fx_rates", "source"): "('ecb', 'internal')",
+    ("marketing_clicks", "utm_source"): "('facebook', 'newsletter', 'google', 'tiktok')",
+}
+_NON_NEGATIVE = (
+    ("orders", "order_total"), ("orders", "shipping_amount"), ("order_items", "unit_price"),
+    ("payments", "amount"), ("refunds", "refund_amount"), ("fx_rates", "rate"),
+)
+_UNIQUE = {
+    "orders": "order_id", "order_items": "order_item_id", "payments": "payment_id",
+    "refunds": "refund_id", "customers": "customer_id", "marketing_clicks": "click_id",
+}
+
+_NOT_NULL_ROWS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", '{c}' AS column_name, 'not_null' AS \"check\", "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS failures FROM stage_{t}"
+    for t, cols in _NOT_NULL.items() for c in cols
+)
+_NON_NEGATIVE_ROWS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", '{c}' AS column_name, 'non_negative' AS \"check\", "
+    f"count(*) FILTER (WHERE {c} < 0) AS failures FROM stage_{t}"
+    for t, c in _NON_NEGATIVE
+)
+_ACCEPTED_ROWS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", '{c}' AS column_name, 'accepted_values' AS \"check\", "
+    f"count(DISTINCT {c}) FILTER (WHERE {c} NOT IN {v}) AS failures FROM stage_{t}"
+    for (t, c), v in _ACCEPTED.items()
+)
+_UNIQUE_ROWS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", '{c}' AS column_name, 'unique' AS \"check\", "
+    f"(SELECT count(*) FROM (SELECT {c} FROM stage_{t} WHERE {c} IS NOT NULL "
+    f"GROUP BY {c} HAVING count(*) > 1)) AS failures"
+    for t, c in _UNIQUE.items()
+)
+
+CHECK_NOT_NULL_SQL = _select(
+    STAGED_CTES,
+    f"SELECT \"table\", column_name, failures, failures = 0 AS passed FROM (\n{_NOT_NULL_ROWS})",
+)
+CHECK_NON_NEGATIVE_SQL = _select(
+    STAGED_CTES,
+    f"SELECT \"table\", column_name, failures, failures = 0 AS passed FROM (\n{_NON_NEGATIVE_ROWS})",
+)
+QUALITY_SUITE_SQL = _select(
+    STAGED_CTES,
+    "SELECT \"table\", column_name, \"check\", failures, failures = 0 AS passed FROM (\n"
+    + "\nUNION ALL\n".join((_UNIQUE_ROWS, _NOT_NULL_ROWS, _ACCEPTED_ROWS, _NON_NEGATIVE_ROWS))
+    + ")",
+)
+CHECK_ACCEPTED_VALUES_SQL = _select(STAGED_CTES, "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", '{c}' AS column_name, {c} AS value, count(*) AS occurrences "
+    f"FROM stage_{t} WHERE {c} NOT IN {v} GROUP BY {c}"
+    for (t, c), v in _ACCEPTED.items()
+))
+CHECK_UNIQUE_RAW_SQL = _select(KEPT_CTES, "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", {c} AS key_value, count(*) AS occurrences "
+    f"FROM landed_{t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    for t, c in _UNIQUE.items()
+))
+SOURCE_FRESHNESS_SQL = _select(KEPT_CTES, """
+SELECT "table", newest_loaded_at,
+    CAST(date_diff('second', newest_loaded_at, TIMESTAMP '2025-03-05 00:00:00') AS BIGINT) AS age_seconds,
+    CASE WHEN newest_loaded_at IS NULL
+              OR date_diff('second', newest_loaded_at, TIMESTAMP '2025-03-05 00:00:00') > 72 * 3600 THEN 'error'
+         WHEN date_diff('second', newest_loaded_at, TIMESTAMP '2025-03-05 00:00:00') > 48 * 3600 THEN 'warn'
+         ELSE 'pass' END AS status
+FROM (""" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", max(_loaded_at) AS newest_loaded_at FROM landed_{t}" for t in FEEDS
+) + ")")
+
+CHECK_FX_COVERAGE_SQL = _select(TRANSFORM_CTES, """
+SELECT payment_id, order_id, currency, processed_date FROM payments_enriched p
+WHERE currency IS NOT NULL AND currency <> 'USD'
+  AND NOT EXISTS (SELECT 1 FROM usd_rates r
+                  WHERE r.calendar_date = p.processed_date AND r.quote_currency = p.currency)""")
+
+CHECK_ORDERS_HAVE_ITEMS_SQL = _select(TRANSFORM_CTES, """
+SELECT order_id, order_status FROM orders_enriched o
+WHERE order_status IN ('completed', 'shipped')
+  AND NOT EXISTS (SELECT 1 FROM order_items_enriched i WHERE i.order_id = o.order_id)""")
+
+CHECK_REFUNDS_WITHIN_PAID_SQL = _select(TRANSFORM_CTES + f""",
+paid AS (
+    SELECT p.order_id, {_usd('p.amount', 'p.currency', 'r.rate')} AS usd
+    FROM payments_enriched p
+    LEFT JOIN usd_rates r ON r.calendar_date = p.processed_date AND r.quote_currency = p.currency
+    WHERE p.payment_status IS DISTINCT FROM 'failed'
+),
+refunded AS (
+    SELECT f.order_id, {_usd('f.refund_amount', 'f.currency', 'r.rate')} AS usd
+    FROM refunds_enriched f
+    LEFT JOIN usd_rates r ON r.calendar_date = f.refunded_date AND r.quote_currency = f.currency
+),
+paid_per_order AS (
+    SELECT order_id, sum(usd) AS paid_usd, count(*) FILTER (WHERE usd IS NULL) AS unknown
+    FROM paid GROUP BY order_id
+),
+refunded_per_order AS (
+    SELECT order_id, sum(usd) AS refunded_usd, count(*) FILTER (WHERE usd IS NULL) AS unknown
+    FROM refunded GROUP BY order_id
+)""", """
+SELECT f.order_id, coalesce(p.paid_usd, 0) AS paid_usd, f.refunded_usd,
+    CASE WHEN f.unknown > 0 OR coalesce(p.unknown, 0) > 0 THEN 'undetermined' ELSE 'over' END AS status
+FROM refunded_per_order f LEFT JOIN paid_per_order p ON p.order_id = f.order_id
+WHERE f.unknown > 0 OR coalesce(p.unknown, 0) > 0 OR f.refunded_usd > coalesce(p.paid_usd, 0)""")
+
+_RELATIONS = (
+    ("order_items", "order_id", "orders", "order_id"),
+    ("payments", "order_id", "orders", "order_id"),
+    ("refunds", "order_id", "orders", "order_id"),
+    ("refunds", "payment_id", "payments", "payment_id"),
+    ("orders", "customer_id", "customers", "customer_id"),
+    ("marketing_clicks", "customer_id", "customers", "customer_id"),
+)
+CHECK_ORPHAN_KEYS_SQL = _select(STAGED_CTES, "\nUNION ALL\n".join(
+    f"SELECT '{c}.{r}' AS relation, count(*) AS child_rows,\n"
+    f"    count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM stage_{p} p WHERE p.{k} = x.{r})) AS orphan_rows,\n"
+    f"    count(DISTINCT {r}) FILTER (WHERE NOT EXISTS (SELECT 1 FROM stage_{p} p WHERE p.{k} = x.{r}))"
+    f" AS orphan_values\n"
+    f"FROM stage_{c} x WHERE {r} IS NOT NULL"
+    for c, r, p, k in _RELATIONS
+))
+
+DUPLICATE_PROFILE_SQL = _select(KEPT_CTES, "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", count(*) AS rows,\n"
+    f"    (SELECT count(*) FROM (SELECT DISTINCT {f.key} FROM landed_{t})) AS distinct_keys,\n"
+    f"    (SELECT count(*) FROM (SELECT {f.key} FROM landed_{t} GROUP BY {f.key} HAVING count(*) > 1))"
+    f" AS keys_repeated,\n"
+    f"    (SELECT count(*) FROM (SELECT {f.key} FROM (SELECT DISTINCT {', '.join(f.columns)} FROM landed_{t})"
+    f" GROUP BY {f.key} HAVING count(*) > 1)) AS keys_conflicting,\n"
+    f"    count(*) - (SELECT count(*) FROM (SELECT DISTINCT {', '.join(f.columns)} FROM landed_{t}))"
+    f" AS redundant_rows\n"
+    f"FROM landed_{t}"
+    for t, f in FEEDS.items()
+))
+
+_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+_RULES = {
+    "double": f"regexp_matches({{c}}, '{_NUMBER}') AND try_cast({{c}} AS DOUBLE) IS NOT NULL",
+    "whole": f"regexp_matches({{c}}, '{_NUMBER}') AND try_cast({{c}} AS DECIMAL(38, 0)) IS NOT NULL",
+    "timestamp": r"regexp_matches({c}, '^\d{{4}}-\d{{2}}-\d{{2}}( \d{{2}}:\d{{2}}:\d{{2}})?$')"
+                 " AND try_cast({c} AS TIMESTAMP) IS NOT NULL",
+    "date": r"regexp_matches({c}, '^\d{{4}}-\d{{1,2}}-\d{{1,2}}$') AND try_cast({c} AS DATE) IS NOT NULL",
+    "boolean": "lower(trim({c})) IN ('true', 't', 'yes', 'y', '1', 'on', 'false', 'f', 'no', 'n', '0', 'off')",
+}
+_STRICT = {
+    "orders": (("order_created_at", "timestamp"), ("order_total", "double"),
+               ("shipping_amount", "double"), ("discount_amount", "double")),
+    "order_items": (("quantity", "whole"), ("unit_price", "double"), ("line_discount", "double")),
+    "payments": (("attempt_number", "whole"), ("amount", "double"), ("processed_at", "timestamp")),
+    "refunds": (("refund_amount", "double"),),
+    "customers": (("created_at", "timestamp"), ("marketing_opt_in", "boolean")),
+    "fx_rates": (("date", "date"), ("rate", "double")),
+    "marketing_clicks": (("clicked_at", "timestamp"),),
+}
+STRICT_CAST_REJECTS_SQL = _select(KEPT_CTES, "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS feed, {FEEDS[t].key} AS key_value, '{c}' AS column_name, {c} AS raw_value "
+    f"FROM kept_{t} WHERE {c} IS NOT NULL AND NOT coalesce({_RULES[rule].format(c=c)}, false)"
+    for t, fields in _STRICT.items() for c, rule in fields
+))
+
+
+# --- reports -------------------------------------------------------------------
+
+LINE_REVENUE_BY_PRODUCT_MONTH_SQL = _select(MART_CTES + f""",
+line_revenue AS (
+    SELECT i.product_sku, o.revenue_month, i.quantity,
+        {_usd('i.revenue', 'o.currency', 'r.rate')} AS revenue_usd
+    FROM order_items_enriched i
+    JOIN orders_enriched o ON o.order_id = i.order_id
+    LEFT JOIN usd_rates r ON r.calendar_date = o.revenue_date AND r.quote_currency = o.currency
+)""", """
+SELECT product_sku, revenue_month, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+    sum(revenue_usd) AS revenue_usd
+FROM line_revenue GROUP BY product_sku, revenue_month""")
+
+TOP_PRODUCTS_BY_MONTH_SQL = LINE_REVENUE_BY_PRODUCT_MONTH_SQL.replace(
+    "\nSELECT product_sku, revenue_month, count(*) AS lines",
+    """,
+per_product AS (
+SELECT product_sku, revenue_month, count(*) AS lines""",
+).replace(
+    "FROM line_revenue GROUP BY product_sku, revenue_month",
+    """FROM line_revenue GROUP BY product_sku, revenue_month
+)
+SELECT revenue_month, rank, product_sku, revenue_usd FROM (
+    SELECT revenue_month, CAST(row_number() OVER (PARTITION BY revenue_month
+        ORDER BY revenue_usd DESC NULLS LAST, product_sku ASC) AS INTEGER) AS rank,
+        product_sku, revenue_usd
+    FROM per_product WHERE revenue_month IS NOT NULL)
+WHERE rank <= 10""",
+)
+
+_ORDERS_USD = f""",
+orders_usd AS (
+    SELECT o.*, {_usd('o.net_revenue', 'o.currency', 'r.rate')} AS net_revenue_usd
+    FROM orders_enriched o
+    LEFT JOIN usd_rates r ON r.calendar_date = o.revenue_date AND r.quote_currency = o.currency
+)"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = _select(TRANSFORM_CTES + _ORDERS_USD, """
+SELECT customer_id, count(*) AS orders, min(revenue_date) AS first_revenue_date,
+    max(revenue_date) AS last_revenue_date, sum(net_revenue_usd) AS net_revenue_usd,
+    count(*) FILTER (WHERE net_revenue_usd IS NULL) AS unconverted_orders
+FROM orders_usd WHERE customer_id IS NOT NULL GROUP BY customer_id""")
+
+CUSTOMER_COHORTS_SQL = _select(TRANSFORM_CTES + """,
+active AS (
+    SELECT DISTINCT customer_id, revenue_month FROM orders_enriched
+    WHERE customer_id IS NOT NULL AND revenue_month IS NOT NULL
+),
+cohort AS (SELECT customer_id, min(revenue_month) AS cohort_month FROM active GROUP BY customer_id)""", """
+SELECT c.cohort_month,
+    CAST(date_diff('month', c.cohort_month, a.revenue_month) AS INTEGER) AS months_since,
+    (SELECT count(*) FROM cohort c2 WHERE c2.cohort_month = c.cohort_month) AS cohort_size,
+    count(*) AS active_customers
+FROM active a JOIN cohort c USING (customer_id)
+GROUP BY c.cohort_month, months_since""")
+
+PAYMENT_OUTCOMES_BY_PROVIDER_SQL = _select(TRANSFORM_CTES, """
+SELECT payment_provider, processed_month, attempt_number, count(*) AS attempts,
+    count(*) FILTER (WHERE payment_status = 'failed') AS failures,
+    count(*) FILTER (WHERE payment_status IN ('authorized', 'captured')) AS successes,
+    count(*) FILTER (WHERE payment_status IN ('authorized', 'captured')) / count(*) AS success_rate
+FROM payments_enriched GROUP BY payment_provider, processed_month, attempt_number""")
+
+REFUNDS_BY_REASON_MONTH_SQL = _select(TRANSFORM_CTES + f""",
+refunds_usd AS (
+    SELECT f.*, {_usd('f.refund_amount', 'f.currency', 'r.rate')} AS usd
+    FROM refunds_enriched f
+    LEFT JOIN usd_rates r ON r.calendar_date = f.refunded_date AND r.quote_currency = f.currency
+)""", """
+SELECT refunded_month, reason, count(*) AS refunds, sum(usd) AS refunded_usd,
+    count(*) FILTER (WHERE usd IS NULL) AS unconverted
+FROM refunds_usd GROUP BY refunded_month, reason""")
+
+FX_RATE_GAPS_SQL = _select(TRANSFORM_CTES, """
+SELECT CAST(d AS DATE) AS calendar_date, c AS quote_currency
+FROM generate_series(DATE '2023-01-01', DATE '2024-12-31', INTERVAL 1 DAY) AS g(d),
+     (VALUES ('EUR'), ('AED'), ('GBP')) AS v(c)
+WHERE NOT EXISTS (SELECT 1 FROM usd_rates r
+                  WHERE r.calendar_date = CAST(d AS DATE) AND r.quote_currency = c AND r.rate <> 0)""")
+
+REVENUE_MONTH_TO_DATE_SQL = _select(TRANSFORM_CTES + _ORDERS_USD, """
+SELECT revenue_date, revenue_usd,
+    sum(coalesce(revenue_usd, 0)) OVER (PARTITION BY date_trunc('month', revenue_date)
+        ORDER BY revenue_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS month_to_date_usd
+FROM (SELECT revenue_date, sum(net_revenue_usd) AS revenue_usd FROM orders_usd
+      WHERE revenue_date IS NOT NULL GROUP BY revenue_date)""")
+
+REVENUE_COUNT_ONCE_SQL = _select(MART_CTES + f""",
+mart_orders AS (SELECT DISTINCT order_id FROM revenue_mart),
+order_part AS (
+    SELECT o.order_id, o.customer_id, o.revenue_month,
+        {_usd('o.net_revenue', 'o.currency', 'r.rate')} AS usd
+    FROM orders_enriched o JOIN mart_orders m USING (order_id)
+    LEFT JOIN usd_rates r ON r.calendar_date = o.revenue_date AND r.quote_currency = o.currency
+),
+payment_part AS (
+    SELECT o.revenue_month, {_usd('p.amount', 'p.currency', 'r.rate')} AS usd
+    FROM payments_enriched p
+    JOIN orders_enriched o ON o.order_id = p.order_id AND p.processed_date >= o.revenue_date
+    JOIN mart_orders m ON m.order_id = o.order_id
+    LEFT JOIN usd_rates r ON r.calendar_date = p.processed_date AND r.quote_currency = p.currency
+),
+refund_part AS (
+    SELECT o.revenue_month, {_usd('f.refund_amount', 'f.currency', 'r.rate')} AS usd
+    FROM refunds_enriched f
+    JOIN orders_enriched o ON o.order_id = f.order_id
+    JOIN mart_orders m ON m.order_id = o.order_id
+    LEFT JOIN usd_rates r ON r.calendar_date = f.refunded_date AND r.quote_currency = f.currency
+),
+months AS (
+    SELECT revenue_month, sum(usd) AS total_revenue_usd, count(DISTINCT order_id) AS order_count,
+        count(DISTINCT customer_id) AS customer_count
+    FROM order_part GROUP BY revenue_month
+)""", """
+SELECT m.revenue_month, m.total_revenue_usd,
+    (SELECT sum(usd) FROM payment_part p WHERE p.revenue_month = m.revenue_month) AS total_payment_amount_usd,
+    (SELECT sum(usd) FROM refund_part f WHERE f.revenue_month = m.revenue_month) AS total_refunds_usd,
+    coalesce(m.total_revenue_usd, 0)
+        - coalesce((SELECT sum(usd) FROM refund_part f WHERE f.revenue_month = m.revenue_month), 0)
+        AS net_revenue_after_refunds_usd,
+    m.order_count, m.customer_count
+FROM months m""")
+
+
+# --- marketing -----------------------------------------------------------------
+
+DAILY_CLICK_COUNTS_SQL = _select(TRANSFORM_CTES, """
+SELECT CAST(clicked_at AS DATE) AS click_date, channel, utm_source, count(*) AS clicks,
+    count(*) FILTER (WHERE client_type = 'identified') AS identified_clicks,
+    count(DISTINCT anonymous_id) AS visitors, count(DISTINCT customer_id) AS customers
+FROM clicks_enriched GROUP BY ALL""")
+
+CLICK_SESSIONS_SQL = _select(TRANSFORM_CTES + """,
+flagged AS (
+    SELECT anonymous_id, clicked_at, customer_id,
+        CASE WHEN lag(clicked_at) OVER w IS NULL
+                  OR clicked_at - lag(clicked_at) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS starts
+    FROM clicks_enriched WHERE anonymous_id IS NOT NULL AND clicked_at IS NOT NULL
+    WINDOW w AS (PARTITION BY anonymous_id ORDER BY clicked_at)
+),
+numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY anonymous_id ORDER BY clicked_at
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+    FROM flagged
+)""", """
+SELECT anonymous_id, min(clicked_at) AS session_start, max(clicked_at) AS session_end,
+    count(*) AS clicks, min(customer_id) AS customer_id
+FROM numbered GROUP BY anonymous_id, session_no""")
+
+CLICK_ATTRIBUTION_LAST_TOUCH_SQL = _select(TRANSFORM_CTES + """,
+candidates AS (
+    SELECT o.order_id, o.customer_id, c.click_id, c.channel, c.campaign, c.utm_source, c.clicked_at,
+        row_number() OVER (PARTITION BY o.order_id ORDER BY c.clicked_at DESC, c.click_id DESC) AS rn
+    FROM stage_orders o
+    LEFT JOIN clicks_enriched c ON c.customer_id = o.customer_id
+        AND c.clicked_at BETWEEN o.order_created_at - INTERVAL 30 DAY AND o.order_created_at
+    WHERE o.customer_id IS NOT NULL
+)""", """
+SELECT order_id, customer_id, click_id, channel, campaign, utm_source, clicked_at
+FROM candidates WHERE rn = 1""")
