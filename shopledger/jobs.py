@@ -9,9 +9,18 @@ from __future__ import annotations
 
 import datetime as dt
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shopledger.plans import estimates, marketing, quality, reports
+from shopledger.feeds import FEEDS
+from shopledger.plans import build, estimates, marketing, quality, reports
+from shopledger.plans.dimension import maintain_customer_dimension
+from shopledger.session import run_dir
+from shopledger.sources import landing
+from shopledger.sources.landing import land_feed, read_raw_table
+from shopledger.sources.preview import preview_feed
+from shopledger.sources.raw import read_feed
 from shopledger.plans import metrics as mx
 from shopledger.plans.warehouse import Warehouse
 
@@ -258,3 +267,93 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_visitors_by_campaign(spark: SparkSession, root: str) -> DataFrame:
     return estimates.approx_distinct_visitors_by_campaign(Warehouse(spark, root))
+
+
+# --- loading, building and maintaining ---------------------------------------------
+
+def _land(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    path = f"{run_dir(spark, 'land_' + feed)}/raw/{feed}"
+    land_feed(spark, read_feed(spark, root, feed), feed, path)
+    return read_raw_table(spark, feed, path)
+
+
+def land_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Land the orders feed into a new raw table and return its rows."""
+    return _land(spark, root, "orders")
+
+
+def land_order_items(spark: SparkSession, root: str) -> DataFrame:
+    return _land(spark, root, "order_items")
+
+
+def land_payments(spark: SparkSession, root: str) -> DataFrame:
+    return _land(spark, root, "payments")
+
+
+def land_refunds(spark: SparkSession, root: str) -> DataFrame:
+    return _land(spark, root, "refunds")
+
+
+def land_customers(spark: SparkSession, root: str) -> DataFrame:
+    return _land(spark, root, "customers")
+
+
+def land_fx_rates(spark: SparkSession, root: str) -> DataFrame:
+    return _land(spark, root, "fx_rates")
+
+
+def land_marketing_clicks(spark: SparkSession, root: str) -> DataFrame:
+    return _land(spark, root, "marketing_clicks")
+
+
+def ingest_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Load all seven feeds into new raw tables and report the reconciliation."""
+    delivered = {name: read_feed(spark, root, name) for name in FEEDS}
+    return landing.ingest_feeds(spark, delivered, f"{run_dir(spark, 'ingest')}/raw")
+
+
+def reconcile_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Load all feeds, then compare delivered rows with raw table rows."""
+    raw_root = f"{run_dir(spark, 'reconcile')}/raw"
+    delivered = {name: read_feed(spark, root, name) for name in FEEDS}
+    raw = {}
+    for name, df in delivered.items():
+        land_feed(spark, df, name, f"{raw_root}/{name}")
+        raw[name] = read_raw_table(spark, name, f"{raw_root}/{name}")
+    return landing.reconcile_row_counts({f"raw_{n}": d for n, d in delivered.items()},
+                                        {f"raw_{n}": r for n, r in raw.items()})
+
+
+def source_preview(spark: SparkSession, root: str) -> DataFrame:
+    """Columns, inferred types and the first five rows of every feed."""
+    parts = [preview_feed(read_feed(spark, root, name), feed) for name, feed in FEEDS.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def revenue_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Build the warehouse into a new folder and return the stored mart.
+
+    The delivered tables fail some column checks, so the gate reports
+    instead of blocking; ``build_warehouse`` blocks by default.
+    """
+    result = build.build_warehouse(spark, root, run_dir(spark, "build"), gate="report")
+    return build.read_mart(spark, result.mart_path)
+
+
+# Load days applied per upsert run by the incremental customer job.
+CUSTOMER_DAYS_PER_RUN = 90
+
+
+def customer_dimension_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Maintain the customer dimension by upsert over the load days of the feed."""
+    landed = Warehouse(spark, root).landed("customers")
+    return maintain_customer_dimension(
+        spark, landed, f"{run_dir(spark, 'customers')}/dimension", days_per_run=CUSTOMER_DAYS_PER_RUN
+    )
+
+
+def strict_cast_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """List values a strict cast would reject and store them in a quarantine table."""
+    path = f"{run_dir(spark, 'quarantine')}/strict_cast_rejects"
+    quality.strict_cast_rejects(Warehouse(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)

@@ -611,3 +611,38 @@ candidates AS (
 )""", """
 SELECT order_id, customer_id, click_id, channel, campaign, utm_source, clicked_at
 FROM candidates WHERE rn = 1""")
+
+
+# --- loading and maintaining -------------------------------------------------
+
+LAND_ORDERS_SQL = _select(KEPT_CTES, "SELECT * FROM landed_orders")
+LAND_ORDER_ITEMS_SQL = _select(KEPT_CTES, "SELECT * FROM landed_order_items")
+LAND_PAYMENTS_SQL = _select(KEPT_CTES, "SELECT * FROM landed_payments")
+LAND_REFUNDS_SQL = _select(KEPT_CTES, "SELECT * FROM landed_refunds")
+LAND_CUSTOMERS_SQL = _select(KEPT_CTES, "SELECT * FROM landed_customers")
+LAND_FX_RATES_SQL = _select(KEPT_CTES, "SELECT * FROM landed_fx_rates")
+LAND_MARKETING_CLICKS_SQL = _select(KEPT_CTES, "SELECT * FROM landed_marketing_clicks")
+
+INGEST_FEEDS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS feed, count(*) AS rows_read, count(*) AS table_rows, true AS passed, "
+    f"'passed' AS status, true AS all_passed FROM raw_{t}"
+    for t in FEEDS
+)
+RECONCILE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT 'raw_{t}' AS \"table\", count(*) AS delivered_rows, count(*) AS table_rows, "
+    f"CAST(0 AS BIGINT) AS gap, true AS passed FROM raw_{t}"
+    for t in FEEDS
+)
+
+CUSTOMER_DIMENSION_INCREMENTAL_SQL = _select(TRANSFORM_CTES + """,
+first_rows AS (
+    SELECT customer_id, full_name FROM (
+        SELECT *, min(CAST(_loaded_at AS DATE)) OVER (PARTITION BY customer_id) AS first_day
+        FROM landed_customers)
+    WHERE CAST(_loaded_at AS DATE) = first_day
+    QUALIFY row_number() OVER (PARTITION BY customer_id
+        ORDER BY _row_hash DESC, _loaded_at DESC, _source_file DESC) = 1
+)""", """
+SELECT d.customer_id, d.email, f.full_name, d.country, d.marketing_opt_in
+FROM customer_dimension d JOIN first_rows f USING (customer_id)
+WHERE d.customer_id IS NOT NULL""")
