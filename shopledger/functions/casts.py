@@ -13,6 +13,8 @@ values can be listed and quarantined before a build instead of failing it.
 Lenient parses trim the text, match a fixed layout whose one-letter fields
 take one or two digits, and give NULL when the text does not match or names
 an impossible time.
+
+All functions take a column name and return a ``Column``.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from shopledger.functions.sql import expr, ident, raw_text, text, text_list
 
 NUMBER_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
@@ -30,70 +33,67 @@ DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}$"
 TRUE_WORDS = ("true", "t", "yes", "y", "1", "on")
 FALSE_WORDS = ("false", "f", "no", "n", "0", "off")
 
-
-def _fail(c: Column, what: str, name: str) -> Column:
-    return F.raise_error(F.concat(F.lit(f"strict cast of {name} to {what} failed on: "), c))
-
-
-def _strict(c: Column, ok: Column, value: Column, what: str, name: str) -> Column:
-    return F.when(c.isNull(), F.lit(None)).when(ok, value).otherwise(_fail(c, what, name))
-
-
-def double_ok(c: Column) -> Column:
-    return c.rlike(NUMBER_PATTERN) & c.try_cast("double").isNotNull()
+# Per kind: SQL test that non-NULL text is acceptable, and SQL of its value;
+# @C stands for the text being cast.
+_RULES = {
+    "double": (f"@C RLIKE {raw_text(NUMBER_PATTERN)} AND try_cast(@C AS DOUBLE) IS NOT NULL",
+               "try_cast(@C AS DOUBLE)"),
+    "whole": (f"@C RLIKE {raw_text(NUMBER_PATTERN)} AND try_cast(@C AS DECIMAL(38, 0)) IS NOT NULL",
+              "CAST(try_cast(@C AS DECIMAL(38, 0)) AS BIGINT)"),
+    "timestamp": (f"@C RLIKE {raw_text(TIMESTAMP_PATTERN)} AND try_cast(@C AS TIMESTAMP_NTZ) IS NOT NULL",
+                  "try_cast(@C AS TIMESTAMP_NTZ)"),
+    "date": (f"@C RLIKE {raw_text(DATE_PATTERN)} AND try_cast(@C AS DATE) IS NOT NULL",
+             "try_cast(@C AS DATE)"),
+    "boolean": (f"lower(trim(@C)) IN ({text_list(TRUE_WORDS + FALSE_WORDS)})",
+                f"lower(trim(@C)) IN ({text_list(TRUE_WORDS)})"),
+}
+KINDS = tuple(_RULES)
 
 
-def whole_ok(c: Column) -> Column:
-    return c.rlike(NUMBER_PATTERN) & c.try_cast("decimal(38,0)").isNotNull()
+def ok_sql(c: str, kind: str) -> str:
+    """SQL predicate: the text ``c`` (an SQL expression) passes the strict rule."""
+    return "(" + _RULES[kind][0].replace("@C", c) + ")"
 
 
-def timestamp_ok(c: Column) -> Column:
-    return c.rlike(TIMESTAMP_PATTERN) & c.try_cast("timestamp_ntz").isNotNull()
+def strict_sql(c: str, kind: str, label: str) -> str:
+    test, value = _RULES[kind]
+    message = text(f"strict cast of {label} to {kind} failed on: ")
+    return (
+        f"CASE WHEN {c} IS NULL THEN NULL "
+        f"WHEN {test.replace("@C", c)} THEN {value.replace("@C", c)} "
+        f"ELSE raise_error(concat({message}, {c})) END"
+    )
 
 
-def date_ok(c: Column) -> Column:
-    return c.rlike(DATE_PATTERN) & c.try_cast("date").isNotNull()
+def is_ok(name: str, kind: str) -> Column:
+    return expr(ok_sql(ident(name), kind))
 
 
-def boolean_ok(c: Column) -> Column:
-    return F.lower(F.trim(c)).isin(*TRUE_WORDS, *FALSE_WORDS)
+def strict(name: str, kind: str) -> Column:
+    return expr(strict_sql(ident(name), kind, name))
 
 
-def strict_double(c: Column, name: str = "value") -> Column:
-    return _strict(c, double_ok(c), c.try_cast("double"), "double", name)
+def strict_double(name: str) -> Column:
+    return strict(name, "double")
 
 
-def strict_whole(c: Column, name: str = "value") -> Column:
+def strict_whole(name: str) -> Column:
     """Whole number; '2.5' gives 3 and '-2.5' gives -3."""
-    return _strict(c, whole_ok(c), c.try_cast("decimal(38,0)").cast("long"), "whole number", name)
+    return strict(name, "whole")
 
 
-def strict_timestamp(c: Column, name: str = "value") -> Column:
-    return _strict(c, timestamp_ok(c), c.try_cast("timestamp_ntz"), "timestamp", name)
+def strict_timestamp(name: str) -> Column:
+    return strict(name, "timestamp")
 
 
-def strict_date(c: Column, name: str = "value") -> Column:
-    return _strict(c, date_ok(c), c.try_cast("date"), "date", name)
+def strict_date(name: str) -> Column:
+    return strict(name, "date")
 
 
-def strict_boolean(c: Column, name: str = "value") -> Column:
-    word = F.lower(F.trim(c))
-    return (
-        F.when(c.isNull(), F.lit(None).cast("boolean"))
-        .when(word.isin(*TRUE_WORDS), F.lit(True))
-        .when(word.isin(*FALSE_WORDS), F.lit(False))
-        .otherwise(_fail(c, "boolean", name))
-    )
+def strict_boolean(name: str) -> Column:
+    return strict(name, "boolean")
 
 
-STRICT_CASTS = {
-    "double": (strict_double, double_ok),
-    "whole": (strict_whole, whole_ok),
-    "timestamp": (strict_timestamp, timestamp_ok),
-    "date": (strict_date, date_ok),
-    "boolean": (strict_boolean, boolean_ok),
-}
-
 _FIELD = re.compile(r"y{4}|M|d|H|m|s")
 _PARTS = {"yyyy": "year", "M": "month", "d": "day", "H": "hour", "m": "minute", "s": "second"}
 
@@ -110,14 +110,17 @@ def _layout_regex(layout: str) -> tuple[str, list[str]]:
     return regex, order
 
 
-def lenient_timestamp(c: Column, layout: str) -> Column:
-    """Parse trimmed text in ``layout``; NULL when it does not match or is impossible."""
+def lenient_timestamp_sql(c: str, layout: str) -> str:
     regex, order = _layout_regex(layout)
-    text = F.trim(c)
-    part = {name: F.regexp_extract(text, regex, i + 1).try_cast("int") for i, name in enumerate(order)}
-    zero = F.lit(0)
-    ts = F.try_make_timestamp_ntz(
-        part["year"], part["month"], part["day"],
-        part.get("hour", zero), part.get("minute", zero), part.get("second", zero),
-    )
-    return F.when(text.rlike(regex), ts)
+    trimmed = f"trim({c})"
+    pattern = raw_text(regex)
+    part = {
+        name: f"try_cast(regexp_extract({trimmed}, {pattern}, {i + 1}) AS INT)" for i, name in enumerate(order)
+    }
+    args = ", ".join(part.get(p, "0") for p in ("year", "month", "day", "hour", "minute", "second"))
+    return f"CASE WHEN {trimmed} RLIKE {pattern} THEN try_make_timestamp_ntz({args}) END"
+
+
+def lenient_timestamp(name: str, layout: str) -> Column:
+    """Parse trimmed text in ``layout``; NULL when it does not match or is impossible."""
+    return expr(lenient_timestamp_sql(ident(name), layout))

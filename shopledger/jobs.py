@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from shopledger.feeds import FEEDS
-from shopledger.plans import build, estimates, marketing, quality, reports
+from shopledger.plans import build, estimates, marketing, models, quality, reports
 from shopledger.plans.dimension import maintain_customer_dimension
 from shopledger.session import run_dir
 from shopledger.sources import landing
@@ -357,3 +357,15 @@ def strict_cast_rejects(spark: SparkSession, root: str) -> DataFrame:
     path = f"{run_dir(spark, 'quarantine')}/strict_cast_rejects"
     quality.strict_cast_rejects(Warehouse(spark, root)).write.parquet(path)
     return spark.read.parquet(path)
+
+
+# --- learned scores --------------------------------------------------------------
+
+def payment_failure_model(spark: SparkSession, root: str) -> DataFrame:
+    """Score every payment attempt with its learned failure risk."""
+    return models.payment_failure_model(Warehouse(spark, root)).rows
+
+
+def refund_fraud_model(spark: SparkSession, root: str) -> DataFrame:
+    """Score every refund with its learned fraud risk."""
+    return models.refund_fraud_model(Warehouse(spark, root)).rows

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.feeds import FEEDS, LOADED_AT
-from shopledger.functions.casts import STRICT_CASTS
+from shopledger.functions.casts import is_ok
 from shopledger.functions.money import BASE_CURRENCY
 from shopledger.operators.checks import Check, check_report, offending_values
 from shopledger.operators.dedup import keep_greatest_hash
@@ -296,7 +296,7 @@ def strict_cast_rejects(wh: Warehouse) -> DataFrame:
         kept = keep_greatest_hash(wh.landed(feed), [key])
         pairs = [
             F.struct(F.lit(col).alias("column_name"), F.col(col).alias("raw_value"),
-                     (F.col(col).isNotNull() & ~F.coalesce(STRICT_CASTS[rule][1](F.col(col)), F.lit(False))).alias("bad"))
+                     (F.col(col).isNotNull() & ~F.coalesce(is_ok(col, rule), F.lit(False))).alias("bad"))
             for col, rule in fields
         ]
         parts.append(

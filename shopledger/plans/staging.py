@@ -43,13 +43,13 @@ def stage_orders(landed: DataFrame) -> DataFrame:
     return d.select(
         "order_id",
         "customer_id",
-        strict_timestamp(_c("order_created_at"), "order_created_at").alias("order_created_at"),
-        lenient_timestamp(_c("order_updated_at"), ORDER_UPDATED_LAYOUT).alias("order_updated_at"),
+        strict_timestamp("order_created_at").alias("order_created_at"),
+        lenient_timestamp("order_updated_at", ORDER_UPDATED_LAYOUT).alias("order_updated_at"),
         _c("status").alias("order_status"),
         "currency",
-        strict_double(_c("order_total"), "order_total").alias("order_total"),
-        strict_double(_c("shipping_amount"), "shipping_amount").alias("shipping_amount"),
-        strict_double(_c("discount_amount"), "discount_amount").alias("discount_amount"),
+        strict_double("order_total").alias("order_total"),
+        strict_double("shipping_amount").alias("shipping_amount"),
+        strict_double("discount_amount").alias("discount_amount"),
         *LINEAGE,
     )
 
@@ -61,9 +61,9 @@ def stage_order_items(landed: DataFrame) -> DataFrame:
         "order_id",
         "product_sku",
         "product_name",
-        strict_whole(_c("quantity"), "quantity").alias("quantity"),
-        strict_double(_c("unit_price"), "unit_price").alias("unit_price"),
-        strict_double(_c("line_discount"), "line_discount").alias("line_discount"),
+        strict_whole("quantity").alias("quantity"),
+        strict_double("unit_price").alias("unit_price"),
+        strict_double("line_discount").alias("line_discount"),
         *LINEAGE,
     )
 
@@ -73,14 +73,14 @@ def stage_payments(landed: DataFrame) -> DataFrame:
     return d.select(
         "payment_id",
         "order_id",
-        strict_whole(_c("attempt_number"), "attempt_number").alias("attempt_number"),
+        strict_whole("attempt_number").alias("attempt_number"),
         "payment_provider",
         "payment_method",
         _c("status").alias("payment_status"),
-        strict_double(_c("amount"), "amount").alias("amount"),
+        strict_double("amount").alias("amount"),
         "currency",
-        lenient_timestamp(_c("created_at"), PAYMENT_CREATED_LAYOUT).alias("created_at"),
-        strict_timestamp(_c("processed_at"), "processed_at").alias("processed_at"),
+        lenient_timestamp("created_at", PAYMENT_CREATED_LAYOUT).alias("created_at"),
+        strict_timestamp("processed_at").alias("processed_at"),
         "failure_reason",
         *LINEAGE,
     )
@@ -92,10 +92,10 @@ def stage_refunds(landed: DataFrame) -> DataFrame:
         "refund_id",
         "payment_id",
         "order_id",
-        strict_double(_c("refund_amount"), "refund_amount").alias("refund_amount"),
+        strict_double("refund_amount").alias("refund_amount"),
         "currency",
         "reason",
-        lenient_timestamp(_c("refunded_at"), REFUNDED_LAYOUT).alias("refunded_at"),
+        lenient_timestamp("refunded_at", REFUNDED_LAYOUT).alias("refunded_at"),
         *LINEAGE,
     )
 
@@ -107,8 +107,8 @@ def stage_customers(landed: DataFrame) -> DataFrame:
         "email",
         "full_name",
         "country",
-        strict_timestamp(_c("created_at"), "created_at").alias("created_at"),
-        lenient_timestamp(_c("updated_at"), CUSTOMER_UPDATED_LAYOUT).alias("updated_at"),
+        strict_timestamp("created_at").alias("created_at"),
+        lenient_timestamp("updated_at", CUSTOMER_UPDATED_LAYOUT).alias("updated_at"),
         "marketing_opt_in",
         *LINEAGE,
     )
@@ -119,10 +119,10 @@ def stage_fx_rates(landed: DataFrame) -> DataFrame:
     '2023-03-02' are different keys)."""
     d = _dedup(landed, "fx_rates")
     return d.select(
-        strict_date(_c("date"), "date").alias("calendar_date"),
+        strict_date("date").alias("calendar_date"),
         "base_currency",
         "quote_currency",
-        strict_double(_c("rate"), "rate").alias("rate"),
+        strict_double("rate").alias("rate"),
         "source",
         *LINEAGE,
     )
@@ -135,7 +135,7 @@ def stage_marketing_clicks(landed: DataFrame) -> DataFrame:
         "customer_id",
         "anonymous_id",
         "channel",
-        strict_timestamp(_c("clicked_at"), "clicked_at").alias("clicked_at"),
+        strict_timestamp("clicked_at").alias("clicked_at"),
         "campaign",
         "utm_source",
         "utm_medium",

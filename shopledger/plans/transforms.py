@@ -89,7 +89,7 @@ def customer_rows(staged: DataFrame) -> DataFrame:
         "email",
         "full_name",
         "country",
-        strict_boolean(F.col("marketing_opt_in"), "marketing_opt_in").alias("marketing_opt_in"),
+        strict_boolean("marketing_opt_in").alias("marketing_opt_in"),
     )
 
 

@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.feeds import LOADED_AT, SOURCE_FILE, Feed
-from shopledger.functions.casts import boolean_ok, date_ok, timestamp_ok
+from shopledger.functions.casts import ok_sql
+from shopledger.functions.sql import expr, ident
 
 PREVIEW_ROWS = 5
 
 # Candidate types, narrowest first; a column takes the first that every value passes.
 TYPE_TESTS = (
-    ("bigint", lambda c: c.rlike(r"^\s*[+-]?\d+\s*$") & c.try_cast("bigint").isNotNull()),
-    ("double", lambda c: c.try_cast("double").isNotNull()),
-    ("boolean", boolean_ok),
-    ("date", date_ok),
-    ("timestamp", timestamp_ok),
+    ("bigint", lambda c: ok_sql(c, "whole") + f" AND NOT {c} RLIKE '[.eE]'"),
+    ("double", lambda c: ok_sql(c, "double")),
+    ("boolean", lambda c: ok_sql(c, "boolean")),
+    ("date", lambda c: ok_sql(c, "date")),
+    ("timestamp", lambda c: ok_sql(c, "timestamp")),
 )
 
 
@@ -33,10 +34,10 @@ def preview_feed(df: DataFrame, feed: Feed, rows: int = PREVIEW_ROWS) -> DataFra
     columns = list(feed.columns)
     misfits = []
     for c in columns:
-        col = F.col(c)
-        misfits.append(F.count(col).alias(f"{c}__n"))
+        q = ident(c)
+        misfits.append(F.count(F.col(c)).alias(f"{c}__n"))
         for name, test in TYPE_TESTS:
-            misfits.append(F.count_if(col.isNotNull() & ~F.coalesce(test(col), F.lit(False))).alias(f"{c}__{name}"))
+            misfits.append(expr(f"count_if({q} IS NOT NULL AND NOT coalesce({test(q)}, false))").alias(f"{c}__{name}"))
     stats = df.agg(*misfits)
     first = df.orderBy(LOADED_AT, SOURCE_FILE, *columns).limit(rows)
     samples = first.agg(*[F.collect_list(F.coalesce(F.col(c), F.lit("NULL"))).alias(f"{c}__first") for c in columns])

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopledger.feeds import FEEDS, LINEAGE, LOADED_AT, ROW_HASH, SOURCE_FILE, Feed
-from shopledger.functions.text import null_token, row_hash
+from shopledger.feeds import FEEDS, LOADED_AT, ROW_HASH, SOURCE_FILE, Feed
+from shopledger.functions.sql import expr
+from shopledger.functions.text import null_token_sql, row_hash_sql
 from shopledger.session import table_path
 
 
@@ -27,8 +28,7 @@ def feed_schema(feed: Feed) -> T.StructType:
 def read_feed(spark: SparkSession, root: str, feed: str | Feed) -> DataFrame:
     """Read a delivered feed table ``<root>/raw_<feed>.parquet``."""
     feed = FEEDS[feed] if isinstance(feed, str) else feed
-    df = spark.read.parquet(table_path(root, feed.raw_table))
-    return df.select(*feed.columns, *LINEAGE)
+    return spark.read.schema(feed_schema(feed)).parquet(table_path(root, feed.raw_table))
 
 
 def land_rows(df: DataFrame, feed: str | Feed) -> DataFrame:
@@ -37,12 +37,13 @@ def land_rows(df: DataFrame, feed: str | Feed) -> DataFrame:
     One output row per input row; repeated rows stay repeated.
     """
     feed = FEEDS[feed] if isinstance(feed, str) else feed
-    landed = df.select(
-        *[null_token(F.col(c).cast("string")).alias(c) for c in feed.columns],
+    tokens = [null_token_sql(c) for c in feed.columns]
+    return df.select(
+        *[expr(t).alias(c) for c, t in zip(feed.columns, tokens)],
         F.col(SOURCE_FILE),
         F.col(LOADED_AT),
+        expr(row_hash_sql(tokens)).alias(ROW_HASH),
     )
-    return landed.withColumn(ROW_HASH, row_hash(feed.columns))
 
 
 def landed_feed(spark: SparkSession, root: str, feed: str | Feed) -> DataFrame:

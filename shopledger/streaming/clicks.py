@@ -60,7 +60,7 @@ def start_click_counts(
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     clicks = land_rows(delivery_stream(spark, MARKETING_CLICKS, deliveries, max_files_per_trigger), MARKETING_CLICKS)
     first = clicks.dropDuplicates(["click_id"]).select(
-        F.date_trunc("hour", strict_timestamp(F.col("clicked_at"), "clicked_at")).cast("timestamp_ntz").alias("hour_start"),
+        F.date_trunc("hour", strict_timestamp("clicked_at")).cast("timestamp_ntz").alias("hour_start"),
         "utm_source",
         "customer_id",
     )
