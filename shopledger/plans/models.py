@@ -68,15 +68,20 @@ def fit_and_score(rows: DataFrame, categorical: list[str], numeric: list[str], l
 
 
 def payment_failure_model(wh: Warehouse) -> Scored:
-    """Risk that a payment attempt fails, from provider, method, currency, amount and attempt."""
+    """Risk that a payment attempt fails, from provider, method, currency, amount and attempt.
+
+    The attempt number enters both as a number and as a category, since the
+    failure rate does not move in one direction with it.
+    """
     p = wh.payments.select(
         "payment_id", "order_id", "payment_provider", "payment_method", "currency", "amount",
         "attempt_number",
         (F.col("payment_status") == "failed").cast("double").alias("failed"),
         split_column("payment_id").alias("split"),
     ).where(F.col("payment_id").isNotNull() & F.col("failed").isNotNull())
+    p = p.withColumn("attempt", F.col("attempt_number").cast("string"))
     return fit_and_score(
-        p, ["payment_provider", "payment_method", "currency"], ["amount", "attempt_number"], "failed"
+        p, ["payment_provider", "payment_method", "currency", "attempt"], ["amount", "attempt_number"], "failed"
     )
 
 
