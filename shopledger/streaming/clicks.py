@@ -1,10 +1,15 @@
 """Hourly click counts kept up to date as click files arrive.
 
 Each click is counted once, at its first arrival, however late it lands:
-the stream drops repeated ``click_id`` values with keyed state (no watermark,
-because a re-sent copy may come at any time), then keeps a running count per
-(hour of click, UTM source) in keyed state and appends every changed count
-with a version number to a Parquet table. The newest version per hour and
+keyed state per ``click_id`` remembers that a click was seen (no watermark,
+because a re-sent copy may come at any time) and lets only its earliest
+loaded version through; when versions arrive in the same micro-batch the
+earliest ``_loaded_at``, then ``_source_file``, wins, and among copies loaded
+together the greatest row hash, as in staging. A second keyed state
+keeps a running count per (hour of click, UTM source) and appends every
+changed count with a version number to a Parquet table. The two keyed
+states run as two streams chained through the first-arrival table, since
+one stream may hold only one such state. The newest version per hour and
 source is the current count. The file sink and the checkpoint make every
 micro-batch commit exactly once, so a restart does not double count.
 
@@ -30,14 +35,30 @@ COUNT_SCHEMA = (
     "hour_start timestamp_ntz, utm_source string, clicks long, identified_clicks long, version long"
 )
 STATE_SCHEMA = "clicks long, identified_clicks long, version long"
+FIRST_SCHEMA = "hour_start timestamp_ntz, utm_source string, identified boolean"
+SEEN_SCHEMA = "seen boolean"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        return
+    rows = pd.concat(list(batches), ignore_index=True)
+    first = rows.sort_values(
+        ["_loaded_at", "_source_file", "_row_hash"], ascending=[True, True, False], kind="stable"
+    ).iloc[0]
+    state.update((True,))
+    yield pd.DataFrame({
+        "hour_start": [first["hour_start"]], "utm_source": [first["utm_source"]],
+        "identified": [first["customer_id"] is not None and not pd.isna(first["customer_id"])],
+    })
+
+
 def _running_counts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     clicks, identified, version = state.get if state.exists else (0, 0, 0)
     for batch in batches:
         clicks += len(batch)
-        identified += int(batch["customer_id"].notna().sum())
+        identified += int(batch["identified"].sum())
     version += 1
     state.update((clicks, identified, version))
     hour, source = key
@@ -47,32 +68,57 @@ def _running_counts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
     })
 
 
-def start_click_counts(
+def start_first_arrivals(
     spark: SparkSession,
     deliveries: str,
-    counts_path: str,
+    arrivals_path: str,
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Start the hourly click count stream; returns the ``StreamingQuery``."""
+    """Start the stream that keeps the first arrival of every click; returns the query."""
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     clicks = land_rows(delivery_stream(spark, MARKETING_CLICKS, deliveries, max_files_per_trigger), MARKETING_CLICKS)
-    first = clicks.dropDuplicates(["click_id"]).select(
+    versions = clicks.select(
+        "click_id",
         F.date_trunc("hour", strict_timestamp("clicked_at")).cast("timestamp_ntz").alias("hour_start"),
         "utm_source",
         "customer_id",
+        "_loaded_at",
+        "_source_file",
+        "_row_hash",
+    )
+    first = versions.groupBy("click_id").applyInPandasWithState(
+        _first_arrival, FIRST_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+    return _start_sink(first, arrivals_path, checkpoint, "click_first_arrivals", available_now)
+
+
+def start_click_counts(
+    spark: SparkSession,
+    arrivals_path: str,
+    counts_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+):
+    """Start the stream that keeps running counts over first arrivals; returns the query."""
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    first = spark.readStream.schema(FIRST_SCHEMA).parquet(arrivals_path)
     counts = first.groupBy("hour_start", "utm_source").applyInPandasWithState(
         _running_counts, COUNT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+    return _start_sink(counts, counts_path, checkpoint, "click_counts_hourly", available_now)
+
+
+def _start_sink(df: DataFrame, path: str, checkpoint: str, name: str, available_now: bool):
     writer = (
-        counts.writeStream.format("parquet")
-        .option("path", counts_path)
+        df.writeStream.format("parquet")
+        .option("path", path)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .queryName("click_counts_hourly")
+        .queryName(name)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -86,7 +132,11 @@ def current_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     return latest.select("hour_start", "utm_source", "clicks", "identified_clicks")
 
 
-def click_counts_hourly(spark: SparkSession, deliveries: str, counts_path: str, checkpoint: str) -> DataFrame:
-    """Count all click files delivered so far, then return the current counts."""
-    start_click_counts(spark, deliveries, counts_path, checkpoint).awaitTermination()
-    return current_counts(spark, counts_path)
+def click_counts_hourly(spark: SparkSession, deliveries: str, work: str) -> DataFrame:
+    """Count all click files delivered so far, then return the current counts.
+
+    ``work`` holds the first-arrival table, the count table and both checkpoints.
+    """
+    start_first_arrivals(spark, deliveries, f"{work}/arrivals", f"{work}/checkpoints/arrivals").awaitTermination()
+    start_click_counts(spark, f"{work}/arrivals", f"{work}/counts", f"{work}/checkpoints/counts").awaitTermination()
+    return current_counts(spark, f"{work}/counts")
