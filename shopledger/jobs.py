@@ -369,3 +369,15 @@ def payment_failure_model(spark: SparkSession, root: str) -> DataFrame:
 def refund_fraud_model(spark: SparkSession, root: str) -> DataFrame:
     """Score every refund with its learned fraud risk."""
     return models.refund_fraud_model(Warehouse(spark, root)).rows
+
+
+# --- further analyses ----------------------------------------------------------------
+
+def payment_retry_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Failed first payment attempts per provider and month, and how many were recovered."""
+    return reports.payment_retry_recovery(Warehouse(spark, root))
+
+
+def campaign_revenue_last_touch(spark: SparkSession, root: str) -> DataFrame:
+    """Identified orders' US-dollar net revenue per last-touch campaign, channel and source."""
+    return marketing.campaign_revenue_last_touch(Warehouse(spark, root))

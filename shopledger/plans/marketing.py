@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shopledger.operators.asof import latest_before
 from shopledger.operators.components import connected_components
 from shopledger.operators.sessionize import session_starts
+from shopledger.plans.mart import convert_to_usd
 from shopledger.plans.transforms import IDENTIFIED
 from shopledger.plans.warehouse import Warehouse
 
@@ -85,3 +86,25 @@ def identity_stitching(wh: Warehouse) -> DataFrame:
     return visitors.join(groups, "component").select(
         "anonymous_id", "resolved_customer_id", "group_customers", "group_visitors"
     )
+
+
+def campaign_revenue_last_touch(wh: Warehouse, lookback: dt.timedelta = ATTRIBUTION_LOOKBACK) -> DataFrame:
+    """US-dollar net revenue of identified orders credited to their last-touch click.
+
+    Each identified order counts once, converted as in the mart at its revenue
+    date; orders without a click in the lookback form the NULL campaign group.
+    """
+    touch = click_attribution_last_touch(wh, lookback).select(
+        "order_id", "campaign", "channel", "utm_source", "click_id"
+    )
+    orders = convert_to_usd(
+        wh.orders.where(F.col("customer_id").isNotNull()),
+        "net_revenue", "currency", "revenue_date", "net_revenue_usd", wh.usd_rates,
+    ).select("order_id", "net_revenue_usd")
+    per_order = orders.groupBy("order_id").agg(F.sum("net_revenue_usd").alias("net_revenue_usd"))
+    credited = touch.join(per_order, "order_id", "left")
+    return credited.groupBy("campaign", "channel", "utm_source").agg(
+        F.count("*").alias("orders"),
+        F.count("click_id").alias("attributed_orders"),
+        F.sum("net_revenue_usd").alias("net_revenue_usd"),
+    )

@@ -646,3 +646,40 @@ first_rows AS (
 SELECT d.customer_id, d.email, f.full_name, d.country, d.marketing_opt_in
 FROM customer_dimension d JOIN first_rows f USING (customer_id)
 WHERE d.customer_id IS NOT NULL""")
+
+
+# --- further analyses ----------------------------------------------------------------
+
+PAYMENT_RETRY_RECOVERY_SQL = _select(TRANSFORM_CTES + """,
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY attempt_number, payment_id) AS rn
+    FROM payments_enriched WHERE order_id IS NOT NULL AND attempt_number IS NOT NULL
+),
+per_order AS (
+    SELECT f.order_id, f.payment_provider, f.processed_month, f.attempt_number AS first_attempt,
+        EXISTS (SELECT 1 FROM ranked l WHERE l.order_id = f.order_id AND l.attempt_number > 1
+                AND l.payment_status IN ('authorized', 'captured')) AS later_success
+    FROM ranked f WHERE f.rn = 1 AND f.payment_status = 'failed'
+)""", """
+SELECT payment_provider, processed_month, count(*) AS failed_first_orders,
+    count(*) FILTER (WHERE later_success AND first_attempt = 1) AS recovered_orders,
+    count(*) FILTER (WHERE later_success AND first_attempt = 1) / count(*) AS recovery_rate
+FROM per_order GROUP BY ALL""")
+
+CAMPAIGN_REVENUE_LAST_TOUCH_SQL = CLICK_ATTRIBUTION_LAST_TOUCH_SQL.replace(
+    """
+SELECT order_id, customer_id, click_id, channel, campaign, utm_source, clicked_at
+FROM candidates WHERE rn = 1""",
+    f""",
+touch AS (SELECT * FROM candidates WHERE rn = 1),
+revenue AS (
+    SELECT o.order_id, sum({_usd('o.net_revenue', 'o.currency', 'r.rate')}) AS net_revenue_usd
+    FROM orders_enriched o
+    LEFT JOIN usd_rates r ON r.calendar_date = o.revenue_date AND r.quote_currency = o.currency
+    WHERE o.customer_id IS NOT NULL GROUP BY o.order_id
+)
+SELECT t.campaign, t.channel, t.utm_source, count(*) AS orders, count(t.click_id) AS attributed_orders,
+    sum(v.net_revenue_usd) AS net_revenue_usd
+FROM touch t LEFT JOIN revenue v ON v.order_id = t.order_id
+GROUP BY ALL""",
+)

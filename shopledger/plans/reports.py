@@ -180,3 +180,33 @@ def revenue_count_once(wh: Warehouse) -> DataFrame:
         .alias("net_revenue_after_refunds_usd"),
         "order_count", "customer_count",
     )
+
+
+def payment_retry_recovery(wh: Warehouse) -> DataFrame:
+    """Orders whose first payment attempt failed, and how many a later attempt saved.
+
+    Attempts reduce to one row per order before grouping: the provider and
+    processed month of the order's first attempt, whether it failed, and
+    whether any later attempt was authorized or captured. Groups are the first
+    attempt's provider and processed month.
+    """
+    p = wh.payments.where(F.col("order_id").isNotNull() & F.col("attempt_number").isNotNull())
+    first_key = F.struct(F.col("attempt_number"), F.col("payment_id"))
+    per_order = p.groupBy("order_id").agg(
+        F.min_by(F.struct("payment_provider", "processed_month", "payment_status"), first_key).alias("first"),
+        F.min("attempt_number").alias("first_attempt"),
+        F.max(
+            (F.col("payment_status").isin("authorized", "captured")).cast("int")
+            * (F.col("attempt_number") > 1).cast("int")
+        ).alias("later_success_flag"),
+    )
+    failed_first = per_order.where(F.col("first.payment_status") == "failed")
+    recovered = (F.col("later_success_flag") == 1) & (F.col("first_attempt") == 1)
+    out = failed_first.groupBy(
+        F.col("first.payment_provider").alias("payment_provider"),
+        F.col("first.processed_month").alias("processed_month"),
+    ).agg(
+        F.count("*").alias("failed_first_orders"),
+        F.count_if(recovered).alias("recovered_orders"),
+    )
+    return out.withColumn("recovery_rate", F.col("recovered_orders") / F.col("failed_first_orders"))

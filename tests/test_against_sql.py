@@ -65,6 +65,8 @@ CASES = {
     "reconcile_row_counts": (jobs.reconcile_row_counts, oracle.RECONCILE_ROW_COUNTS_SQL),
     "revenue_mart": (jobs.revenue_mart, oracle.REVENUE_MART_SQL),
     "customer_dimension_incremental": (jobs.customer_dimension_incremental, oracle.CUSTOMER_DIMENSION_INCREMENTAL_SQL),
+    "payment_retry_recovery": (jobs.payment_retry_recovery, oracle.PAYMENT_RETRY_RECOVERY_SQL),
+    "campaign_revenue_last_touch": (jobs.campaign_revenue_last_touch, oracle.CAMPAIGN_REVENUE_LAST_TOUCH_SQL),
 }
 
 
