@@ -20,7 +20,7 @@ from shopledger.session import run_dir
 from shopledger.sources import landing
 from shopledger.sources.landing import land_feed, read_raw_table
 from shopledger.sources.preview import preview_feed
-from shopledger.sources.raw import read_feed
+from shopledger.sources.raw import land_rows, read_feed
 from shopledger.plans import metrics as mx
 from shopledger.plans.warehouse import Warehouse
 
@@ -325,8 +325,8 @@ def reconcile_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_preview(spark: SparkSession, root: str) -> DataFrame:
-    """Columns, inferred types and the first five rows of every feed."""
-    parts = [preview_feed(read_feed(spark, root, name), feed) for name, feed in FEEDS.items()]
+    """Columns, inferred types and the first five rows of every feed, null tokens as NULL."""
+    parts = [preview_feed(land_rows(read_feed(spark, root, name), feed), feed) for name, feed in FEEDS.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
