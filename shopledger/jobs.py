@@ -316,10 +316,8 @@ def reconcile_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Load all feeds, then compare delivered rows with raw table rows."""
     raw_root = f"{run_dir(spark, 'reconcile')}/raw"
     delivered = {name: read_feed(spark, root, name) for name in FEEDS}
-    raw = {}
-    for name, df in delivered.items():
-        land_feed(spark, df, name, f"{raw_root}/{name}")
-        raw[name] = read_raw_table(spark, name, f"{raw_root}/{name}")
+    build.in_parallel(lambda name: land_feed(spark, delivered[name], name, f"{raw_root}/{name}"), list(delivered))
+    raw = {name: read_raw_table(spark, name, f"{raw_root}/{name}") for name in delivered}
     return landing.reconcile_row_counts({f"raw_{n}": d for n, d in delivered.items()},
                                         {f"raw_{n}": r for n, r in raw.items()})
 

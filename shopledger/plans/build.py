@@ -17,6 +17,7 @@ and merges unchanged customers, so it changes nothing.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,16 @@ from shopledger.sources.raw import read_feed
 
 log = logging.getLogger(__name__)
 
+
+def in_parallel(fn, items: list) -> list:
+    """Run ``fn`` on each item in its own thread, so independent Spark jobs overlap.
+
+    Results come back in order; the first error is raised after all finish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+        futures = [pool.submit(fn, item) for item in items]
+        return [f.result() for f in futures]
+
 TRANSFORMS = {
     "orders_enriched": ("orders", tr.orders_enriched),
     "order_items_enriched": ("order_items", tr.order_items_enriched),
@@ -79,10 +90,12 @@ def build_warehouse(
     written by a single task.
     """
     out = out_root.rstrip("/")
-    raw = {}
-    for name in FEEDS:
-        land_feed(spark, read_feed(spark, feeds_root, name), name, f"{out}/raw/{name}")
-        raw[name] = read_raw_table(spark, name, f"{out}/raw/{name}")
+    # the feeds are independent, so their loads run as concurrent Spark jobs
+    in_parallel(
+        lambda name: land_feed(spark, read_feed(spark, feeds_root, name), name, f"{out}/raw/{name}"),
+        list(FEEDS),
+    )
+    raw = {name: read_raw_table(spark, name, f"{out}/raw/{name}") for name in FEEDS}
 
     staged = {name: STAGERS[name](raw[name]) for name in FEEDS}
     for name, df in staged.items():
@@ -95,11 +108,12 @@ def build_warehouse(
             raise QualityGateError(failed)
         log.warning("%d of %d quality checks failed; building anyway: %s", len(failed), len(report), failed)
 
-    tables: dict[str, DataFrame] = {}
-    for table, (feed, fn) in TRANSFORMS.items():
-        path = f"{out}/transform/{table}"
-        fn(staged[feed]).write.mode("overwrite").parquet(path)
-        tables[table] = spark.read.parquet(path)
+    def write_transform(table: str) -> None:
+        feed, fn = TRANSFORMS[table]
+        fn(staged[feed]).write.mode("overwrite").parquet(f"{out}/transform/{table}")
+
+    in_parallel(write_transform, list(TRANSFORMS))
+    tables = {table: spark.read.parquet(f"{out}/transform/{table}") for table in TRANSFORMS}
 
     customers = maintain_customer_dimension(
         spark, raw["customers"], f"{out}/dimension/customers",

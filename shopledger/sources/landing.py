@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -88,16 +89,19 @@ def ingest_feeds(spark: SparkSession, delivered: dict[str, DataFrame], raw_root:
     others. ``passed`` is true when the raw table holds as many rows as were
     read for it; ``all_passed`` is the verdict over every feed.
     """
-    report = []
-    for name, df in delivered.items():
+    def load(item):
+        name, df = item
         try:
             result = land_feed(spark, df, name, f"{raw_root}/{name}")
             ok = result.rows_read == result.table_rows
-            report.append((name, result.rows_read, result.table_rows, ok, "passed" if ok else "failed"))
+            return (name, result.rows_read, result.table_rows, ok, "passed" if ok else "failed")
         except Exception as err:  # a broken feed must not stop the others
             log.error("loading %s failed: %s", name, err)
-            rows_read = _safe_count(df)
-            report.append((name, rows_read, None, False, "error"))
+            return (name, _safe_count(df), None, False, "error")
+
+    # feeds are independent, so their loads run as concurrent Spark jobs
+    with ThreadPoolExecutor(max_workers=max(1, len(delivered))) as pool:
+        report = list(pool.map(load, delivered.items()))
     verdict = all(r[3] for r in report)
     for name, read, table, ok, status in report:
         log.info("feed %-17s read %s table %s %s", name, read, table, status)
