@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopledger.feeds import FEEDS, SOURCE_FILE, Feed
+from shopledger.sources.csv import csv_options, text_schema, with_lineage
 from shopledger.sources.raw import feed_schema, land_rows
 
 # Column of the delivery folders that name each delivery file.
@@ -28,10 +29,27 @@ def delivery_schema(feed: Feed) -> T.StructType:
     return feed_schema(feed).add(T.StructField(DELIVERY, T.StringType()))
 
 
-def delivery_stream(spark: SparkSession, feed: Feed, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(delivery_schema(feed))
+def delivery_stream(
+    spark: SparkSession,
+    feed: Feed,
+    folder: str,
+    max_files_per_trigger: int | None = None,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """New delivery files of ``folder`` as a stream of feed rows.
+
+    Parquet deliveries carry their lineage columns; CSV deliveries (plain or
+    gzipped, header first) get ``_source_file`` from the file name and
+    ``_loaded_at`` from the file's modification time.
+    """
+    if file_format == "csv":
+        reader = spark.readStream.schema(text_schema(feed)).options(**csv_options())
+    else:
+        reader = spark.readStream.schema(delivery_schema(feed))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_format == "csv":
+        return with_lineage(reader.csv(folder))
     return reader.parquet(folder)
 
 
@@ -43,10 +61,11 @@ def start_landing(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    file_format: str = "parquet",
 ):
     """Start the landing stream of one feed; returns the ``StreamingQuery``."""
     feed = FEEDS[feed] if isinstance(feed, str) else feed
-    rows = land_rows(delivery_stream(spark, feed, deliveries, max_files_per_trigger), feed)
+    rows = land_rows(delivery_stream(spark, feed, deliveries, max_files_per_trigger, file_format), feed)
     writer = (
         rows.writeStream.format("parquet")
         .option("path", raw_path)
