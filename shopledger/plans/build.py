@@ -27,7 +27,7 @@ from shopledger.feeds import FEEDS
 from shopledger.operators.lookup import bounded_broadcast
 from shopledger.plans import mart as mart_plan
 from shopledger.plans import transforms as tr
-from shopledger.plans.dimension import maintain_customer_dimension
+from shopledger.plans.dimension import maintain_customer_dimension, upsert_customer_dimension
 from shopledger.plans.quality import STAGED_CHECKS
 from shopledger.operators.checks import check_report
 from shopledger.plans.staging import STAGERS
@@ -83,8 +83,9 @@ def build_warehouse(
 
     ``gate`` is ``"block"`` (a failed check raises ``QualityGateError``
     before any transform is written) or ``"report"`` (failures are logged
-    and the build goes on). The customer dimension applies all pending load
-    days in one run unless ``customer_days_per_run`` says otherwise.
+    and the build goes on). The customer dimension takes one upsert of every
+    staged customer per build; with ``customer_days_per_run`` it instead
+    replays the pending load days, that many per upsert run.
     ``files_per_month`` spreads each mart month over that many write tasks
     (default: one per eight shuffle partitions), so a busy month is not
     written by a single task.
@@ -115,10 +116,11 @@ def build_warehouse(
     in_parallel(write_transform, list(TRANSFORMS))
     tables = {table: spark.read.parquet(f"{out}/transform/{table}") for table in TRANSFORMS}
 
-    customers = maintain_customer_dimension(
-        spark, raw["customers"], f"{out}/dimension/customers",
-        days_per_run=customer_days_per_run or 1_000_000,
-    )
+    store = f"{out}/dimension/customers"
+    if customer_days_per_run:
+        customers = maintain_customer_dimension(spark, raw["customers"], store, days_per_run=customer_days_per_run)
+    else:
+        customers = upsert_customer_dimension(spark, raw["customers"], store)
 
     rates = bounded_broadcast(mart_plan.usd_rates(tables["fx_rates_clean"]))
     mart = mart_plan.revenue_mart(

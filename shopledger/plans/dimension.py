@@ -95,3 +95,22 @@ def maintain_customer_dimension(
         current, done = store.read(tag), last
         log.info("customer dimension through %s published as %s", last, tag)
     return current if current is not None else spark.createDataFrame([], DIMENSION_SCHEMA)
+
+
+def upsert_customer_dimension(spark: SparkSession, landed: DataFrame, store_path: str) -> DataFrame:
+    """One upsert run over every landed customer row, as a warehouse build does.
+
+    The source is the staged table of all rows (one version per customer);
+    it is merged into the newest snapshot, or creates the dimension on the
+    first run, and the result is published as a new snapshot. Running it again
+    with the same rows changes nothing.
+    """
+    store = SnapshotStore(spark, store_path, DIMENSION_SCHEMA)
+    _, current = store.latest()
+    known = landed.where(F.col("customer_id").isNotNull())
+    source = customer_rows(stage_customers(known))
+    check_source_keys(source, "customer_id")
+    merged = merge_upsert(current, source, "customer_id", UPDATE_COLUMNS)
+    last = landed.agg(F.max(F.to_date(LOADED_AT))).first()[0]
+    tag = store.publish(merged, last.strftime("%Y%m%d") if last else "00000000")
+    return store.read(tag)

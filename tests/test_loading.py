@@ -138,3 +138,8 @@ def test_build_writes_partitioned_mart_and_reruns_change_nothing(spark):
     assert rows1 == rows2
     raw_orders = spark.read.parquet(f"{out}/raw/orders")
     assert raw_orders.count() == len(clean["orders"])
+    from shopledger import jobs
+    from shopledger.operators.upsert import SnapshotStore
+    from shopledger.plans.dimension import DIMENSION_SCHEMA
+    _, dimension = SnapshotStore(spark, f"{out}/dimension/customers", DIMENSION_SCHEMA).latest()
+    assert {tuple(r) for r in dimension.collect()} == {tuple(r) for r in jobs.customer_dimension(spark, feeds).collect()}
