@@ -380,6 +380,7 @@ refunded AS (
     SELECT f.order_id, {_usd('f.refund_amount', 'f.currency', 'r.rate')} AS usd
     FROM refunds_enriched f
     LEFT JOIN usd_rates r ON r.calendar_date = f.refunded_date AND r.quote_currency = f.currency
+    WHERE f.order_id IS NOT NULL
 ),
 paid_per_order AS (
     SELECT order_id, sum(usd) AS paid_usd, count(*) FILTER (WHERE usd IS NULL) AS unknown

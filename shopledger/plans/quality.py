@@ -183,8 +183,9 @@ def check_orders_have_items(wh: Warehouse) -> DataFrame:
 def check_refunds_within_paid(wh: Warehouse) -> DataFrame:
     """Orders refunded more than was paid in US dollars, or whose amounts cannot be converted.
 
-    Payments that did not fail count as paid. Both sides are summed per order
-    before they meet, so the join is one row per order.
+    Payments that did not fail count as paid; refunds that name no order are
+    left out. Both sides are summed per order before they meet, so the join
+    is one row per order.
     """
     rates = wh.usd_rates
     paid = convert_to_usd(
@@ -194,7 +195,7 @@ def check_refunds_within_paid(wh: Warehouse) -> DataFrame:
         F.sum("usd").alias("paid_usd"), F.count_if(F.col("usd").isNull()).alias("paid_unknown")
     )
     refunded = convert_to_usd(
-        wh.refunds, "refund_amount", "currency", "refunded_date", "usd", rates
+        wh.refunds.where(F.col("order_id").isNotNull()), "refund_amount", "currency", "refunded_date", "usd", rates
     ).groupBy("order_id").agg(
         F.sum("usd").alias("refunded_usd"), F.count_if(F.col("usd").isNull()).alias("refund_unknown")
     )
