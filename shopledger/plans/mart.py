@@ -46,11 +46,18 @@ def convert_to_usd(
 
     A left lookup: every matching rate row gives its own output row, and a
     row with no rate keeps one row with NULL ``out`` (unless it is in dollars).
+    The rate table joins under an alias rather than renamed columns, so every
+    lookup in a plan is the same broadcast and Spark builds it once.
     """
-    d, c, r = f"__{out}_date", f"__{out}_ccy", f"__{out}_rate"
-    lookup = rates.select(F.col("rate_date").alias(d), F.col("rate_currency").alias(c), F.col("rate").alias(r))
-    joined = df.join(lookup, (F.col(on_date) == F.col(d)) & (F.col(currency) == F.col(c)), "left")
-    return joined.withColumn(out, to_usd(F.col(amount), F.col(currency), F.col(r))).drop(d, c, r)
+    side = f"__{out}"
+    r = rates.alias(side)
+    joined = df.join(
+        r,
+        (F.col(on_date) == F.col(f"{side}.rate_date")) & (F.col(currency) == F.col(f"{side}.rate_currency")),
+        "left",
+    )
+    converted = to_usd(F.col(amount), F.col(currency), F.col(f"{side}.rate")).alias(out)
+    return joined.select(*[df[c] for c in df.columns], converted)
 
 
 def revenue_mart(
