@@ -379,3 +379,8 @@ def payment_retry_recovery(spark: SparkSession, root: str) -> DataFrame:
 def campaign_revenue_last_touch(spark: SparkSession, root: str) -> DataFrame:
     """Identified orders' US-dollar net revenue per last-touch campaign, channel and source."""
     return marketing.campaign_revenue_last_touch(Warehouse(spark, root))
+
+
+def visitor_conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per click month: visitors, those linked to a customer, and those whose group ordered within 30 days."""
+    return marketing.visitor_conversion_funnel(Warehouse(spark, root))

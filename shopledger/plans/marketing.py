@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.operators.asof import latest_before
 from shopledger.operators.components import connected_components
+from shopledger.functions.dates import month_start
 from shopledger.operators.sessionize import session_starts
 from shopledger.plans.mart import convert_to_usd
 from shopledger.plans.transforms import IDENTIFIED
@@ -16,6 +17,7 @@ from shopledger.plans.warehouse import Warehouse
 
 SESSION_GAP = dt.timedelta(minutes=30)
 ATTRIBUTION_LOOKBACK = dt.timedelta(days=30)
+CONVERSION_WINDOW = dt.timedelta(days=30)
 
 
 def daily_click_counts(wh: Warehouse) -> DataFrame:
@@ -64,19 +66,32 @@ def click_attribution_last_touch(wh: Warehouse, lookback: dt.timedelta = ATTRIBU
     )
 
 
-def identity_stitching(wh: Warehouse) -> DataFrame:
-    """Group visitor and customer ids linked by clicks carrying both.
+def _kind() -> Column:
+    return F.substring("node", 1, 2)
+
+
+def _raw_id() -> Column:
+    return F.expr("substring(node, 3)")
+
+
+def _identity_groups(wh: Warehouse) -> DataFrame:
+    """(node, component) over visitor and customer ids linked by clicks carrying both.
 
-    Node ids get a kind prefix so a visitor id and a customer id with the same
-    text stay apart.
+    Node ids get a kind prefix, ``a:`` for a visitor and ``c:`` for a
+    customer, so a visitor id and a customer id with the same text stay apart.
+    Every group holds at least one visitor and one customer.
     """
     links = wh.clicks.where(F.col("anonymous_id").isNotNull() & F.col("customer_id").isNotNull()).select(
         F.concat(F.lit("a:"), "anonymous_id").alias("src"),
         F.concat(F.lit("c:"), "customer_id").alias("dst"),
     ).distinct()
-    comp = connected_components(links)
-    kind = F.substring("node", 1, 2)
-    raw_id = F.expr("substring(node, 3)")
+    return connected_components(links)
+
+
+def identity_stitching(wh: Warehouse) -> DataFrame:
+    """Group visitor and customer ids linked by clicks carrying both."""
+    comp = _identity_groups(wh)
+    kind, raw_id = _kind(), _raw_id()
     groups = comp.groupBy("component").agg(
         F.min(F.when(kind == "c:", raw_id)).alias("resolved_customer_id"),
         F.count_if(kind == "c:").alias("group_customers"),
@@ -108,3 +123,68 @@ def campaign_revenue_last_touch(wh: Warehouse, lookback: dt.timedelta = ATTRIBUT
         F.count("click_id").alias("attributed_orders"),
         F.sum("net_revenue_usd").alias("net_revenue_usd"),
     )
+
+
+def visitor_conversion_funnel(wh: Warehouse, window: dt.timedelta = CONVERSION_WINDOW) -> DataFrame:
+    """Per click month: visitors, visitors linked to a customer, and linked visitors who ordered.
+
+    A visitor is linked when its identity group (see ``identity_stitching``)
+    holds a customer. A linked visitor converts in a month when any customer
+    of its group placed an order at or after the visitor's first click of
+    that month and at most ``window`` later. Clicks without a visitor or a
+    time, and orders without a customer or a time, take no part.
+
+    Orders are summarised per (group, day) into their first and last time, and
+    each visitor-month is matched only with the days its window covers: an
+    equi-join on (group, day) with a fan-out of at most ``window.days + 1`` per
+    visitor-month, instead of pairing visitors with all of a group's orders.
+    Inside the window's first and last day the day's last and first order time
+    decide; any order on a day between them counts. That needs the first and
+    last day to differ, hence a window of at least one day.
+    """
+    if window < dt.timedelta(days=1):
+        raise ValueError("the conversion window must be at least one day")
+    span = F.make_dt_interval(F.lit(window.days), F.lit(0), F.lit(0), F.lit(window.seconds))
+    firsts = (
+        wh.clicks.where(F.col("anonymous_id").isNotNull() & F.col("clicked_at").isNotNull())
+        .groupBy("anonymous_id", month_start(F.to_date("clicked_at")).alias("click_month"))
+        .agg(F.min("clicked_at").alias("first_click"))
+    )
+    comp = _identity_groups(wh)
+    visitor_group = comp.where(_kind() == "a:").select(_raw_id().alias("anonymous_id"), "component")
+    customer_group = comp.where(_kind() == "c:").select(_raw_id().alias("customer_id"), "component")
+
+    order_days = (
+        wh.staged("orders").where(F.col("customer_id").isNotNull() & F.col("order_created_at").isNotNull())
+        .groupBy("customer_id", F.to_date("order_created_at").alias("day"))
+        .agg(F.min("order_created_at").alias("first_order"), F.max("order_created_at").alias("last_order"))
+        .join(customer_group, "customer_id")
+        .groupBy("component", "day")
+        .agg(F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"))
+    )
+    linked = firsts.join(visitor_group, "anonymous_id")
+    probes = linked.select(
+        "anonymous_id", "click_month", "component", "first_click",
+        (F.col("first_click") + span).alias("window_end"),
+    ).withColumn(
+        "day", F.explode(F.sequence(F.to_date("first_click"), F.to_date("window_end")))
+    )
+    in_window = (
+        ((F.col("day") > F.to_date("first_click")) | (F.col("last_order") >= F.col("first_click")))
+        & ((F.col("day") < F.to_date("window_end")) | (F.col("first_order") <= F.col("window_end")))
+    )
+    converted = (
+        probes.join(order_days, ["component", "day"]).where(in_window)
+        .select("anonymous_id", "click_month").distinct()
+        .withColumn("converted", F.lit(True))
+    )
+    return (
+        firsts.join(visitor_group, "anonymous_id", "left")
+        .join(converted, ["anonymous_id", "click_month"], "left")
+        .groupBy("click_month")
+        .agg(
+            F.count("*").alias("visitors"),
+            F.count("component").alias("linked_visitors"),
+            F.count("converted").alias("converted_visitors"),
+        )
+    )
