@@ -614,6 +614,67 @@ SELECT order_id, customer_id, click_id, channel, campaign, utm_source, clicked_a
 FROM candidates WHERE rn = 1""")
 
 
+# Identity groups: each visitor and customer id (kind-prefixed) reaches every
+# node of its group through links of clicks carrying both; the group is named
+# after its smallest node.
+_IDENTITY_CTES = TRANSFORM_CTES + """,
+links AS (
+    SELECT DISTINCT 'a:' || anonymous_id AS a, 'c:' || customer_id AS b
+    FROM clicks_enriched WHERE anonymous_id IS NOT NULL AND customer_id IS NOT NULL
+),
+link_pairs AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
+reach(node, other) AS (
+    SELECT a, b FROM link_pairs
+    UNION
+    SELECT r.node, p.b FROM reach r JOIN link_pairs p ON p.a = r.other
+),
+identity_groups AS (
+    SELECT node, least(node, min(other)) AS component FROM reach GROUP BY node
+)"""
+
+
+def _select_recursive(ctes: str, body: str) -> str:
+    return f"WITH RECURSIVE {ctes}\n{body}"
+
+
+IDENTITY_STITCHING_SQL = _select_recursive(_IDENTITY_CTES + """,
+group_sizes AS (
+    SELECT component,
+        min(CASE WHEN node LIKE 'c:%' THEN substr(node, 3) END) AS resolved_customer_id,
+        count(*) FILTER (WHERE node LIKE 'c:%') AS group_customers,
+        count(*) FILTER (WHERE node LIKE 'a:%') AS group_visitors
+    FROM identity_groups GROUP BY component
+)""", """
+SELECT substr(node, 3) AS anonymous_id, resolved_customer_id, group_customers, group_visitors
+FROM identity_groups JOIN group_sizes USING (component)
+WHERE node LIKE 'a:%'""")
+
+VISITOR_CONVERSION_FUNNEL_SQL = _select_recursive(_IDENTITY_CTES + """,
+firsts AS (
+    SELECT anonymous_id, CAST(date_trunc('month', clicked_at) AS DATE) AS click_month,
+        min(clicked_at) AS first_click
+    FROM clicks_enriched WHERE anonymous_id IS NOT NULL AND clicked_at IS NOT NULL
+    GROUP BY ALL
+),
+visitor_groups AS (
+    SELECT substr(node, 3) AS anonymous_id, component FROM identity_groups WHERE node LIKE 'a:%'
+),
+group_orders AS (
+    SELECT g.component, o.order_created_at
+    FROM stage_orders o JOIN identity_groups g ON g.node = 'c:' || o.customer_id
+    WHERE o.order_created_at IS NOT NULL
+),
+flags AS (
+    SELECT f.click_month, v.component,
+        EXISTS (SELECT 1 FROM group_orders o WHERE o.component = v.component
+            AND o.order_created_at BETWEEN f.first_click AND f.first_click + INTERVAL 30 DAY) AS converted
+    FROM firsts f LEFT JOIN visitor_groups v USING (anonymous_id)
+)""", """
+SELECT click_month, count(*) AS visitors, count(component) AS linked_visitors,
+    count(*) FILTER (WHERE converted) AS converted_visitors
+FROM flags GROUP BY click_month""")
+
+
 # --- loading and maintaining -------------------------------------------------
 
 LAND_ORDERS_SQL = _select(KEPT_CTES, "SELECT * FROM landed_orders")

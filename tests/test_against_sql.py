@@ -67,6 +67,8 @@ CASES = {
     "customer_dimension_incremental": (jobs.customer_dimension_incremental, oracle.CUSTOMER_DIMENSION_INCREMENTAL_SQL),
     "payment_retry_recovery": (jobs.payment_retry_recovery, oracle.PAYMENT_RETRY_RECOVERY_SQL),
     "campaign_revenue_last_touch": (jobs.campaign_revenue_last_touch, oracle.CAMPAIGN_REVENUE_LAST_TOUCH_SQL),
+    "identity_stitching": (jobs.identity_stitching, oracle.IDENTITY_STITCHING_SQL),
+    "visitor_conversion_funnel": (jobs.visitor_conversion_funnel, oracle.VISITOR_CONVERSION_FUNNEL_SQL),
 }
 
 
