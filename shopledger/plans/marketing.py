@@ -135,9 +135,9 @@ def visitor_conversion_funnel(wh: Warehouse, window: dt.timedelta = CONVERSION_W
     time, and orders without a customer or a time, take no part.
 
     Orders are summarised per (group, day) into their first and last time, and
-    each visitor-month is matched only with the days its window covers: an
-    equi-join on (group, day) with a fan-out of at most ``window.days + 1`` per
-    visitor-month, instead of pairing visitors with all of a group's orders.
+    each visitor-month is matched only with the calendar days its window
+    touches (31 for 30 days): an equi-join on (group, day) with a fixed fan-out
+    per visitor-month, instead of pairing visitors with all of a group's orders.
     Inside the window's first and last day the day's last and first order time
     decide; any order on a day between them counts. That needs the first and
     last day to differ, hence a window of at least one day.
