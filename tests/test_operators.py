@@ -42,6 +42,20 @@ def test_sessions_match_brute_force(spark):
     assert got == want
 
 
+def test_sessions_keep_tied_events_together_across_midnight(spark):
+    # T0 is 23:00, so the ties at 23:50 + 20 min are the first events of the next day
+    rows = []
+    for n in range(40):
+        entity = f"e{n}"
+        rows += [(entity, _t(0)), (entity, _t(25)), (entity, _t(50))] + [(entity, _t(70))] * (2 + n % 3)
+        # a day opened by several events at one time, a day after the last
+        rows += [(entity, _t(1500))] * (2 + n % 4) + [(entity, _t(1510))]
+    df = spark.createDataFrame(rows, "e string, ts timestamp_ntz").repartition(7)
+    got = sorted((r.e, r.ts, r.session_start) for r in session_starts(df, "e", "ts", 1800).collect())
+    want = sorted((e, t, _t(0) if t <= _t(70) else _t(1500)) for e, t in rows)
+    assert got == want
+
+
 def test_latest_before_matches_brute_force(spark):
     rng = random.Random(3)
     cands = [(k, _t(rng.randrange(0, 5000)), f"c{i:03d}") for i in range(200) for k in [rng.choice("xyz")]]
