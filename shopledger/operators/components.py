@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopledger.session import work_dir
+
 MAX_ROUNDS = 200
 
 
@@ -22,6 +24,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     ``edges`` holds non-NULL node ids of one comparable type; both directions
     are implied.
     """
+    work_dir(edges.sparkSession)  # checkpoints go to the session's shared folder
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull()
     )

@@ -11,13 +11,16 @@ from pyspark.sql import SparkSession
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder for written tables and streaming checkpoints.
 
-    The folder is the cluster's ``spark.checkpoint.dir``. A local session
-    without one gets a fresh temporary folder; a cluster session without
-    one is an error, because a machine-local folder is not shared.
+    The folder is the cluster's ``spark.checkpoint.dir``, which also becomes
+    the folder of ``DataFrame.checkpoint``. A local session without one gets a
+    fresh temporary folder; a cluster session without one is an error,
+    because a machine-local folder is not shared.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
