@@ -19,9 +19,11 @@ store keeps it on local disk rather than in executor memory.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -39,6 +41,10 @@ FIRST_SCHEMA = "hour_start timestamp_ntz, utm_source string, identified boolean"
 SEEN_SCHEMA = "seen boolean"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# The state functions below run in Python workers on the executors. They are
+# shipped by value, so the workers need pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.exists:
