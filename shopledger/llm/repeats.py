@@ -10,6 +10,7 @@ equal strings meet and no task sees the whole corpus:
    seed, and a seed that occurs once is done with.
 2. Equal stretches are folded into one with their number. The different
    stretches of a seed meet in one task, many seeds per task.
+   A stretch that repeats without any other beside it is settled by its number.
 3. There the stretches are joined and transformed. Breadth-first backward
    extension over the transform derives the common prefixes of neighbouring
    suffixes by increasing value and stops at ``length``: neighbours that are not
@@ -24,10 +25,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard as zstd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm.tables import ID, TEXT, id_and_text, map_texts, read_table
+from shopledger.llm.tables import ID, id_and_text, map_texts, read_table
 from shopledger.session import work_dir
 
 LENGTH = 200
@@ -89,43 +91,57 @@ def _stretches(data: bytes, offset: int, length: int) -> tuple[np.ndarray, ...]:
 
 def repeated_starts(texts: list[bytes], length: int) -> np.ndarray:
     """Places in the joined texts (one separator after each) where a repeated string of ``length`` bytes starts."""
-    symbols = np.concatenate([part for t in texts for part in (np.frombuffer(t, np.uint8) + np.uint16(1), [np.uint16(0)])])
+    joined = np.frombuffer(b"".join([t + b"\0" for t in texts]), np.uint8)
+    symbols = np.where(joined > 0, np.cumsum(np.bincount(joined, minlength=256) > 0)[joined], 1).astype(np.uint8)
+    symbols[np.cumsum([len(t) + 1 for t in texts]) - 1] = 0
     n = len(symbols)
     order = _sorted_suffixes(symbols, length)
     before = symbols[order - 1]  # the transform: the symbol before each suffix
     source = np.argsort(before, kind="stable")  # suffix j, without its first symbol, is suffix source[j]
+    longer = np.empty(n, np.int64)  # and suffix i, with the symbol before it, is suffix longer[i]
+    longer[source] = np.arange(n)
     apart = np.ones(n + 1, bool)
     apart[1:n] = symbols[order][1:] != symbols[order][:-1]  # no common prefix at all
-    waiting = np.flatnonzero(~apart)
-    right, left = source[waiting], source[waiting - 1]
-    new = apart[:n]
+    # two neighbours with one first symbol part where any suffixes between their sources part
+    wide = np.flatnonzero(~apart[1:n] & (source[1:] != source[:-1] + 1)) + 1
+    right, left = source[wide], source[wide - 1]
+    new = np.flatnonzero(apart[:n])
     for _ in range(length - 1):  # one more common symbol each time, read from right to left
-        seen = np.cumsum(new, dtype=np.int32)
+        seen = np.zeros(n, np.int32)
+        seen[new] = 1
+        np.cumsum(seen, out=seen)
         split = seen[right] > seen[left]
-        if not split.any():
+        found = np.concatenate((longer[new], wide[split]))
+        wide, right, left = wide[~split], right[~split], left[~split]
+        new = np.unique(found[~apart[found]])
+        if not len(new):
             break
-        new = np.zeros(n, bool)
-        new[waiting[split]] = apart[waiting[split]] = True
-        waiting, right, left = waiting[~split], right[~split], left[~split]
+        apart[new] = True
     return order[~(apart[:-1] & apart[1:])]
 
 
 def _sorted_suffixes(symbols: np.ndarray, length: int) -> np.ndarray:
-    """Suffixes in the order of at least their first ``length`` symbols, by doubling the compared prefix."""
-    n, known = len(symbols), 7
-    padded = np.concatenate((symbols.astype(np.uint64), np.zeros(known, np.uint64)))
-    key = np.zeros(n, np.uint64)
-    for k in range(known):
-        key = key << np.uint64(9) | padded[k:k + n]
+    """Suffixes in the order of at least their first ``length`` symbols; equal ones in the order of their places.
+
+    The compared prefix grows threefold each time, or twofold where ranks need more than 21 bits.
+    """
+    n, known = len(symbols), 8
+    key = np.lib.stride_tricks.sliding_window_view(np.concatenate((symbols, np.zeros(7, np.uint8))), 8)
+    key = np.ascontiguousarray(key).view(">u8").ravel().astype(np.uint64)
+    times, bits = (3, np.uint64(21)) if n < 1 << 21 else (2, np.uint64(32))
     while True:
-        order = np.argsort(key, kind="stable")
+        if known >= length:
+            return np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ordered = key[order]
         rank = np.empty(n, np.uint64)
-        rank[order] = np.cumsum(np.concatenate(([True], ordered[1:] != ordered[:-1])))
-        if known >= length or rank[order[-1]] == n:
-            return order
-        follow = np.concatenate((rank[known:], np.zeros(min(known, n), np.uint64)))[:n]
-        key, known = rank << np.uint64(32) | follow, known * 2
+        rank[order] = np.cumsum(np.concatenate(([0], ordered[1:] != ordered[:-1])))
+        key = rank
+        for k in range(1, times):
+            follow = np.zeros(n, np.uint64)
+            follow[:max(0, n - k * known)] = rank[k * known:]
+            key = key << bits | follow
+        known *= times
 
 
 def _runs(places: np.ndarray) -> list[int]:
@@ -186,13 +202,36 @@ def _counted(rows: DataFrame, length: int) -> DataFrame:
         F.expr("flatten(transform(array_sort(collect_set(place)), p -> array(p, p)))").alias("runs"))
 
 
-def _with_bytes(shared: DataFrame, docs: DataFrame) -> DataFrame:
-    cut = f"substring(cast({TEXT} AS binary), int(start + 1), int(end - start)) AS data"
-    return shared.join(docs, ID).selectExpr("seed", "stretch", "copies", cut)
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """(doc_id, packed): texts as compressed UTF-8, which halves what a join has to move."""
+    def work(ids, texts):
+        return {ID: ids, "packed": [zstd.compress(t.encode(), 1) for t in texts]}
+
+    return map_texts(docs, "doc_id bigint, packed binary", work)
+
+
+def _with_bytes(shared: DataFrame, texts: DataFrame) -> DataFrame:
+    """(seed, stretch, copies, data): the bytes of each stretch, cut from a document that holds it."""
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for packed, parts in zip(batch["packed"].to_pylist(), batch["parts"].to_pylist()):
+                data = zstd.decompress(packed)
+                rows += [(p["seed"], p["stretch"], p["copies"], data[p["start"]:p["end"]]) for p in parts]
+            if rows:
+                yield pa.RecordBatch.from_pydict(dict(zip(("seed", "stretch", "copies", "data"), map(list, zip(*rows)))))
+
+    by_document = shared.groupBy(ID).agg(
+        F.collect_list(F.struct("seed", "stretch", "copies", "start", "end")).alias("parts"))
+    return by_document.join(texts, ID).select("packed", "parts").mapInArrow(
+        run, "seed bigint, stretch bigint, copies bigint, data binary")
+
 
+def repeated_parts(docs: DataFrame, texts: DataFrame, length: int = LENGTH) -> DataFrame:
+    """(doc_id, parts): for each document with repeated strings, its stretches as (start, runs of starts in it).
 
-def repeated_parts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(doc_id, parts): for each document with repeated strings, its stretches as (start, runs of starts in it)."""
+    ``texts`` are the same documents from ``packed_texts``.
+    """
     work_dir(docs.sparkSession)
 
     def cut(ids, texts):
@@ -207,11 +246,12 @@ def repeated_parts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     shared = folded.selectExpr(
         "*", "sum(copies) OVER (PARTITION BY seed) AS places", "count(*) OVER (PARTITION BY seed) AS kinds"
     ).where("places > 1").checkpoint()
-    dealt = _with_bytes(shared.where(F.col("kinds") <= MANY), docs).repartition("seed").sortWithinPartitions("seed")
-    runs = dealt.mapInArrow(_transformed(length), "stretch bigint, runs array<int>")
-    crowded = shared.where(F.col("kinds") > MANY)
+    mixed = _with_bytes(shared.where(f"kinds BETWEEN 2 AND {MANY}"), texts).repartition("seed")
+    runs = mixed.sortWithinPartitions("seed").mapInArrow(_transformed(length), "stretch bigint, runs array<int>")
+    runs = runs.unionByName(shared.where("kinds = 1").selectExpr("stretch", f"array(0, int(end - start) - {length}) AS runs"))
+    crowded = shared.where(f"kinds > {MANY}")
     if not crowded.isEmpty():
-        runs = runs.unionByName(_counted(_with_bytes(crowded, docs), length))
+        runs = runs.unionByName(_counted(_with_bytes(crowded, texts), length))
     return pieces.select(ID, "start", "stretch").join(runs, "stretch").groupBy(ID).agg(
         F.collect_list(F.struct("start", "runs")).alias("parts"))
 
@@ -233,13 +273,14 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     All copies of a repeated string go, the first too. NULL and empty texts
     and texts shorter than ``length`` stay as they are.
     """
-    texts = id_and_text(docs)
+    plain = id_and_text(docs)
+    texts = packed_texts(plain)
 
     def run(batches):
         for batch in batches:
             rows = []
             for doc_id, text, parts in zip(*(column.to_pylist() for column in batch.columns)):
-                data = text.encode()
+                data = zstd.decompress(text)
                 gone = _covered(data, parts, length)
                 spans = int(np.count_nonzero(np.diff(gone, prepend=False) & gone))
                 rows.append((doc_id, len(data), int(gone.sum()), spans, np.frombuffer(data, np.uint8)[~gone].tobytes()))
@@ -248,7 +289,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows)))))
 
     schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
-    return texts.join(repeated_parts(texts, length), ID, "left").select(ID, TEXT, "parts").mapInArrow(run, schema)
+    parts = repeated_parts(plain, texts, length)
+    return texts.join(parts, ID, "left").select(ID, "packed", "parts").mapInArrow(run, schema)
 
 
 def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
