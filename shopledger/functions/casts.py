@@ -38,8 +38,8 @@ FALSE_WORDS = ("false", "f", "no", "n", "0", "off")
 _RULES = {
     "double": (f"@C RLIKE {raw_text(NUMBER_PATTERN)} AND try_cast(@C AS DOUBLE) IS NOT NULL",
                "try_cast(@C AS DOUBLE)"),
-    "whole": (f"@C RLIKE {raw_text(NUMBER_PATTERN)} AND try_cast(@C AS DECIMAL(38, 0)) IS NOT NULL",
-              "CAST(try_cast(@C AS DECIMAL(38, 0)) AS BIGINT)"),
+    "whole": (f"@C RLIKE {raw_text(NUMBER_PATTERN)} AND try_cast(try_cast(@C AS DECIMAL(38, 0)) AS BIGINT) IS NOT NULL",
+              "try_cast(try_cast(@C AS DECIMAL(38, 0)) AS BIGINT)"),
     "timestamp": (f"@C RLIKE {raw_text(TIMESTAMP_PATTERN)} AND try_cast(@C AS TIMESTAMP_NTZ) IS NOT NULL",
                   "try_cast(@C AS TIMESTAMP_NTZ)"),
     "date": (f"@C RLIKE {raw_text(DATE_PATTERN)} AND try_cast(@C AS DATE) IS NOT NULL",

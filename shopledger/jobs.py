@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shopledger.feeds import FEEDS
 from shopledger.plans import build, estimates, marketing, models, quality, reports
 from shopledger.plans.dimension import maintain_customer_dimension
-from shopledger.session import run_dir
+from shopledger.session import run_dir, work_dir
 from shopledger.sources import landing
+from shopledger.sources.commits import replace_table
 from shopledger.sources.landing import land_feed, read_raw_table
 from shopledger.sources.preview import preview_feed
 from shopledger.sources.raw import land_rows, read_feed
@@ -57,32 +58,37 @@ def stage_marketing_clicks(spark: SparkSession, root: str) -> DataFrame:
 
 # --- transforms --------------------------------------------------------------
 
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    """Write a table to its place in the work folder, in place of its previous version, and return it as stored."""
+    return replace_table(table, f"{work_dir(table.sparkSession)}/shopledger/tables/{name}")
+
+
 def orders_enriched(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).orders
+    return _stored(Warehouse(spark, root).orders, "orders_enriched")
 
 
 def order_items_enriched(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).order_items
+    return _stored(Warehouse(spark, root).order_items, "order_items_enriched")
 
 
 def payments_enriched(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).payments
+    return _stored(Warehouse(spark, root).payments, "payments_enriched")
 
 
 def refunds_enriched(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).refunds
+    return _stored(Warehouse(spark, root).refunds, "refunds_enriched")
 
 
 def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).customers
+    return _stored(Warehouse(spark, root).customers, "customer_dimension")
 
 
 def fx_rates_clean(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).fx_rates
+    return _stored(Warehouse(spark, root).fx_rates, "fx_rates_clean")
 
 
 def clicks_enriched(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).clicks
+    return _stored(Warehouse(spark, root).clicks, "clicks_enriched")
 
 
 # --- mart and metrics ----------------------------------------------------------

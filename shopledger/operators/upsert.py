@@ -1,9 +1,9 @@
 """Keyed upsert into a table stored as a series of immutable snapshots.
 
 Parquet files cannot be updated in place, so every run publishes a complete
-new snapshot in its own folder ``snapshot=<n>_<tag>``. A snapshot becomes
-visible only when its write job commits; a stopped run leaves no visible
-snapshot, and the next run starts again from the newest committed one.
+new snapshot, named ``<n>_<tag>``. A snapshot counts only once it is committed;
+what a stopped run left behind is never read, and the next run starts again
+from the newest committed one.
 """
 
 from __future__ import annotations
@@ -11,12 +11,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SNAPSHOT = "snapshot"
+from shopledger.sources.commits import committed, part_path, write_part
 
 
 class SourceKeyError(ValueError):
@@ -67,20 +66,14 @@ class SnapshotStore:
         self.schema = schema
 
     def _tags(self) -> list[str]:
-        try:
-            df = self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return []
-        if SNAPSHOT not in df.columns:
-            return []
-        return sorted(r[0] for r in df.select(SNAPSHOT).distinct().collect())
+        return committed(self.spark, self.path)
 
     def latest_tag(self) -> str | None:
         tags = self._tags()
         return max(tags, key=lambda t: int(t.split("_")[0])) if tags else None
 
     def read(self, tag: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{SNAPSHOT}={tag}")
+        return self.spark.read.schema(self.schema).parquet(part_path(self.path, tag))
 
     def latest(self) -> tuple[str | None, DataFrame | None]:
         tag = self.latest_tag()
@@ -91,5 +84,5 @@ class SnapshotStore:
         current = self.latest_tag()
         number = int(current.split("_")[0]) + 1 if current else 1
         tag = f"{number:06d}_{label}_{uuid.uuid4().hex[:8]}"
-        df.select(*self.schema.fieldNames()).write.parquet(f"{self.path}/{SNAPSHOT}={tag}")
+        write_part(df.select(*self.schema.fieldNames()), self.path, tag)
         return tag

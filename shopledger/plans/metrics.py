@@ -113,8 +113,10 @@ def metric_table(df: DataFrame, group_by: Sequence[str | Column] = (), metrics:
     for an empty input (sums NULL, counts 0, net 0).
     """
     groups = [F.col(g) if isinstance(g, str) else g for g in group_by]
+    names = df.select(*groups).columns
+    keys = [f"__key{i}" for i in range(len(groups))]  # a group may be named like a column of the mart
     keyed = df.select(
-        *groups,
+        *[g.alias(k) for g, k in zip(groups, keys)],
         "order_id",
         "customer_id",
         F.col("normalised_revenue").alias("__rev"),
@@ -122,7 +124,6 @@ def metric_table(df: DataFrame, group_by: Sequence[str | Column] = (), metrics:
         F.col("normalised_refund_amount").alias("__ref"),
         (_zero("normalised_revenue") - _zero("normalised_refund_amount")).alias("__net"),
     )
-    keys = [c for c in keyed.columns if c not in ("order_id", "customer_id", "__rev", "__pay", "__ref", "__net")]
     sums = [F.sum(c).alias(c) for c in ("__rev", "__pay", "__ref", "__net")]
     per_order = keyed.groupBy(*keys, "order_id", "customer_id").agg(*sums)
     per_customer = per_order.groupBy(*keys, "customer_id").agg(*sums, F.count("order_id").alias("__orders"))
@@ -139,7 +140,7 @@ def metric_table(df: DataFrame, group_by: Sequence[str | Column] = (), metrics:
         "order_count": F.coalesce(F.col("__orders"), F.lit(0)).cast("long"),
         "customer_count": F.col("__customers").cast("long"),
     }
-    return out.select(*keys, *[columns[m].alias(m) for m in metrics])
+    return out.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], *[columns[m].alias(m) for m in metrics])
 
 
 def metric_query(mart: DataFrame, metrics: Sequence[str], by: Sequence[str] = (), filters: Sequence[str] = ()) -> DataFrame:

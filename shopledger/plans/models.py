@@ -39,7 +39,7 @@ def split_column(id_col: str) -> F.Column:
 
 
 def fit_and_score(rows: DataFrame, categorical: list[str], numeric: list[str], label: str) -> Scored:
-    """Train on the 'train' split, score every row, report held-out area under ROC."""
+    """Train on labelled rows of the 'train' split, score every row, report held-out area under ROC."""
     cat_in = [f"__{c}_text" for c in categorical]
     prepared = rows.select(
         "*",
@@ -56,10 +56,11 @@ def fit_and_score(rows: DataFrame, categorical: list[str], numeric: list[str], l
     )
     model_spec = LogisticRegression(featuresCol="__features", labelCol=label, maxIter=50, regParam=0.01)
     pipeline = Pipeline(stages=[*indexers, encoder, assembler, model_spec])
-    model = pipeline.fit(prepared.where(F.col("split") == "train"))
+    labelled = F.col(label).isNotNull()
+    model = pipeline.fit(prepared.where(labelled & (F.col("split") == "train")))
     scored = model.transform(prepared)
     evaluator = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction")
-    auc = evaluator.evaluate(scored.where(F.col("split") == "test"))
+    auc = evaluator.evaluate(scored.where(labelled & (F.col("split") == "test")))
     log.info("held-out area under ROC for %s: %.3f", label, auc)
     out = scored.withColumn("score", vector_to_array("probability")[1]).withColumn(
         "predicted", F.col("prediction") == 1.0
@@ -78,7 +79,7 @@ def payment_failure_model(wh: Warehouse) -> Scored:
         "attempt_number",
         (F.col("payment_status") == "failed").cast("double").alias("failed"),
         split_column("payment_id").alias("split"),
-    ).where(F.col("payment_id").isNotNull() & F.col("failed").isNotNull())
+    ).where(F.col("payment_id").isNotNull())
     p = p.withColumn("attempt", F.col("attempt_number").cast("string"))
     return fit_and_score(
         p, ["payment_provider", "payment_method", "currency", "attempt"], ["amount", "attempt_number"], "failed"
@@ -96,7 +97,7 @@ def refund_fraud_model(wh: Warehouse) -> Scored:
         "refund_id", "order_id", "payment_id", "refund_amount", F.col("currency").alias("refund_currency"),
         (F.lower(F.trim("reason")) == "fraud").cast("double").alias("fraud"),
         split_column("refund_id").alias("split"),
-    ).where(F.col("refund_id").isNotNull() & F.col("fraud").isNotNull())
+    ).where(F.col("refund_id").isNotNull())
     orders = wh.orders.select(
         "order_id", "customer_id", "client_type", "order_status", F.col("currency").alias("order_currency"),
         "order_total", "net_revenue",

@@ -455,11 +455,12 @@ STRICT_CAST_REJECTS_SQL = _select(KEPT_CTES, "\nUNION ALL\n".join(
 
 LINE_REVENUE_BY_PRODUCT_MONTH_SQL = _select(MART_CTES + f""",
 line_revenue AS (
-    SELECT i.product_sku, o.revenue_month, i.quantity,
-        {_usd('i.revenue', 'o.currency', 'r.rate')} AS revenue_usd
+    SELECT i.product_sku, o.revenue_month, any_value(i.quantity) AS quantity,
+        sum({_usd('i.revenue', 'o.currency', 'r.rate')}) AS revenue_usd
     FROM order_items_enriched i
     JOIN orders_enriched o ON o.order_id = i.order_id
     LEFT JOIN usd_rates r ON r.calendar_date = o.revenue_date AND r.quote_currency = o.currency
+    GROUP BY i.order_item_id, i.product_sku, o.revenue_month
 )""", """
 SELECT product_sku, revenue_month, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
     sum(revenue_usd) AS revenue_usd
@@ -493,7 +494,9 @@ CUSTOMER_LIFETIME_VALUE_SQL = _select(TRANSFORM_CTES + _ORDERS_USD, """
 SELECT customer_id, count(*) AS orders, min(revenue_date) AS first_revenue_date,
     max(revenue_date) AS last_revenue_date, sum(net_revenue_usd) AS net_revenue_usd,
     count(*) FILTER (WHERE net_revenue_usd IS NULL) AS unconverted_orders
-FROM orders_usd WHERE customer_id IS NOT NULL GROUP BY customer_id""")
+FROM (SELECT order_id, customer_id, revenue_date, sum(net_revenue_usd) AS net_revenue_usd
+    FROM orders_usd GROUP BY order_id, customer_id, revenue_date)
+WHERE customer_id IS NOT NULL GROUP BY customer_id""")
 
 CUSTOMER_COHORTS_SQL = _select(TRANSFORM_CTES + """,
 active AS (
@@ -517,9 +520,10 @@ FROM payments_enriched GROUP BY payment_provider, processed_month, attempt_numbe
 
 REFUNDS_BY_REASON_MONTH_SQL = _select(TRANSFORM_CTES + f""",
 refunds_usd AS (
-    SELECT f.*, {_usd('f.refund_amount', 'f.currency', 'r.rate')} AS usd
+    SELECT f.refunded_month, f.reason, sum({_usd('f.refund_amount', 'f.currency', 'r.rate')}) AS usd
     FROM refunds_enriched f
     LEFT JOIN usd_rates r ON r.calendar_date = f.refunded_date AND r.quote_currency = f.currency
+    GROUP BY f.refund_id, f.refunded_month, f.reason
 )""", """
 SELECT refunded_month, reason, count(*) AS refunds, sum(usd) AS refunded_usd,
     count(*) FILTER (WHERE usd IS NULL) AS unconverted
@@ -719,13 +723,13 @@ ranked AS (
 ),
 per_order AS (
     SELECT f.order_id, f.payment_provider, f.processed_month, f.attempt_number AS first_attempt,
-        EXISTS (SELECT 1 FROM ranked l WHERE l.order_id = f.order_id AND l.attempt_number > 1
+        EXISTS (SELECT 1 FROM ranked l WHERE l.order_id = f.order_id AND l.attempt_number > f.attempt_number
                 AND l.payment_status IN ('authorized', 'captured')) AS later_success
     FROM ranked f WHERE f.rn = 1 AND f.payment_status = 'failed'
 )""", """
 SELECT payment_provider, processed_month, count(*) AS failed_first_orders,
-    count(*) FILTER (WHERE later_success AND first_attempt = 1) AS recovered_orders,
-    count(*) FILTER (WHERE later_success AND first_attempt = 1) / count(*) AS recovery_rate
+    count(*) FILTER (WHERE later_success) AS recovered_orders,
+    count(*) FILTER (WHERE later_success) / count(*) AS recovery_rate
 FROM per_order GROUP BY ALL""")
 
 CAMPAIGN_REVENUE_LAST_TOUCH_SQL = CLICK_ATTRIBUTION_LAST_TOUCH_SQL.replace(

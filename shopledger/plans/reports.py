@@ -24,11 +24,14 @@ def line_revenue_by_product_month(wh: Warehouse) -> DataFrame:
     """True line revenue in US dollars per product and revenue month.
 
     Each line converts with its order's currency and revenue date. Lines join
-    orders on ``order_id``; lines of unknown orders are left out.
+    orders on ``order_id``; lines of unknown orders are left out. A line that
+    matches several rates counts once and adds each conversion.
     """
     orders = wh.orders.select("order_id", "currency", "revenue_date", "revenue_month")
-    lines = wh.order_items.select("order_id", "product_sku", "quantity", "revenue").join(orders, "order_id")
+    lines = wh.order_items.select("order_item_id", "order_id", "product_sku", "quantity", "revenue").join(orders, "order_id")
     lines = convert_to_usd(lines, "revenue", "currency", "revenue_date", "revenue_usd", wh.usd_rates)
+    lines = lines.groupBy("order_item_id", "product_sku", "revenue_month", "quantity").agg(
+        F.sum("revenue_usd").alias("revenue_usd"))
     return lines.groupBy("product_sku", "revenue_month").agg(
         F.count("*").alias("lines"),
         F.sum("quantity").cast("long").alias("units"),
@@ -49,7 +52,10 @@ def _orders_usd(wh: Warehouse) -> DataFrame:
 
 
 def customer_lifetime_value(wh: Warehouse) -> DataFrame:
-    orders = _orders_usd(wh).where(F.col("customer_id").isNotNull())
+    """Orders, dates and US-dollar revenue per customer; an order that matches several rates counts once."""
+    converted = _orders_usd(wh).where(F.col("customer_id").isNotNull())
+    orders = converted.groupBy("order_id", "customer_id", "revenue_date").agg(
+        F.sum("net_revenue_usd").alias("net_revenue_usd"))
     return orders.groupBy("customer_id").agg(
         F.count("*").alias("orders"),
         F.min("revenue_date").alias("first_revenue_date"),
@@ -92,7 +98,9 @@ def payment_outcomes_by_provider(wh: Warehouse) -> DataFrame:
 
 
 def refunds_by_reason_month(wh: Warehouse) -> DataFrame:
+    """Refunds and refunded US dollars; a refund that matches several rates counts once."""
     r = convert_to_usd(wh.refunds, "refund_amount", "currency", "refunded_date", "refund_usd", wh.usd_rates)
+    r = r.groupBy("refund_id", "refunded_month", "reason").agg(F.sum("refund_usd").alias("refund_usd"))
     return r.groupBy("refunded_month", "reason").agg(
         F.count("*").alias("refunds"),
         F.sum("refund_usd").alias("refunded_usd"),
@@ -195,13 +203,11 @@ def payment_retry_recovery(wh: Warehouse) -> DataFrame:
     per_order = p.groupBy("order_id").agg(
         F.min_by(F.struct("payment_provider", "processed_month", "payment_status"), first_key).alias("first"),
         F.min("attempt_number").alias("first_attempt"),
-        F.max(
-            (F.col("payment_status").isin("authorized", "captured")).cast("int")
-            * (F.col("attempt_number") > 1).cast("int")
-        ).alias("later_success_flag"),
+        F.max(F.when(F.col("payment_status").isin("authorized", "captured"), F.col("attempt_number")))
+        .alias("last_success"),
     )
     failed_first = per_order.where(F.col("first.payment_status") == "failed")
-    recovered = (F.col("later_success_flag") == 1) & (F.col("first_attempt") == 1)
+    recovered = F.col("last_success") > F.col("first_attempt")
     out = failed_first.groupBy(
         F.col("first.payment_provider").alias("payment_provider"),
         F.col("first.processed_month").alias("processed_month"),

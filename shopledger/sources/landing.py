@@ -1,10 +1,9 @@
 """Load delivered feed files into raw tables, each delivery file once.
 
-A raw table is a Parquet folder that only ever grows by appends. Each load
-is one Spark write job, which publishes its files only when the whole job
-commits: the files of a load are all present or all absent, and a load that
-stops half way leaves nothing visible, so running it again is safe. Files
-already present in the raw table (by ``_source_file``) are skipped, so
+A raw table only ever grows. Each load is a part of its own that counts once it
+is committed: the rows of a load are all present or all absent, and what a load
+leaves behind when it stops half way is never read, so running it again is
+safe. Files already present in the raw table (by ``_source_file``) are skipped, so
 re-delivered or re-run files add no rows.
 """
 
@@ -12,16 +11,17 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopledger.feeds import FEEDS, ROW_HASH, SOURCE_FILE, Feed
 from shopledger.operators.lookup import bounded_broadcast
+from shopledger.sources.commits import committed, part_path, write_part
 from shopledger.sources.raw import feed_schema, land_rows
 
 log = logging.getLogger(__name__)
@@ -34,10 +34,10 @@ def raw_schema(feed: Feed) -> T.StructType:
 def read_raw_table(spark: SparkSession, feed: str | Feed, path: str) -> DataFrame | None:
     """The committed rows of a raw table, or None when nothing was loaded yet."""
     feed = FEEDS[feed] if isinstance(feed, str) else feed
-    try:
-        return spark.read.schema(raw_schema(feed)).parquet(path)
-    except AnalysisException:
+    parts = committed(spark, path)
+    if not parts:
         return None
+    return spark.read.schema(raw_schema(feed)).parquet(*[part_path(path, p) for p in parts])
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ def land_feed(spark: SparkSession, delivered: DataFrame, feed: str | Feed, path:
         rows = rows.join(bounded_broadcast(loaded), SOURCE_FILE, "left_anti")
         rows = rows.select(*raw_schema(feed).fieldNames())
     before = existing.count() if existing is not None else 0
-    rows.write.mode("append").parquet(path)
+    write_part(rows, path, uuid.uuid4().hex)
     after = read_raw_table(spark, feed, path)
     table_rows = after.count() if after is not None else 0
     result = LoadResult(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopledger import jobs
 from shopledger.feeds import FEEDS
+from shopledger.plans import metrics as mx
 from shopledger.plans.warehouse import Warehouse
 from shopledger.sources.raw import land_rows, read_feed
 from tests.fixtures import write_feeds
@@ -161,3 +162,11 @@ def test_visitor_conversion_funnel_window_edges(spark):
     folder = write_feeds(spark, tempfile.mkdtemp(prefix="funnel-"), feeds)
     got = _funnel_rows(jobs.visitor_conversion_funnel(spark, folder))
     assert got == {dt.date(2023, 3, 1): (4, 3, 2), dt.date(2023, 4, 1): (1, 1, 1)}
+
+
+def test_metric_query_groups_by_every_name(spark, odd):
+    mart = jobs.revenue_mart_rows(spark, odd)
+    for names in (mx.TIME_DIMENSIONS, mx.DIMENSIONS):
+        for name, synonyms in names.items():
+            for word in (name, *synonyms):
+                assert mx.metric_query(mart, ["orders"], by=[word]).columns == [name, "order_count"]

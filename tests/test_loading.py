@@ -12,6 +12,10 @@ from shopledger.feeds import FEEDS
 from shopledger.operators.upsert import SourceKeyError, check_source_keys, merge_upsert
 from shopledger.plans.build import QualityGateError, build_warehouse, read_mart
 from shopledger.plans.dimension import maintain_customer_dimension
+from shopledger import jobs
+from shopledger.operators.upsert import SnapshotStore
+from shopledger.plans.warehouse import Warehouse
+from shopledger.sources.commits import part_path
 from shopledger.sources.landing import ingest_feeds, land_feed, read_raw_table
 from shopledger.sources.raw import land_rows, read_feed
 from tests.fixtures import EXAMPLE, write_feeds
@@ -136,10 +140,30 @@ def test_build_writes_partitioned_mart_and_reruns_change_nothing(spark):
     second = build_warehouse(spark, feeds, out)
     rows2 = sorted(tuple(r) for r in read_mart(spark, second.mart_path).collect())
     assert rows1 == rows2
-    raw_orders = spark.read.parquet(f"{out}/raw/orders")
+    raw_orders = read_raw_table(spark, "orders", f"{out}/raw/orders")
     assert raw_orders.count() == len(clean["orders"])
     from shopledger import jobs
     from shopledger.operators.upsert import SnapshotStore
     from shopledger.plans.dimension import DIMENSION_SCHEMA
     _, dimension = SnapshotStore(spark, f"{out}/dimension/customers", DIMENSION_SCHEMA).latest()
     assert {tuple(r) for r in dimension.collect()} == {tuple(r) for r in jobs.customer_dimension(spark, feeds).collect()}
+
+
+def test_a_half_written_load_is_ignored_and_loaded_again(spark, odd):
+    delivered = read_feed(spark, odd, "refunds")
+    path = f"{tempfile.mkdtemp(prefix='raw-')}/refunds"
+    land_rows(delivered, "refunds").limit(5).write.parquet(part_path(path, "stopped"))
+    result = land_feed(spark, delivered, "refunds", path)
+    assert result.table_rows == delivered.count() == result.rows_written
+
+
+def test_a_half_written_snapshot_is_ignored(spark):
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="dim-") + "/store", spark.range(1).schema)
+    tag = store.publish(spark.range(60), "20230101")
+    spark.range(3).write.parquet(part_path(store.path, "000002_20230102_stopped"))
+    assert store.latest_tag() == tag and store.latest()[1].count() == 60
+
+
+def test_stored_tables_are_replaced(spark, odd):
+    first, again = jobs.orders_enriched(spark, odd), jobs.orders_enriched(spark, odd)
+    assert first.count() == again.count() == Warehouse(spark, odd).orders.count()

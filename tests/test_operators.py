@@ -120,3 +120,12 @@ def test_hot_key_dedup_keeps_one_row(spark):
     out = keep_greatest_hash(df.repartition(8), ["k"]).collect()
     assert len(out) == 1
     assert out[0]._row_hash == df.agg(F.max("_row_hash")).first()[0]
+
+
+def test_components_settle_on_a_long_shuffled_chain_and_a_hub(spark):
+    chain = list(range(1, 2001))
+    random.Random(4).shuffle(chain)
+    links = list(zip(chain, chain[1:])) + [(5000, n) for n in range(5001, 7000)] + [(9000, 9000)]
+    found = dict(connected_components(spark.createDataFrame(links, "src long, dst long")).collect())
+    assert {found[n] for n in chain} == {1}
+    assert {found[n] for n in range(5000, 7000)} == {5000} and found[9000] == 9000 and len(found) == 4001

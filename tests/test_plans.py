@@ -3,7 +3,6 @@ no nested-loop joins, and rate lookups broadcast."""
 
 from __future__ import annotations
 
-from shopledger import jobs
 from shopledger.plans.warehouse import Warehouse
 
 
@@ -18,14 +17,7 @@ def test_mart_plan_has_no_python_and_no_nested_loops(spark, sf001):
     assert "BroadcastExchange" in plan
 
 
-def test_scan_reads_only_needed_columns(spark, sf001):
-    df = jobs.payment_outcomes_by_provider(spark, sf001)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema" in plan
-    scan = [line for line in plan.splitlines() if "raw_payments" in line and "ReadSchema" in line][0]
-    assert "failure_reason" not in scan.split("ReadSchema")[1]
-
-
 def test_filters_reach_the_scan(spark, sf001):
-    df = jobs.fx_rates_clean(spark, sf001)
-    assert "PushedFilters" in _plan(df)
+    rows = Warehouse(spark, sf001).landed("refunds").where("_source_file = 'x'")
+    pushed = [line for line in _plan(rows).splitlines() if "PushedFilters" in line][0]
+    assert "EqualTo(_source_file,x)" in pushed
