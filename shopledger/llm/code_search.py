@@ -1,8 +1,8 @@
 """Exact nearest neighbours of binary codes by incremental multi-index hashing.
 
-A 64-bit code is indexed under each of its four 16-bit segments. A query looks
+A 64-bit code is indexed under each of its eight 8-bit segments. A query looks
 its segments up with 0 bits flipped, then 1, 2 and so on. After radius r every
-code within 4r + 3 bits has been met, because one of its segments differs by
+code within 8r + 7 bits has been met, because one of its segments differs by
 at most r bits. A query is done once its k-th best distance lies within that
 bound, so the result is exact, and only the queries that need it go further.
 """
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from shopledger.llm.tables import read_table
 from shopledger.session import work_dir
 
-SEGMENTS, WIDTH = 4, 16
+SEGMENTS, WIDTH = 8, 8
+PART = (1 << WIDTH) - 1
 
 
 def sign_code(vector: str) -> Column:
@@ -45,7 +46,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
         codes.select("id", "code").distinct().withColumn("n", F.row_number().over(same)).where(F.col("n") <= k + 1)
         .groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids")).checkpoint()
     )
-    segment = "named_struct('seg', s, 'part', int(shiftrightunsigned(code, 16 * s) & 65535L))"
+    segment = "named_struct('seg', s, 'part', int(shiftrightunsigned(code, {0} * s) & {1}L))".format(WIDTH, PART)
     parts = f"inline(transform(sequence(0, {SEGMENTS - 1}), s -> {segment}))"
     index = held.selectExpr("code AS found", "ids", parts)
     wanted = min(k, codes.select("id").distinct().limit(k + 1).count() - 1)
@@ -76,11 +77,11 @@ def _within(queries: DataFrame, index: DataFrame, radius: int) -> DataFrame:
     spark = queries.sparkSession
     masks = spark.createDataFrame([(sum(1 << b for b in bits),) for bits in combinations(range(WIDTH), radius)], "mask int")
     asked = queries.selectExpr("id AS query_id", "code", f"explode(sequence(0, {SEGMENTS - 1})) AS seg")
-    asked = asked.join(F.broadcast(masks)).selectExpr(  # at most 12,870 masks
-        "query_id", "code", "seg", "int(shiftrightunsigned(code, 16 * seg) & 65535L) ^ mask AS part")
-    apart = "bit_count(shiftrightunsigned(code ^ found, {0}) & 65535L)"
+    asked = asked.join(F.broadcast(masks)).selectExpr(  # at most 70 masks
+        "query_id", "code", "seg", "int(shiftrightunsigned(code, {0} * seg) & {1}L) ^ mask AS part".format(WIDTH, PART))
+    apart = f"bit_count(shiftrightunsigned(code ^ found, {{0}}) & {PART}L)"
     first = " AND ".join(
-        f"({apart.format(16 * s)} > {radius} OR (a.seg <= {s} AND {apart.format(16 * s)} = {radius}))" for s in range(SEGMENTS)
+        f"({apart.format(WIDTH * s)} > {radius} OR (a.seg <= {s} AND {apart.format(WIDTH * s)} = {radius}))" for s in range(SEGMENTS)
     )
     met = asked.alias("a").join(index.alias("b"), F.expr(f"a.seg = b.seg AND a.part = b.part AND {first}"))
     return met.selectExpr("query_id", "bit_count(code ^ found) AS distance", "explode(ids) AS neighbour_id").where(
