@@ -14,7 +14,7 @@ PAGE = (
 def test_article_text_without_furniture(spark):
     pages = [PAGE.format(k=k, extra="") for k in range(60)]
     pages += [PAGE.format(k=1, extra='<div class="comments"><p>I disagree with it all. So there.</p></div>'), None, "",
-              "<p", "<div>" * 3000, pages[0][:-53]]
+              "<p", "<div>" * 3000, pages[0][:-52]]
     table = spark.createDataFrame([(i, "u", h) for i, h in enumerate(pages)], "page_id long, url string, html string")
     text = {r.page_id: r.text for r in main_text(table, fit_page_trees(table)).collect()}
     body = "\n\nFirst line.\n\nSecond paragraph of the story, long enough. It goes on."
