@@ -1,16 +1,22 @@
 """Exact nearest neighbours of binary codes by incremental multi-index hashing.
 
-A 64-bit code is indexed under each of its eight 8-bit segments. A query looks
-its segments up with 0 bits flipped, then 1, 2 and so on. After radius r every
-code within 8r + 7 bits has been met, because one of its segments differs by
-at most r bits. A query is done once its k-th best distance lies within that
-bound, so the result is exact, and only the queries that need it go further.
+The table is dealt into blocks, and each block indexes its 64-bit codes under
+each of their eight 8-bit segments. A query looks its segments up with 0 bits
+flipped, then 1, 2 and so on. After radius r every code within 8r + 7 bits has
+been met, because one of its segments differs by at most r bits. The search of a
+block ends once the k-th best distance found there lies within that bound, so it
+is exact, and the best of all blocks together are exact as well.
+
+Rows with one code are a single entry of the index, however many they are, and
+queries are dealt by their id, so copies of a vector gather in no task.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +24,9 @@ from shopledger.llm.tables import read_table
 from shopledger.session import work_dir
 
 SEGMENTS, WIDTH = 8, 8
-PART = (1 << WIDTH) - 1
+BLOCK = 1 << 18  # codes, and queries, that one task holds at most on average
+#: For every radius, the segment values with that many bits set.
+FLIPS = [np.array([sum(1 << b for b in bits) for bits in combinations(range(WIDTH), r)]) for r in range(WIDTH + 1)]
 
 
 def sign_code(vector: str) -> Column:
@@ -32,60 +40,83 @@ def sign_code(vector: str) -> Column:
     return F.expr(f"if(size({vector}) > 0, {one.replace('(v', f'({vector}').replace('v[', f'{vector}[')}, 0L)")
 
 
+class SegmentIndex:
+    """Different codes, each with the sorted ids of its rows, found by the value of any segment."""
+
+    def __init__(self, codes: np.ndarray, ids: list[list[int]]):
+        self.codes, self.ids = codes, ids
+        self.first = np.array([i[0] for i in ids], np.int64)
+        self.order, self.starts = [], []
+        for s in range(SEGMENTS):
+            part = self._part(codes, s)
+            order = np.argsort(part, kind="stable")
+            self.order.append(order)
+            self.starts.append(np.searchsorted(part[order], np.arange((1 << WIDTH) + 1)))
+
+    @staticmethod
+    def _part(codes, segment: int):
+        return (codes >> np.uint64(WIDTH * segment) & np.uint64((1 << WIDTH) - 1)).astype(np.int64)
+
+    def nearest(self, code: np.uint64, k: int) -> list[tuple[int, int]]:
+        """The ``k`` smallest (distance, id), or all when there are fewer."""
+        met = np.zeros(len(self.codes), bool)
+        own = [int(self._part(code, s)) for s in range(SEGMENTS)]
+        for radius, flips in enumerate(FLIPS):
+            for part, order, starts in zip(own, self.order, self.starts):
+                for value in (part ^ flips).tolist():
+                    met[order[starts[value]:starts[value + 1]]] = True
+            rows = np.flatnonzero(met)
+            if len(rows) < min(k, len(met)):
+                continue
+            distance = np.bitwise_count(self.codes[rows] ^ code)
+            far = np.partition(distance, k - 1)[k - 1] if len(rows) > k else distance.max()
+            if far <= SEGMENTS * radius + SEGMENTS - 1 and (len(rows) >= k or met.all()):
+                break
+        near = distance <= far
+        rows, distance = rows[near], distance[near].astype(np.int64)
+        best = np.lexsort((self.first[rows], distance))[:k]
+        return sorted((d, i) for d, row in zip(distance[best].tolist(), rows[best].tolist()) for i in self.ids[row])[:k]
+
+
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """(query_id, rank, neighbour_id, distance): the k rows of ``codes`` nearest to each query, itself left out.
 
-    Both tables hold (id, code). Equal distances rank by id. Rows with one
-    code are searched as one, of which the k + 1 smallest ids can matter.
-    With fewer than k other rows, all of them are returned.
+    Both tables hold (id, code); rows without an id or a code are left out, and
+    repeated rows count once. Equal distances rank by id. With fewer than k
+    other rows, all of them are returned.
     """
     spark = codes.sparkSession
     work_dir(spark)
     same = Window.partitionBy("code").orderBy("id")
     held = (
-        codes.select("id", "code").distinct().withColumn("n", F.row_number().over(same)).where(F.col("n") <= k + 1)
+        codes.select("id", "code").dropna().distinct()
+        .withColumn("n", F.row_number().over(same)).where(F.col("n") <= k + 1)  # more ids of a code can't matter
         .groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids")).checkpoint()
     )
-    segment = "named_struct('seg', s, 'part', int(shiftrightunsigned(code, {0} * s) & {1}L))".format(WIDTH, PART)
-    parts = f"inline(transform(sequence(0, {SEGMENTS - 1}), s -> {segment}))"
-    index = held.selectExpr("code AS found", "ids", parts)
-    wanted = min(k, codes.select("id").distinct().limit(k + 1).count() - 1)
-    if wanted < 1:
-        return spark.createDataFrame([], "query_id bigint, rank int, neighbour_id bigint, distance int")
-    waiting = queries.select("id", "code").distinct().checkpoint()
-    best, done = None, []
-    best_of = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
-    for radius in range(WIDTH + 1):
-        met = _within(waiting, index, radius)
-        best = met if best is None else best.unionByName(met)
-        best = best.withColumn("rank", F.row_number().over(best_of)).where(F.col("rank") <= k).drop("rank").checkpoint()
-        state = best.groupBy("query_id").agg(F.count("*").alias("n"), F.max("distance").alias("far"))
-        settled = state.where((F.col("n") >= wanted) & (F.col("far") <= SEGMENTS * radius + SEGMENTS - 1)).select("query_id")
-        done.append(best.join(settled, "query_id", "left_semi"))
-        best = best.join(settled, "query_id", "left_anti")
-        waiting = waiting.join(settled, waiting["id"] == settled["query_id"], "left_anti").checkpoint()
-        if waiting.isEmpty():
-            break
-    found = done[0]
-    for part in done[1:]:
-        found = found.unionByName(part)
-    return found.select("query_id", F.row_number().over(best_of).alias("rank"), "neighbour_id", "distance")
-
-
-def _within(queries: DataFrame, index: DataFrame, radius: int) -> DataFrame:
-    """Rows whose closest segment differs by exactly ``radius`` bits, each met once, in the first such segment."""
-    spark = queries.sparkSession
-    masks = spark.createDataFrame([(sum(1 << b for b in bits),) for bits in combinations(range(WIDTH), radius)], "mask int")
-    asked = queries.selectExpr("id AS query_id", "code", f"explode(sequence(0, {SEGMENTS - 1})) AS seg")
-    asked = asked.join(F.broadcast(masks)).selectExpr(  # at most 70 masks
-        "query_id", "code", "seg", "int(shiftrightunsigned(code, {0} * seg) & {1}L) ^ mask AS part".format(WIDTH, PART))
-    apart = f"bit_count(shiftrightunsigned(code ^ found, {{0}}) & {PART}L)"
-    first = " AND ".join(
-        f"({apart.format(WIDTH * s)} > {radius} OR (a.seg <= {s} AND {apart.format(WIDTH * s)} = {radius}))" for s in range(SEGMENTS)
-    )
-    met = asked.alias("a").join(index.alias("b"), F.expr(f"a.seg = b.seg AND a.part = b.part AND {first}"))
-    return met.selectExpr("query_id", "bit_count(code ^ found) AS distance", "explode(ids) AS neighbour_id").where(
-        "neighbour_id != query_id").select("query_id", "neighbour_id", "distance")
+    asked = queries.select("id", "code").dropna().distinct().checkpoint()
+    blocks = max(spark.sparkContext.defaultParallelism, held.count() // BLOCK + 1)
+    chunks = asked.count() // BLOCK + 1
+    left = asked.selectExpr("id", "code", f"pmod(xxhash64(id), {chunks}) AS chunk", f"explode(sequence(0L, {blocks - 1}L)) AS block")
+    right = held.selectExpr("code", "ids", f"explode(sequence(0L, {chunks - 1}L)) AS chunk", f"pmod(xxhash64(code), {blocks}) AS block")
+
+    def search(wanted: pa.Table, table: pa.Table) -> pa.Table:
+        out = {"query_id": [], "neighbour_id": [], "distance": []}
+        if len(wanted) and len(table):
+            index = SegmentIndex(table["code"].to_numpy().view(np.uint64), table["ids"].to_pylist())
+            by_code, place = np.unique(wanted["code"].to_numpy().view(np.uint64), return_inverse=True)
+            near = [index.nearest(code, k + 1) for code in by_code]
+            for query, at in zip(wanted["id"].to_pylist(), place.tolist()):
+                for distance, found in [pair for pair in near[at] if pair[1] != query][:k]:
+                    out["query_id"].append(query)
+                    out["neighbour_id"].append(found)
+                    out["distance"].append(distance)
+        return pa.table(out, pa.schema({"query_id": pa.int64(), "neighbour_id": pa.int64(), "distance": pa.int32()}))
+
+    met = left.groupBy("chunk", "block").cogroup(right.groupBy("chunk", "block")).applyInArrow(
+        search, "query_id bigint, neighbour_id bigint, distance int")
+    best = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
+    return met.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "query_id", "rank", "neighbour_id", "distance")
 
 
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -151,12 +151,13 @@ def test_toxicity_by_compression(spark):
 
 def test_nearest_codes_are_exact(spark):
     rng = random.Random(8)
-    codes = [(i, rng.getrandbits(62) if i % 3 else rng.randrange(4)) for i in range(90)]
-    table = spark.createDataFrame(codes, "id long, code long")
+    codes = [(i, rng.getrandbits(64) - 2**63 if i % 3 else rng.randrange(4)) for i in range(90)]
+    odd = [(None, 1), (7000, None), codes[5]]
+    table = spark.createDataFrame(codes + odd, "id long, code long")
     found: dict[int, list] = {}
     for r in code_search.nearest_codes(table, table.where("id % 30 = 0"), k=4).collect():
         found.setdefault(r.query_id, []).append((r.rank, r.distance, r.neighbour_id))
     for q in (0, 30, 60):
-        best = sorted(((codes[q][1] ^ c).bit_count(), i) for i, c in codes if i != q)[:4]
+        best = sorted((((codes[q][1] ^ c) % 2**64).bit_count(), i) for i, c in codes if i != q)[:4]
         assert sorted(found[q]) == [(k + 1, *b) for k, b in enumerate(best)]
     assert code_search.nearest_codes(table.limit(1), table.limit(1)).count() == 0
