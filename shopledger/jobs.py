@@ -151,6 +151,20 @@ def metric_query(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+#: Questions of the business, in its own words.
+QUESTIONS = (
+    {"metrics": ["number of orders", "total revenue"], "by": ["region", "revenue_quarter"]},
+    {"metrics": ["net revenue"], "by": ["sku", "refund cause"], "filters": ["refunded orders"]},
+    {"metrics": ["total paid"], "by": ["payment processor", "month of payment"], "filters": ["authorized payments"]},
+    {"metrics": ["unique customers"], "by": ["order state", "currency"], "filters": ["refunded orders", "opted in customers"]},
+)
+
+
+def ask_stored_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Store the revenue mart once and answer all ``QUESTIONS`` from the stored table alone."""
+    return mx.answers(_stored(Warehouse(spark, root).mart, "revenue_mart"), QUESTIONS)
+
+
 # --- quality -----------------------------------------------------------------
 
 # Reference time for freshness ratings of the delivered tables.
@@ -243,6 +257,21 @@ def revenue_count_once(spark: SparkSession, root: str) -> DataFrame:
     return reports.revenue_count_once(Warehouse(spark, root))
 
 
+def mart_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue that the mart counts, leaves out or cannot convert, with the reason."""
+    return reports.mart_coverage(Warehouse(spark, root))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products in the same orders, and how much more often than by chance."""
+    return reports.products_bought_together(Warehouse(spark, root))
+
+
+def revenue_at_complete_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue in US dollars with the last known rate carried over days without one."""
+    return reports.revenue_at_complete_rates(Warehouse(spark, root))
+
+
 # --- marketing -----------------------------------------------------------------
 
 def daily_click_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -344,16 +373,10 @@ def revenue_mart(spark: SparkSession, root: str) -> DataFrame:
     return build.read_mart(spark, result.mart_path)
 
 
-# Load days applied per upsert run by the incremental customer job.
-CUSTOMER_DAYS_PER_RUN = 90
-
-
 def customer_dimension_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Maintain the customer dimension by upsert over the load days of the feed."""
     landed = Warehouse(spark, root).landed("customers")
-    return maintain_customer_dimension(
-        spark, landed, f"{run_dir(spark, 'customers')}/dimension", days_per_run=CUSTOMER_DAYS_PER_RUN
-    )
+    return maintain_customer_dimension(spark, landed, f"{run_dir(spark, 'customers')}/dimension")
 
 
 def strict_cast_rejects(spark: SparkSession, root: str) -> DataFrame:

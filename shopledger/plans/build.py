@@ -1,7 +1,7 @@
 """The warehouse build: land, stage, check, transform, upsert, mart.
 
-``build_warehouse`` runs the whole chain from delivered feed tables to a
-stored, month-partitioned revenue mart under one output folder:
+``build_warehouse`` (from feed tables) and ``build_warehouse_from_csv`` (from
+delivered files) run the whole chain to a stored, month-partitioned revenue mart under one output folder:
 
   raw/<feed>          landed raw tables, each delivery file loaded once
   (views)             staged views ``stage_<feed>`` published for ad-hoc SQL
@@ -16,6 +16,7 @@ and merges unchanged customers, so it changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -27,10 +28,11 @@ from shopledger.feeds import FEEDS
 from shopledger.operators.lookup import bounded_broadcast
 from shopledger.plans import mart as mart_plan
 from shopledger.plans import transforms as tr
-from shopledger.plans.dimension import maintain_customer_dimension, upsert_customer_dimension
+from shopledger.plans.dimension import upsert_customer_dimension
 from shopledger.plans.quality import STAGED_CHECKS
 from shopledger.operators.checks import check_report
 from shopledger.plans.staging import STAGERS
+from shopledger.sources.csv import read_csv_feed
 from shopledger.sources.landing import land_feed, read_raw_table
 from shopledger.sources.raw import read_feed
 
@@ -69,33 +71,49 @@ class BuildResult:
     out_root: str
     checks_failed: int
     mart_path: str | None
+    unreconciled: tuple[str, ...] = ()
 
 
 def build_warehouse(
-    spark: SparkSession,
-    feeds_root: str,
-    out_root: str,
-    gate: str = "block",
-    customer_days_per_run: int | None = None,
-    files_per_month: int | None = None,
+    spark: SparkSession, feeds_root: str, out_root: str, gate: str = "block", files_per_month: int | None = None
 ) -> BuildResult:
-    """Build every layer from the delivered feed tables under ``feeds_root``.
+    """Build every layer from the delivered feed tables under ``feeds_root``; see ``build_from``."""
+    return build_from({name: read_feed(spark, feeds_root, name) for name in FEEDS}, out_root, gate, files_per_month)
+
+
+def build_warehouse_from_csv(
+    spark: SparkSession, folder: str, out_root: str, gate: str = "block", files_per_month: int | None = None,
+    quote: str = '"',
+) -> BuildResult:
+    """Build every layer from the CSV files under ``<folder>/<feed>``; see ``build_from``.
+
+    Rows carry the time of this load. Files that an earlier build loaded are skipped.
+    """
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    delivered = {name: read_csv_feed(spark, f"{folder.rstrip('/')}/{name}", name, now, quote) for name in FEEDS}
+    return build_from(delivered, out_root, gate, files_per_month)
+
+
+def build_from(
+    delivered: dict[str, DataFrame], out_root: str, gate: str = "block", files_per_month: int | None = None
+) -> BuildResult:
+    """Build every layer from one table of delivered rows per feed.
 
     ``gate`` is ``"block"`` (a failed check raises ``QualityGateError``
     before any transform is written) or ``"report"`` (failures are logged
     and the build goes on). The customer dimension takes one upsert of every
-    staged customer per build; with ``customer_days_per_run`` it instead
-    replays the pending load days, that many per upsert run.
-    ``files_per_month`` spreads each mart month over that many write tasks
-    (default: one per eight shuffle partitions), so a busy month is not
-    written by a single task.
+    staged customer per build. ``files_per_month`` spreads each mart month over
+    that many write tasks (default: one per eight shuffle partitions), so a busy
+    month is not written by a single task. ``unreconciled`` of the result names
+    the feeds whose raw table doesn't hold as many rows as were delivered.
     """
+    spark = delivered["orders"].sparkSession
     out = out_root.rstrip("/")
     # the feeds are independent, so their loads run as concurrent Spark jobs
-    in_parallel(
-        lambda name: land_feed(spark, read_feed(spark, feeds_root, name), name, f"{out}/raw/{name}"),
-        list(FEEDS),
-    )
+    loads = in_parallel(lambda name: land_feed(spark, delivered[name], name, f"{out}/raw/{name}"), list(FEEDS))
+    unreconciled = tuple(r.feed for r in loads if r.rows_read != r.table_rows)
+    if unreconciled:
+        log.warning("delivered and stored rows differ in number for %s", ", ".join(unreconciled))
     raw = {name: read_raw_table(spark, name, f"{out}/raw/{name}") for name in FEEDS}
 
     staged = {name: STAGERS[name](raw[name]) for name in FEEDS}
@@ -117,10 +135,7 @@ def build_warehouse(
     tables = {table: spark.read.parquet(f"{out}/transform/{table}") for table in TRANSFORMS}
 
     store = f"{out}/dimension/customers"
-    if customer_days_per_run:
-        customers = maintain_customer_dimension(spark, raw["customers"], store, days_per_run=customer_days_per_run)
-    else:
-        customers = upsert_customer_dimension(spark, raw["customers"], store)
+    customers = upsert_customer_dimension(spark, raw["customers"], store)
 
     rates = bounded_broadcast(mart_plan.usd_rates(tables["fx_rates_clean"]))
     mart = mart_plan.revenue_mart(
@@ -135,7 +150,7 @@ def build_warehouse(
         mart.repartition("revenue_month", bucket)
         .write.mode("overwrite").partitionBy("revenue_month").parquet(mart_path)
     )
-    return BuildResult(out, len(failed), mart_path)
+    return BuildResult(out, len(failed), mart_path, unreconciled)
 
 
 def read_mart(spark: SparkSession, mart_path: str) -> DataFrame:

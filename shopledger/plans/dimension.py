@@ -5,30 +5,30 @@ merges the result into the stored dimension: new customers are inserted
 whole; for known ones only email, country and marketing opt-in change (an
 incoming NULL overwrites); full name is never updated; nothing is deleted.
 
-Only customers with rows loaded on the run's day can change, so a run's
-source is restricted to them. Pending days may be applied several at a time:
-for the days ``d1..dk`` of one run, each touched customer's updated columns
-are staged as of ``dk`` and its full name as of the first of those days it
-appears on, which is exactly what applying the days one by one gives. Each
-run publishes a snapshot named after its last day; a restart resumes from
-the day after the newest committed snapshot, and re-running changes nothing.
+A customer changes on the days on which a version arrives that beats all earlier
+ones. One job finds these changes for all pending days and stores them with
+their day, so the snapshot of every day can be read (``dimension_as_of``) without
+a full copy per day. A load counts once it is committed; a restart resumes from
+the day after the last one, reads only the rows loaded since, and re-running
+changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopledger.feeds import LOADED_AT
+from shopledger.feeds import LOADED_AT, ROW_HASH, SOURCE_FILE
+from shopledger.functions.casts import strict_boolean
+from shopledger.operators.dedup import keep_greatest_hash
 from shopledger.operators.upsert import SnapshotStore, check_source_keys, merge_upsert
 from shopledger.plans.staging import stage_customers
 from shopledger.plans.transforms import customer_rows
-
-log = logging.getLogger(__name__)
+from shopledger.sources.commits import committed, part_path, write_part
 
 DIMENSION_SCHEMA = T.StructType([
     T.StructField("customer_id", T.StringType()),
@@ -38,63 +38,68 @@ DIMENSION_SCHEMA = T.StructType([
     T.StructField("marketing_opt_in", T.BooleanType()),
 ])
 UPDATE_COLUMNS = ("email", "country", "marketing_opt_in")
+LOAD_DAY = "load_day"
+VERSION = (ROW_HASH, LOADED_AT, SOURCE_FILE)  # what decides between versions, in this order
+CHANGE_SCHEMA = T.StructType([
+    T.StructField(LOAD_DAY, T.DateType()), *DIMENSION_SCHEMA.fields,
+    T.StructField(ROW_HASH, T.StringType()), T.StructField(LOADED_AT, T.TimestampNTZType()),
+    T.StructField(SOURCE_FILE, T.StringType()),
+])
+
+
+def read_changes(spark: SparkSession, store_path: str) -> DataFrame:
+    """Stored changes by load day; a row without a customer marks a day as applied."""
+    paths = [part_path(store_path, part) for part in committed(spark, store_path)]
+    return spark.read.schema(CHANGE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], CHANGE_SCHEMA)
 
 
-def _day(tag: str | None) -> dt.date | None:
-    return dt.datetime.strptime(tag.split("_")[1], "%Y%m%d").date() if tag else None
+def snapshot_days(spark: SparkSession, store_path: str) -> DataFrame:
+    """The load days applied so far, each of which can be read as a snapshot."""
+    return read_changes(spark, store_path).where("customer_id IS NULL").select(LOAD_DAY)
 
 
-def run_source(landed: DataFrame, first_day: dt.date | None, last_day: dt.date) -> DataFrame:
-    """Upsert source for the load days after ``first_day`` through ``last_day``."""
-    day = F.to_date(LOADED_AT)
-    upto = landed.where(day <= F.lit(last_day))
-    in_run = upto.where(day > F.lit(first_day)) if first_day else upto
-    touched = in_run.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.min(day).alias("__first_seen")
-    )
-    rows = upto.join(touched, "customer_id")
-    latest = customer_rows(stage_customers(rows.drop("__first_seen")))
-    at_first = customer_rows(stage_customers(
-        rows.where(day <= F.col("__first_seen")).drop("__first_seen")
-    )).select("customer_id", F.col("full_name").alias("__first_name"))
-    return latest.join(at_first, "customer_id").select(
-        "customer_id", "email", F.col("__first_name").alias("full_name"), "country", "marketing_opt_in"
-    )
+def dimension_as_of(spark: SparkSession, store_path: str, day: dt.date | None = None) -> DataFrame:
+    """The dimension after the run of ``day`` (default: the last run)."""
+    changes = read_changes(spark, store_path).where("customer_id IS NOT NULL")
+    if day:
+        changes = changes.where(F.col(LOAD_DAY) <= F.lit(day))
+    latest = F.max_by(F.struct(*UPDATE_COLUMNS), LOAD_DAY).alias("latest")
+    first = F.min_by(F.struct("full_name"), LOAD_DAY).alias("first")
+    return changes.groupBy("customer_id").agg(first, latest).select(
+        "customer_id", "latest.email", "first.full_name", "latest.country", "latest.marketing_opt_in")
+
+
+def customer_changes(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The versions in ``rows`` that beat every version of an earlier load day, there or in ``known``."""
+    daily = keep_greatest_hash(rows, ["customer_id", LOAD_DAY]).withColumn("__new", F.lit(True))
+    versions = daily.unionByName(known.select("customer_id", LOAD_DAY, *VERSION), allowMissingColumns=True)
+    earlier = Window.partitionBy("customer_id").orderBy(LOAD_DAY).rowsBetween(Window.unboundedPreceding, -1)
+    best = F.max(F.struct(*VERSION)).over(earlier)
+    changed = versions.withColumn("__best", best).where(
+        F.col("__new") & (F.col("__best").isNull() | (F.struct(*VERSION) > F.col("__best"))))
+    return changed.withColumn("marketing_opt_in", strict_boolean("marketing_opt_in")).select(*CHANGE_SCHEMA.fieldNames())
 
 
 def maintain_customer_dimension(
-    spark: SparkSession,
-    landed: DataFrame,
-    store_path: str,
-    days_per_run: int = 1,
-    until: dt.date | None = None,
+    spark: SparkSession, landed: DataFrame, store_path: str, until: dt.date | None = None
 ) -> DataFrame:
     """Apply every pending load day of ``landed`` raw customers to the stored dimension.
 
-    Returns the dimension after the last run. NULL source keys are rejected
-    (left out and logged); repeated source keys raise.
+    Returns the dimension after the last run. Rows with a NULL key are rejected.
     """
-    store = SnapshotStore(spark, store_path, DIMENSION_SCHEMA)
-    tag, current = store.latest()
-    done = _day(tag)
-    days_q = landed.select(F.to_date(LOADED_AT).alias("d")).distinct()
+    known = read_changes(spark, store_path)
+    done = known.agg(F.max(LOAD_DAY)).first()[0]
+    pending = landed.withColumn(LOAD_DAY, F.to_date(LOADED_AT)).where(F.col(LOAD_DAY).isNotNull())
     if done:
-        days_q = days_q.where(F.col("d") > F.lit(done))
+        pending = pending.where(F.col(LOAD_DAY) > F.lit(done))
     if until:
-        days_q = days_q.where(F.col("d") <= F.lit(until))
-    pending = sorted(r.d for r in days_q.collect())
-    rejected = landed.where(F.col("customer_id").isNull()).limit(1).count()
-    if rejected:
-        log.warning("customer rows with a NULL key are rejected from the upsert")
-    for start in range(0, len(pending), days_per_run):
-        last = pending[min(start + days_per_run, len(pending)) - 1]
-        source = run_source(landed, done, last)
-        check_source_keys(source, "customer_id")
-        merged = merge_upsert(current, source, "customer_id", UPDATE_COLUMNS)
-        tag = store.publish(merged, last.strftime("%Y%m%d"))
-        current, done = store.read(tag), last
-        log.info("customer dimension through %s published as %s", last, tag)
-    return current if current is not None else spark.createDataFrame([], DIMENSION_SCHEMA)
+        pending = pending.where(F.col(LOAD_DAY) <= F.lit(until))
+    if not pending.isEmpty():
+        keyed = "customer_id IS NOT NULL"
+        changes = customer_changes(pending.where(keyed), known.where(keyed))
+        days = pending.select(LOAD_DAY).distinct()
+        write_part(changes.unionByName(days, allowMissingColumns=True), store_path, uuid.uuid4().hex)
+    return dimension_as_of(spark, store_path)
 
 
 def upsert_customer_dimension(spark: SparkSession, landed: DataFrame, store_path: str) -> DataFrame:

@@ -16,6 +16,7 @@ customer is a function of the order, so the first level loses nothing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -165,6 +166,24 @@ def metric_query(mart: DataFrame, metrics: Sequence[str], by: Sequence[str] = ()
     return metric_table(rows, groups, metric_names)
 
 
+def answers(mart: DataFrame, questions: Sequence[dict[str, Sequence[str]]]) -> DataFrame:
+    """Several two-way questions in one table: (question, group_1, group_2, metric, value).
+
+    Each question holds the arguments of ``metric_query`` with two names in
+    ``by``; questions are numbered from 1 and group values are given as text.
+    """
+    parts = []
+    for number, question in enumerate(questions, 1):
+        table = metric_query(mart, **question)
+        first, second, *metrics = table.columns
+        values = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]
+        parts.append(table.select(
+            F.lit(number).alias("question"), F.col(first).cast("string").alias("group_1"),
+            F.col(second).cast("string").alias("group_2"), F.inline(F.array(*values)),
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def fact_detail(mart: DataFrame, dimensions: Sequence[str], facts: Sequence[str] = tuple(FACTS)) -> DataFrame:
     """Row-level amounts beside chosen dimensions, one row per mart row."""
     cols: list[Column] = []

@@ -749,3 +749,64 @@ SELECT t.campaign, t.channel, t.utm_source, count(*) AS orders, count(t.click_id
 FROM touch t LEFT JOIN revenue v ON v.order_id = t.order_id
 GROUP BY ALL""",
 )
+
+# Question number, two group columns, condition and metrics of each question to the stored mart.
+_QUESTIONS = (
+    (1, "country", "revenue_quarter", "true", ("order_count", "total_revenue_usd")),
+    (2, "product_id", "refund_reason", "refund_amount IS NOT NULL", ("net_revenue_after_refunds_usd",)),
+    (3, "payment_provider", "processed_month", "payment_status = 'authorized'", ("total_payment_amount_usd",)),
+    (4, "order_status", "currency", "refund_amount IS NOT NULL AND marketing_opt_in", ("customer_count",)),
+)
+ASK_STORED_MART_SQL = _select(MART_CTES, "\nUNION ALL\n".join(
+    f"""SELECT {n} AS question, CAST(g1 AS VARCHAR) AS group_1, CAST(g2 AS VARCHAR) AS group_2,
+        '{metric}' AS metric, CAST({metric} AS DOUBLE) AS value
+    FROM (SELECT {a} AS g1, {b} AS g2, {METRIC_COLUMNS} FROM revenue_mart WHERE {condition} GROUP BY {a}, {b})"""
+    for n, a, b, condition, metrics in _QUESTIONS for metric in metrics
+))
+
+MART_COVERAGE_SQL = _select(MART_CTES + """,
+outcomes AS (
+    SELECT o.*, CASE
+        WHEN NOT EXISTS (SELECT 1 FROM order_items_enriched i WHERE i.order_id = o.order_id) THEN 'no_lines'
+        WHEN o.revenue_date IS NULL THEN 'no_revenue_date'
+        WHEN NOT EXISTS (SELECT 1 FROM payments_enriched p WHERE p.order_id = o.order_id) THEN 'no_payments'
+        WHEN NOT EXISTS (SELECT 1 FROM payments_enriched p WHERE p.order_id = o.order_id AND p.processed_date IS NOT NULL)
+            THEN 'payments_undated'
+        WHEN NOT EXISTS (SELECT 1 FROM revenue_mart m WHERE m.order_id = o.order_id) THEN 'payments_too_early'
+        WHEN NOT EXISTS (SELECT 1 FROM revenue_mart m WHERE m.order_id = o.order_id AND m.normalised_revenue IS NOT NULL)
+            THEN 'no_usd_value'
+        ELSE 'counted' END AS outcome
+    FROM orders_enriched o
+)""", """
+SELECT revenue_month, currency, outcome, count(*) AS orders, sum(net_revenue) AS net_revenue
+FROM outcomes GROUP BY ALL""")
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _select(TRANSFORM_CTES + """,
+held AS (
+    SELECT DISTINCT order_id, product_sku FROM order_items_enriched
+    WHERE order_id IS NOT NULL AND product_sku IS NOT NULL AND NOT reversals
+),
+single AS (SELECT product_sku, count(*) AS n FROM held GROUP BY ALL)""", """
+SELECT a.product_sku AS product_a, b.product_sku AS product_b, count(*) AS orders_together,
+    any_value(x.n) AS orders_a, any_value(y.n) AS orders_b,
+    count(*) * (SELECT count(DISTINCT order_id) FROM held) / (any_value(x.n) * any_value(y.n)) AS lift
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_sku < b.product_sku
+JOIN single x ON x.product_sku = a.product_sku JOIN single y ON y.product_sku = b.product_sku
+GROUP BY a.product_sku, b.product_sku""")
+
+REVENUE_AT_COMPLETE_RATES_SQL = _select(TRANSFORM_CTES + f""",
+day_rates AS (
+    SELECT strptime(date, '%Y-%m-%d')::DATE AS day, quote_currency, CAST(rate AS DOUBLE) AS rate
+    FROM landed_fx_rates WHERE base_currency = 'USD' AND CAST(rate AS DOUBLE) > 0
+    QUALIFY row_number() OVER (PARTITION BY day, quote_currency ORDER BY _loaded_at DESC, _row_hash DESC) = 1
+),
+converted AS (
+    SELECT o.*, r.day, {_usd('o.net_revenue', 'o.currency', 'r.rate')} AS usd
+    FROM orders_enriched o
+    ASOF LEFT JOIN day_rates r ON r.quote_currency = o.currency AND o.revenue_date >= r.day
+)""", """
+SELECT revenue_month, currency, count(*) AS orders,
+    count(*) FILTER (usd IS NOT NULL AND (currency = 'USD' OR day = revenue_date)) AS same_day,
+    count(*) FILTER (usd IS NOT NULL AND currency != 'USD' AND day < revenue_date) AS carried,
+    count(*) FILTER (usd IS NULL) AS unconverted, sum(usd) AS revenue_usd
+FROM converted GROUP BY ALL""")

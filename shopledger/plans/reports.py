@@ -11,6 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopledger.functions.casts import strict_date, strict_double
+from shopledger.functions.money import to_usd
+from shopledger.operators.dedup import keep_one_per_key
 from shopledger.plans.mart import convert_to_usd
 from shopledger.plans.warehouse import Warehouse
 
@@ -216,3 +219,76 @@ def payment_retry_recovery(wh: Warehouse) -> DataFrame:
         F.count_if(recovered).alias("recovered_orders"),
     )
     return out.withColumn("recovery_rate", F.col("recovered_orders") / F.col("failed_first_orders"))
+
+
+def mart_coverage(wh: Warehouse) -> DataFrame:
+    """Orders per revenue month, currency and the first outcome that applies to them.
+
+    Lines and payments shrink to one row per order before they are joined. The
+    outcomes up to 'payments_too_early' are the orders missing from the mart.
+    """
+    lines = wh.order_items.groupBy("order_id").agg(F.lit(True).alias("has_lines"))
+    payments = wh.payments.groupBy("order_id").agg(F.lit(True).alias("has_payments"), F.max("processed_date").alias("last_paid"))
+    columns = ["order_id", "revenue_month", "revenue_date", "currency", "net_revenue"]
+    orders = _orders_usd(wh).groupBy(*columns).agg(F.max("net_revenue_usd").alias("usd"))
+    outcome = F.expr("""CASE
+        WHEN has_lines IS NULL THEN 'no_lines'
+        WHEN revenue_date IS NULL THEN 'no_revenue_date'
+        WHEN has_payments IS NULL THEN 'no_payments'
+        WHEN last_paid IS NULL THEN 'payments_undated'
+        WHEN last_paid < revenue_date THEN 'payments_too_early'
+        WHEN usd IS NULL THEN 'no_usd_value'
+        ELSE 'counted' END""").alias("outcome")
+    return (
+        orders.join(lines, "order_id", "left").join(payments, "order_id", "left")
+        .groupBy("revenue_month", "currency", outcome)
+        .agg(F.count("*").alias("orders"), F.sum("net_revenue").alias("net_revenue"))
+    )
+
+
+def products_bought_together(wh: Warehouse) -> DataFrame:
+    """(product_a, product_b, orders_together, orders_a, orders_b, lift) for every pair that shares an order.
+
+    Reversed lines don't count, and an order holds a product once. Lift above 1
+    means that the pair meets more often than two independent products would.
+    """
+    held = wh.order_items.where("order_id IS NOT NULL AND product_sku IS NOT NULL AND NOT reversals").select(
+        "order_id", "product_sku").distinct()
+    single = held.groupBy("product_sku").agg(F.count("*").alias("n"))
+    total = held.agg(F.count_distinct("order_id").alias("total"))
+    a = held.withColumnRenamed("product_sku", "product_a")
+    b = held.withColumnRenamed("product_sku", "product_b")
+    pairs = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(
+        F.count("*").alias("orders_together"))
+    return (
+        pairs.join(single.selectExpr("product_sku AS product_a", "n AS orders_a"), "product_a")
+        .join(single.selectExpr("product_sku AS product_b", "n AS orders_b"), "product_b")
+        .join(F.broadcast(total))  # one row
+        .selectExpr("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                    "double(orders_together) * total / (double(orders_a) * orders_b) AS lift")
+    )
+
+
+def revenue_at_complete_rates(wh: Warehouse) -> DataFrame:
+    """Revenue per month and currency in US dollars, at the rate of the day or else of the latest earlier day.
+
+    Each day and currency keeps its latest loaded rate. A rate is valid until the
+    next one of its currency, so an order meets exactly one.
+    """
+    rates = wh.landed("fx_rates").select(
+        strict_date("date").alias("day"), F.col("quote_currency").alias("rate_currency"), strict_double("rate").alias("rate"),
+        "base_currency", "_loaded_at", "_row_hash",
+    ).where("base_currency = 'USD' AND rate > 0 AND day IS NOT NULL")
+    rates = keep_one_per_key(rates, ["rate_currency", "day"], [F.desc("_loaded_at"), F.desc("_row_hash")])
+    following = Window.partitionBy("rate_currency").orderBy("day")
+    rates = rates.select("rate_currency", "day", "rate", F.lead("day").over(following).alias("until"))
+    orders = wh.orders.select("revenue_month", "revenue_date", "currency", "net_revenue")
+    valid = F.expr("currency != 'USD' AND currency = rate_currency AND revenue_date >= day AND (until IS NULL OR revenue_date < until)")
+    usd = to_usd(F.col("net_revenue"), F.col("currency"), F.col("rate")).alias("usd")
+    return orders.join(rates, valid, "left").select("*", usd).groupBy("revenue_month", "currency").agg(
+        F.count("*").alias("orders"),
+        F.expr("count_if(usd IS NOT NULL AND (day IS NULL OR day = revenue_date))").alias("same_day"),
+        F.expr("count_if(usd IS NOT NULL AND day < revenue_date)").alias("carried"),
+        F.expr("count_if(usd IS NULL)").alias("unconverted"),
+        F.sum("usd").alias("revenue_usd"),
+    )

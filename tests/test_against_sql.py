@@ -68,6 +68,10 @@ CASES = {
     "payment_retry_recovery": (jobs.payment_retry_recovery, oracle.PAYMENT_RETRY_RECOVERY_SQL),
     "campaign_revenue_last_touch": (jobs.campaign_revenue_last_touch, oracle.CAMPAIGN_REVENUE_LAST_TOUCH_SQL),
     "identity_stitching": (jobs.identity_stitching, oracle.IDENTITY_STITCHING_SQL),
+    "ask_stored_mart": (jobs.ask_stored_mart, oracle.ASK_STORED_MART_SQL),
+    "mart_coverage": (jobs.mart_coverage, oracle.MART_COVERAGE_SQL),
+    "products_bought_together": (jobs.products_bought_together, oracle.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "revenue_at_complete_rates": (jobs.revenue_at_complete_rates, oracle.REVENUE_AT_COMPLETE_RATES_SQL),
     "visitor_conversion_funnel": (jobs.visitor_conversion_funnel, oracle.VISITOR_CONVERSION_FUNNEL_SQL),
 }
 

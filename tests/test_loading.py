@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from shopledger.feeds import FEEDS
 from shopledger.operators.upsert import SourceKeyError, check_source_keys, merge_upsert
-from shopledger.plans.build import QualityGateError, build_warehouse, read_mart
-from shopledger.plans.dimension import maintain_customer_dimension
+from shopledger.plans.build import QualityGateError, build_warehouse, build_warehouse_from_csv, read_mart
+from shopledger.plans.dimension import dimension_as_of, maintain_customer_dimension, snapshot_days
 from shopledger import jobs
 from shopledger.operators.upsert import SnapshotStore
 from shopledger.plans.warehouse import Warehouse
 from shopledger.sources.commits import part_path
 from shopledger.sources.landing import ingest_feeds, land_feed, read_raw_table
-from shopledger.sources.raw import land_rows, read_feed
+from shopledger.sources.raw import feed_schema, land_rows, read_feed
 from tests.fixtures import EXAMPLE, write_feeds
 
 
@@ -93,13 +95,17 @@ def test_incremental_dimension_daily_equals_batched_and_reruns_change_nothing(sp
     ]
     landed = _customer_rows(spark, rows)
     daily_store = tempfile.mkdtemp(prefix="dim-") + "/store"
-    daily = {tuple(r) for r in maintain_customer_dimension(spark, landed, daily_store, days_per_run=1).collect()}
-    batched = {tuple(r) for r in maintain_customer_dimension(
-        spark, landed, tempfile.mkdtemp(prefix="dim-") + "/store", days_per_run=3).collect()}
-    assert daily == batched
+    daily = {tuple(r) for r in maintain_customer_dimension(spark, landed, daily_store).collect()}
+    days = sorted(r[0] for r in snapshot_days(spark, daily_store).collect())
+    assert days == [dt.date(2023, 1, d) for d in (1, 2, 3, 4)]
+    step_store = tempfile.mkdtemp(prefix="dim-") + "/store"
+    for day in days:  # one run per day gives the snapshots that one job over all days stores
+        step = {tuple(r) for r in maintain_customer_dimension(spark, landed, step_store, until=day).collect()}
+        assert step == {tuple(r) for r in dimension_as_of(spark, daily_store, day).collect()}
+    assert step == daily
     by_id = {r[0]: r for r in daily}
     assert by_id["C1"][2] == "Ann" and by_id["C2"][2] == "Bob"
-    rerun = {tuple(r) for r in maintain_customer_dimension(spark, landed, daily_store, days_per_run=1).collect()}
+    rerun = {tuple(r) for r in maintain_customer_dimension(spark, landed, daily_store).collect()}
     assert rerun == daily
     partial_store = tempfile.mkdtemp(prefix="dim-") + "/store"
     maintain_customer_dimension(spark, landed, partial_store, until=dt.date(2023, 1, 2))
@@ -167,3 +173,31 @@ def test_a_half_written_snapshot_is_ignored(spark):
 def test_stored_tables_are_replaced(spark, odd):
     first, again = jobs.orders_enriched(spark, odd), jobs.orders_enriched(spark, odd)
     assert first.count() == again.count() == Warehouse(spark, odd).orders.count()
+
+
+def test_csv_files_lead_to_the_same_mart_in_one_load_or_two(spark):
+    def deliver(folder, names):
+        for feed in FEEDS.values():
+            rows = read_feed(spark, feeds, feed).toPandas()
+            for name, part in rows.groupby("_source_file"):
+                if name in names:
+                    path = Path(folder, feed.name, name)
+                    path.parent.mkdir(parents=True, exist_ok=True)
+                    part[list(feed.columns)].to_csv(path, index=False, quoting=csv.QUOTE_ALL)
+            Path(folder, feed.name).mkdir(parents=True, exist_ok=True)
+
+    feeds = write_feeds(spark, tempfile.mkdtemp(prefix="feeds-"), EXAMPLE)
+    special = 'Caf\u00e9, "large"\r\nsecond line \\'  # made up: every character that CSV treats specially
+    items = read_feed(spark, feeds, "order_items").toPandas().replace({"product_name": {"Mug": special}})
+    items.loc[::2, "_source_file"] = "day/delivery_2.csv"
+    spark.createDataFrame(items, feed_schema(FEEDS["order_items"])).write.mode("overwrite").parquet(f"{feeds}/raw_order_items.parquet")
+    files = sorted({r[0] for f in FEEDS for r in read_feed(spark, feeds, f).select("_source_file").collect()})
+    want = sorted(map(str, read_mart(spark, build_warehouse(
+        spark, feeds, tempfile.mkdtemp(prefix="build-"), gate="report").mart_path).collect()))
+    assert any("second line" in row for row in want)
+    folder, out = tempfile.mkdtemp(prefix="csv-"), tempfile.mkdtemp(prefix="build-")
+    for names in (files[:1], files, files):  # the last delivery repeats the one before
+        deliver(folder, names)
+        built = build_warehouse_from_csv(spark, folder, out, gate="report")
+        assert not built.unreconciled
+    assert sorted(map(str, read_mart(spark, built.mart_path).collect())) == want
