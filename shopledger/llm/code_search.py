@@ -112,6 +112,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
                     out["distance"].append(distance)
         return pa.table(out, pa.schema({"query_id": pa.int64(), "neighbour_id": pa.int64(), "distance": pa.int32()}))
 
+    # a set number of partitions, since codes are too small in bytes for Spark to see the work behind them
+    left, right = (side.repartition(blocks, "chunk", "block") for side in (left, right))
     met = left.groupBy("chunk", "block").cogroup(right.groupBy("chunk", "block")).applyInArrow(
         search, "query_id bigint, neighbour_id bigint, distance int")
     best = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
