@@ -41,22 +41,15 @@ def preview_feed(df: DataFrame, feed: Feed, rows: int = PREVIEW_ROWS) -> DataFra
     stats = df.agg(*misfits)
     first = df.orderBy(LOADED_AT, SOURCE_FILE, *columns).limit(rows)
     samples = first.agg(*[F.collect_list(F.coalesce(F.col(c), F.lit("NULL"))).alias(f"{c}__first") for c in columns])
-    parts = []
+    described = []
     for i, c in enumerate(columns):
         inferred = reduce(
             lambda acc, t: acc.when(F.col(f"{c}__{t[0]}") == 0, F.lit(t[0])),
-            TYPE_TESTS[1:],
-            F.when(F.col(f"{c}__bigint") == 0, F.lit("bigint")),
+            TYPE_TESTS,
+            F.when(F.col(f"{c}__n") == 0, F.lit("string")),
         ).otherwise(F.lit("string"))
-        parts.append(stats.select(
+        described.append(F.struct(
             F.lit(feed.name).alias("feed"), F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"),
-            F.when(F.col(f"{c}__n") == 0, F.lit("string")).otherwise(inferred).alias("inferred_type"),
-            F.col(f"{c}__n").alias("non_null"),
+            inferred.alias("inferred_type"), F.col(f"{c}__n").alias("non_null"), F.col(f"{c}__first").alias("first_values"),
         ))
-    out = reduce(DataFrame.unionByName, parts)
-    first_values = reduce(DataFrame.unionByName, [
-        samples.select(F.lit(c).alias("column_name"), F.col(f"{c}__first").alias("first_values")) for c in columns
-    ])
-    return out.join(first_values, "column_name").select(
-        "feed", "position", "column_name", "inferred_type", "non_null", "first_values"
-    )
+    return stats.join(F.broadcast(samples)).select(F.inline(F.array(*described)))  # one row on each side
