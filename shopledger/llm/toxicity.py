@@ -9,6 +9,12 @@ the summed gain of a document become a probability by a calibrated logistic
 curve. Characters take two bytes, so that a match of a short word saves more
 than it costs.
 
+This is done in two encodings. Plain characters find an insult anywhere in a
+word. They miss a telling beginning whose letters are common inside ordinary
+words, as those match just as well. So characters are also encoded together with
+the word before them, where only equal beginnings of words match. The higher of
+the two probabilities counts.
+
 Training reads a bounded sample of labelled documents; scoring covers every
 window of every text.
 """
@@ -34,6 +40,10 @@ WINDOW = 64
 EVIDENCE, COPIES = 14, 150
 WORD = re.compile(r"\w+")
 WIDE = re.compile("[^\0-￿]")
+IN_WORD = np.array([WORD.match(chr(c)) is not None for c in range(1 << 16)])
+PLACES = np.random.default_rng(3).integers(1, 1 << 63, 4096, np.uint64) | np.uint64(1)  # a factor per place in a word
+CHANCE = 3  # bytes a window can gain by word beginnings that say nothing
+CURVES = ([0, 1, 2], [0, 3, 4, 5])  # columns of ``_curve_input`` for each encoding
 COMPRESSION = dict(
     window_log=20, hash_log=17, chain_log=18, search_log=4, min_match=7, strategy=zstd.STRATEGY_GREEDY,
     write_content_size=False, write_dict_id=False, write_checksum=False, format=zstd.FORMAT_ZSTD1_MAGICLESS,
@@ -73,63 +83,97 @@ def two_bytes(text: str) -> bytes:
     return WIDE.sub("�", text.lower()).encode("utf-16-le", "surrogatepass")
 
 
+def by_word_start(text: str) -> bytes:
+    """Two bytes per character as well; a character of a word becomes a hash of the word up to it."""
+    units = np.frombuffer(two_bytes(text), "<u2")
+    inside, place = IN_WORD[units], np.arange(len(units))
+    before = np.maximum.accumulate(np.where(inside, -1, place))  # the last place outside words
+    factor = PLACES[np.minimum(place - before, len(PLACES) - 1)]
+    sums = np.cumsum(np.where(inside, (units + np.uint64(1)) * factor, np.uint64(0)), dtype=np.uint64)
+    hashes = sums - np.concatenate((np.zeros(1, np.uint64), sums))[before + 1]
+    hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
+    return np.where(inside, hashes >> np.uint64(48), units).astype("<u2").tobytes()
+
+
 class CompressionClassifier:
     """Scores texts by what the toxic dictionary saves over the ordinary one."""
 
     def __init__(self, ordinary: str, toxic: str):
-        self.ordinary, self.toxic, self.weights = ordinary, toxic, (0.0, 0.0, 0.0)
+        self.ordinary, self.toxic = ordinary, toxic
+        self.level(0.0)
+
+    def level(self, intercept: float) -> None:
+        """Give every text the same score."""
+        self.weights = ((intercept, 0.0, 0.0, 0.0, 0.0, 0.0),) * len(CURVES)
 
     def __getstate__(self):
         return {"ordinary": self.ordinary, "toxic": self.toxic, "weights": self.weights}
 
     @cached_property
-    def compressors(self) -> tuple[zstd.ZstdCompressor, zstd.ZstdCompressor]:
-        settings = zstd.ZstdCompressionParameters(**COMPRESSION)
-        made = []
-        for content in (self.ordinary, f"{self.toxic}\n{self.ordinary}"):
-            dictionary = zstd.ZstdCompressionDict(two_bytes(content) or b"\0" * 8, dict_type=zstd.DICT_TYPE_RAWCONTENT)
-            dictionary.precompute_compress(compression_params=settings)
-            made.append(zstd.ZstdCompressor(dict_data=dictionary, compression_params=settings))
-        return tuple(made)
-
-    def gains(self, text: str) -> tuple[float, float]:
-        """The largest and the summed gain, in bytes, over the text's windows; windows end at spaces."""
+    def compressors(self) -> list[tuple[zstd.ZstdCompressor, zstd.ZstdCompressor]]:
+        """Per encoding, one compressor with the ordinary dictionary and one with the toxic one."""
+        ordinary, toxic = by_word_start(self.ordinary), by_word_start(f"\n{self.toxic}")
+        return [
+            (_compressor(two_bytes(self.ordinary)), _compressor(two_bytes(f"{self.toxic}\n{self.ordinary}"))),
+            # the search meets the latest text first; zeros keep the distances to the ordinary text equal
+            (_compressor(ordinary + bytes(len(toxic)), search_log=6), _compressor(ordinary + toxic, search_log=6)),
+        ]
+
+    def gains(self, text: str) -> tuple[float, ...]:
+        """Per encoding the largest and the summed gain, in bytes, over the text's windows, then the number of windows.
+
+        Windows end at spaces.
+        """
         data, starts, at = two_bytes(text), [0], 0
         flat = WIDE.sub("�", text.lower())
         while 0 <= (at := flat.find(" ", at + WINDOW)):
             starts.append(2 * at)
         if not data:
-            return 0.0, 0.0
+            return (0.0,) * 5
         bounds = np.array([*starts, len(data)], "<u8")
         segments = np.stack([bounds[:-1], np.diff(bounds)], 1)
-        plain, toxic = (
-            np.array([len(part) for part in c.multi_compress_to_buffer(
-                zstd.BufferWithSegments(data, segments[segments[:, 1] > 0].tobytes()))])
-            for c in self.compressors
-        )
-        gain = np.maximum(plain - toxic, 0)
-        return float(gain.max()), float(gain.sum())
-
-    def calibrate(self, gains: list[tuple[float, float]], labels: list[int], rounds: int = 50) -> None:
-        """Fit the logistic curve from gains to a probability by Newton steps with a small penalty."""
-        x, y = _curve_input(np.array(gains)), np.array(labels, float)
-        w = np.zeros(3)
-        for _ in range(rounds):
-            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-            penalty = np.diag([1e-6, 0.1, 0.1])
-            step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty, x.T @ (y - p) - penalty @ w)
-            w = w + step
-            if np.abs(step).max() < 1e-6:
-                break
-        self.weights = tuple(w)
+        segments, found = segments[segments[:, 1] > 0], []
+        for encoded, pair, chance in zip((data, by_word_start(text)), self.compressors, (0, CHANCE)):
+            plain, toxic = (
+                np.array([len(part) for part in c.multi_compress_to_buffer(
+                    zstd.BufferWithSegments(encoded, segments.tobytes()))])
+                for c in pair
+            )
+            gain = np.maximum(plain - toxic - chance, 0)
+            found += [float(gain.max()), float(gain.sum())]
+        return (*found, float(len(segments)))
+
+    def calibrate(self, gains: list[tuple[float, ...]], labels: list[int], rounds: int = 50) -> None:
+        """Fit a logistic curve per encoding from gains to a probability by Newton steps with a small penalty."""
+        inputs, y, weights = _curve_input(np.array(gains)), np.array(labels, float), []
+        for columns in CURVES:
+            x, w = inputs[:, columns], np.zeros(len(columns))
+            penalty = np.diag([1e-6] + [0.1] * (len(columns) - 1))
+            for _ in range(rounds):
+                p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+                step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty, x.T @ (y - p) - penalty @ w)
+                w = w + step
+                if np.abs(step).max() < 1e-6:
+                    break
+            full = np.zeros(inputs.shape[1])
+            full[columns] = w
+            weights.append(tuple(full))
+        self.weights = tuple(weights)
 
     def scores(self, texts: list[str]) -> list[float]:
         if not texts:
             return []
-        z = _curve_input(np.array([self.gains(t) for t in texts])) @ np.array(self.weights)
+        z = (_curve_input(np.array([self.gains(t) for t in texts])) @ np.array(self.weights).T).max(1)
         return (1 / (1 + np.exp(-np.clip(z, -30, 30)))).tolist()
 
 
+def _compressor(content: bytes, **changed: int) -> zstd.ZstdCompressor:
+    settings = zstd.ZstdCompressionParameters(**COMPRESSION | changed)
+    dictionary = zstd.ZstdCompressionDict(content or bytes(8), dict_type=zstd.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=settings)
+    return zstd.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+
+
 def _curve_input(gains: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(gains)), np.log1p(gains)])
 
@@ -152,7 +196,7 @@ def train_toxicity(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -
     toxic, ordinary = size.get(1, 0), size.get(0, 0)
     if not toxic or not ordinary:
         model = CompressionClassifier("", "")
-        model.weights = (30.0 if toxic else -30.0 if ordinary else 0.0, 0.0, 0.0)
+        model.level(30.0 if toxic else -30.0 if ordinary else 0.0)
         return model
 
     def count(labels, texts):
@@ -182,11 +226,10 @@ def train_toxicity(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -
     model = CompressionClassifier(ordinary_text, toxic_text)
 
     def measure(labels, texts):
-        gains = [model.gains(t) for t in texts]
-        return {"label": labels, "most": [g[0] for g in gains], "all": [g[1] for g in gains]}
+        return {"label": labels, "gains": [model.gains(t) for t in texts]}
 
-    seen = map_texts(rows, "label bigint, most double, all double", measure).collect()
-    model.calibrate([(r["most"], r["all"]) for r in seen], [r["label"] for r in seen])
+    seen = map_texts(rows, "label bigint, gains array<double>", measure).collect()
+    model.calibrate([r["gains"] for r in seen], [r["label"] for r in seen])
     return model
 
 

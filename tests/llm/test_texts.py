@@ -149,6 +149,23 @@ def test_toxicity_by_compression(spark):
     assert toxicity.keep_ordinary(documents(spark, ODD), model).count() == len(ODD)
 
 
+def test_toxic_beginnings_of_words_that_are_common_inside_words(spark):
+    # invented words: "achlich" only begins a word in toxic texts, and is part of others in all texts
+    rng = random.Random(8)
+    parts = ["ein", "der", "keit", "ung", "ver", "sch", "ge", "achlich", "heit", "ber"]
+    def text(toxic):
+        made = ["".join([rng.choice(parts[:7]), *rng.choices(parts, k=rng.randint(0, 3))]) for _ in range(150)]
+        for k in rng.sample(range(150), 6 * toxic):
+            made[k] = "achlich" + "".join(rng.choices(parts, k=2))
+        return " ".join(made)
+    texts = [text(k % 4 == 0) for k in range(400)]
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(300)], "doc_id long, label int")
+    model = toxicity.train_toxicity(documents(spark, texts), labels)
+    score = dict(toxicity.score_toxicity(documents(spark, texts), model).collect())
+    right = [(score[k] >= 0.7) == (k % 4 == 0) for k in range(300, 400)]
+    assert sum(right[::4]) >= 23 and sum(right) >= 97
+
+
 def test_nearest_codes_are_exact(spark):
     rng = random.Random(8)
     codes = [(i, rng.getrandbits(64) - 2**63 if i % 3 else rng.randrange(4)) for i in range(90)]
