@@ -47,7 +47,11 @@ def window_hashes(tokens: np.ndarray, length: int) -> np.ndarray:
 
 
 def tile(item: np.ndarray, doc: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
-    """Tiles (start in item, start in doc, length), longest first at each search length."""
+    """Tiles (start in item, start in doc, length), longest first at each search length.
+
+    A match that overlaps a longer tile is dropped, though part of it may still
+    be free, so the shortest length is searched until nothing new is found.
+    """
     free_item, free_doc, tiles = np.ones(len(item), bool), np.ones(len(doc), bool), []
     length = max(min_match, len(item) // 2)
     while True:
@@ -68,11 +72,12 @@ def tile(item: np.ndarray, doc: np.ndarray, min_match: int) -> list[tuple[int, i
         if longest > 2 * length:
             length = longest
             continue
+        known = len(tiles)
         for size, i, j in sorted(found, key=lambda m: (-m[0], m[1], m[2])):
             if free_item[i:i + size].all() and free_doc[j:j + size].all():
                 free_item[i:i + size] = free_doc[j:j + size] = False
                 tiles.append((i, j, size))
-        if length == min_match:
+        if length == min_match and len(tiles) == known:
             return tiles
         length = max(min_match, length // 2)
 
