@@ -1,10 +1,12 @@
-"""Secret scans: long mixed strings as candidates, a random forest against false alarms.
+"""Secret scans: long mixed strings and assigned values as candidates, a random forest against false alarms.
 
 A candidate is a run of at least 16 letters, digits and key characters with a
-digit in it. The forest judges it by its length, how often it changes between
-letters, capitals and digits, how much of it common words cover, whether it is
-part of a path, and the words before it. It learns from findings that people
-have labelled. Texts and features stay in Spark SQL.
+digit in it, or any value assigned to a name with a secret word in it, such as
+the one after "password =", whatever its length and characters. The forest
+judges it by its length, how often it changes between letters, capitals and
+digits, how much of it common words cover, whether it is part of a path, and
+the words before it. It learns from findings that people have labelled. Texts
+and features stay in Spark SQL.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopledger.functions.sql import raw_text
 from shopledger.llm.personal_data import located
 from shopledger.llm.tables import ID, TEXT, id_and_text
 
@@ -26,6 +29,10 @@ COMMON = ("the", "and", "for", "test", "example", "config", "user", "file", "nam
 #: Words before a secret, and words before a harmless digest or number.
 SECRET_WORDS = ("password", "passwd", "pwd", "secret", "token", "key", "auth", "credential", "bearer")
 HARMLESS_WORDS = ("commit", "sha", "md5", "hash", "checksum", "digest", "revision", "uuid", "etag")
+#: A name with a secret word up to its value, and that whole assignment. Punctuation that ends a bare value is not part of it.
+ASSIGNS = (f"(?i:{'|'.join(SECRET_WORDS)})" + r"[A-Za-z0-9_-]{0,20}+[\x22\x27]?+\s{0,9}+[:=]{1,2}+>?+\s{0,9}+")
+ASSIGNED = ASSIGNS + (r"(?:\x22[^\x22\s]+|\x27[^\x27\s]+|"
+                      r"[^\s\x22\x27](?:\S*[^\s\x22\x27,;.)\]}>])?)")
 NEARBY = 30
 FEATURES = {
     "size": "double(length(found))",
@@ -41,8 +48,19 @@ FEATURES = {
 
 
 def secret_candidates(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, end, found, before, after) for every candidate; positions are code points, the end exclusive."""
-    spans = id_and_text(docs).withColumn("f", F.expr(f"explode({located('key', CANDIDATE, 0)})"))
+    """(doc_id, start, end, found, before, after) for every candidate; positions are code points, the end exclusive.
+
+    Of a run and an assigned value that start together the longer one counts.
+    """
+    value = f"regexp_replace(f.found, {raw_text('^' + ASSIGNS + '[\\x22\\x27]?+')}, '')"
+    assigned = (f"transform({located('key', ASSIGNED, 0)}, f -> named_struct('start', f.end - length({value}), "
+                f"'ord', f.ord, 'kind', f.kind, 'end', f.end, 'found', {value}))")
+    together = "o.start = f.start AND o.end"
+    spans = id_and_text(docs).select(
+        ID, TEXT, F.expr(located("key", CANDIDATE, 0)).alias("runs"), F.expr(assigned).alias("assigned")
+    ).withColumn("f", F.expr(
+        f"explode(concat(filter(runs, f -> NOT exists(assigned, o -> {together} > f.end)), "
+        f"filter(assigned, f -> NOT exists(runs, o -> {together} >= f.end))))"))
     return spans.selectExpr(
         ID, "f.start", "f.end", "f.found",
         f"substring({TEXT}, greatest(1, f.start + 1 - {NEARBY}), least(f.start, {NEARBY})) AS before",
