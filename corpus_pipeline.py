@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopledger.llm import bpe, decontaminate, personal_data, simhash, toxicity
 from shopledger.llm.tables import ID, read_table
@@ -22,16 +23,32 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return toxicity.keep_ordinary(docs, toxicity.train_toxicity(docs, labels))
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``: the id, or for a row without one a number from its text beyond usual ids."""
+    text_key = "shiftleft(1L, 62) | shiftrightunsigned(xxhash64(coalesce(text, '')), 2)"
+    return docs.withColumn("row_key", F.expr(f"coalesce({ID}, {text_key})"))
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """The texts with their row keys as ids."""
+    return docs.select(F.col("row_key").alias(ID), "text")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    kept = simhash.near_duplicates(docs).where(f"{ID} = component_id").select(ID)
-    return docs.join(kept, ID, "left_semi").select(*docs.columns)
+    """The document with the smallest id of each near-duplicate group; one without an id only where none has one."""
+    nameless = docs.where(f"{ID} IS NULL").withColumn("same", F.expr("coalesce(text, '')"))
+    single = docs.where(f"{ID} IS NOT NULL").unionByName(nameless.dropDuplicates(["same"]).drop("same"))
+    keyed = with_row_key(single)
+    kept = simhash.near_duplicates(keyed_texts(keyed)).where(f"{ID} = component_id").select(F.col(ID).alias("row_key"))
+    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = decontaminate.contaminated(docs, read_table(spark, folder, "benchmark")).select(ID).distinct()
-    return docs.join(leaks, ID, "left_anti").select(*docs.columns)
+    keyed = with_row_key(docs)
+    found = decontaminate.contaminated(keyed_texts(keyed), read_table(spark, folder, "benchmark"))
+    leaks = found.select(F.col(ID).alias("row_key")).distinct()
+    return keyed.join(leaks, "row_key", "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

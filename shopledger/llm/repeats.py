@@ -29,7 +29,7 @@ import zstandard as zstd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm.tables import ID, id_and_text, map_texts, read_table
+from shopledger.llm.tables import ID, TEXT, id_and_text, map_texts, read_table
 from shopledger.session import work_dir
 
 LENGTH = 200
@@ -203,11 +203,14 @@ def _counted(rows: DataFrame, length: int) -> DataFrame:
 
 
 def packed_texts(docs: DataFrame) -> DataFrame:
-    """(doc_id, packed): texts as compressed UTF-8, which halves what a join has to move."""
-    def work(ids, texts):
-        return {ID: ids, "packed": [zstd.compress(t.encode(), 1) for t in texts]}
+    """(doc_id, given_id, packed): texts as compressed UTF-8, which halves what a join has to move."""
+    def run(batches):
+        for batch in batches:
+            packed = [zstd.compress(t.encode(), 1) for t in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(packed, pa.binary())], [ID, "given_id", "packed"])
 
-    return map_texts(docs, "doc_id bigint, packed binary", work)
+    return docs.select(ID, "given_id", TEXT).mapInArrow(run, "doc_id bigint, given_id bigint, packed binary")
 
 
 def _with_bytes(shared: DataFrame, texts: DataFrame) -> DataFrame:
@@ -272,8 +275,12 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Texts are UTF-8 bytes and strings never reach over the end of a document.
     All copies of a repeated string go, the first too. NULL and empty texts
     and texts shorter than ``length`` stay as they are.
+
+    Inside, a hash of id and text stands for the id, so rows without an id or
+    with a repeated one are told apart. Rows equal in both share their result.
     """
-    plain = id_and_text(docs)
+    plain = id_and_text(docs).select(
+        F.xxhash64(ID, TEXT).alias(ID), F.col(ID).cast("long").alias("given_id"), TEXT)
     texts = packed_texts(plain)
 
     def run(batches):
@@ -290,7 +297,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     parts = repeated_parts(plain, texts, length)
-    return texts.join(parts, ID, "left").select(ID, "packed", "parts").mapInArrow(run, schema)
+    return texts.join(parts, ID, "left").select("given_id", "packed", "parts").mapInArrow(run, schema)
 
 
 def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
