@@ -12,11 +12,13 @@ import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopledger.feeds import FEEDS
-from shopledger.plans import build, estimates, marketing, models, quality, reports
+from shopledger.plans import build, closings, estimates, marketing, models, quality, refresh, reports
 from shopledger.plans.dimension import maintain_customer_dimension
-from shopledger.session import run_dir, work_dir
+from shopledger.plans.repurchase import repurchase_model as score_repurchase
+from shopledger.session import run_dir, settled, work_dir
 from shopledger.sources import landing
 from shopledger.sources.commits import replace_table
 from shopledger.sources.landing import land_feed, read_raw_table
@@ -413,3 +415,32 @@ def campaign_revenue_last_touch(spark: SparkSession, root: str) -> DataFrame:
 def visitor_conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per click month: visitors, those linked to a customer, and those whose group ordered within 30 days."""
     return marketing.visitor_conversion_funnel(Warehouse(spark, root))
+
+
+def revenue_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Keep a stored mart up to date through every month of loads; what each refresh changed, by revenue month."""
+    landed = Warehouse(spark, root).landed
+    raw = dict(zip(refresh.MART_FEEDS, build.in_parallel(lambda f: settled(landed(f), "refresh"), refresh.MART_FEEDS)))
+    return refresh.refresh_by_month(refresh.mart_table(spark, f"{run_dir(spark, 'refresh')}/mart"), raw)
+
+
+#: First and last month that the books are closed for.
+CLOSINGS = (dt.date(2023, 1, 1), dt.date(2025, 3, 1))
+
+
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's revenue at every month-end closing, and its change since the closing before."""
+    wh = Warehouse(spark, root)
+    return closings.revenue_restatements(wh.landed("orders"), wh.landed("fx_rates"), *CLOSINGS)
+
+
+#: The date that repurchases are predicted for, and the one they are learned at.
+REPURCHASE_CUTOFFS = (dt.datetime(2024, 10, 1), dt.datetime(2024, 7, 3))
+
+
+def repurchase_model(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each customer is to order again within 90 days."""
+    wh = Warehouse(spark, root)
+    orders = wh.staged("orders").select("customer_id", F.col("order_created_at").alias("at"))
+    clicks = wh.staged("marketing_clicks").select("customer_id", F.col("clicked_at").alias("at"))
+    return score_repurchase(orders, clicks, *REPURCHASE_CUTOFFS)

@@ -1,21 +1,20 @@
-"""Keyed upsert into a table stored as a series of immutable snapshots.
+"""Keyed upsert into a table stored in hash buckets.
 
-Parquet files cannot be updated in place, so every run publishes a complete
-new snapshot, named ``<n>_<tag>``. A snapshot counts only once it is committed;
-what a stopped run left behind is never read, and the next run starts again
-from the newest committed one.
+Parquet files cannot be updated in place, so an upsert writes new files. It writes
+only the buckets that hold a new or changed key, and all of them become valid in
+one step; the other buckets keep their files.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopledger.sources.commits import committed, part_path, write_part
+from shopledger.session import settled
+from shopledger.sources.partitions import PartitionedTable
 
 
 class SourceKeyError(ValueError):
@@ -57,32 +56,35 @@ def check_source_keys(source: DataFrame, key: str) -> None:
         raise SourceKeyError(f"upsert source key {key!r} is NULL or repeated: {bad[0][key]!r}")
 
 
-class SnapshotStore:
-    """A folder of numbered snapshots of one table."""
+BUCKET = "bucket"
+LEAST_BUCKETS = 32
+BUCKET_ROWS = 1_000_000
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
 
-    def _tags(self) -> list[str]:
-        return committed(self.spark, self.path)
+def bucketed_table(spark: SparkSession, path: str, schema: T.StructType) -> PartitionedTable:
+    """The table of ``schema`` under ``path``, stored in hash buckets of its key."""
+    return PartitionedTable(spark, path, T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())]), BUCKET)
 
-    def latest_tag(self) -> str | None:
-        tags = self._tags()
-        return max(tags, key=lambda t: int(t.split("_")[0])) if tags else None
 
-    def read(self, tag: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(part_path(self.path, tag))
+def upsert(table: PartitionedTable, source: DataFrame, key: str, update_columns: Sequence[str]) -> DataFrame:
+    """Merge ``source`` into the table as ``merge_upsert`` does and return the table without its bucket column.
 
-    def latest(self) -> tuple[str | None, DataFrame | None]:
-        tag = self.latest_tag()
-        return (tag, self.read(tag)) if tag else (None, None)
-
-    def publish(self, df: DataFrame, label: str) -> str:
-        """Write ``df`` as the next snapshot; ``label`` is kept in its name."""
-        current = self.latest_tag()
-        number = int(current.split("_")[0]) + 1 if current else 1
-        tag = f"{number:06d}_{label}_{uuid.uuid4().hex[:8]}"
-        write_part(df.select(*self.schema.fieldNames()), self.path, tag)
-        return tag
+    The first upsert fixes the number of buckets, by the number of its rows; the
+    table's tag keeps it. Without a new or changed key nothing is written.
+    """
+    check_source_keys(source, key)
+    buckets = int(table.tag() or max(LEAST_BUCKETS, source.count() // BUCKET_ROWS))
+    columns = [c for c in table.schema.fieldNames() if c != BUCKET]
+    held = table.read().select(F.col(key).alias("__held"), F.struct(*update_columns).alias("__values"))
+    found = source.select(*columns, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias(BUCKET)).join(
+        held, F.col(key) == F.col("__held"), "left")
+    known = F.col("__held").isNotNull()
+    changed = settled(found.where(~known | ~F.struct(*update_columns).eqNullSafe(F.col("__values"))).select(
+        *columns, BUCKET, known.cast("int").alias("known")), "upsert")
+    counts = changed.groupBy(BUCKET).agg(F.sum("known").alias("updated"), F.count("*").alias("rows")).collect()
+    changes = {str(r[BUCKET]): (r.updated, r.rows) for r in counts}
+    if changes:
+        target = table.read(changes)
+        merged = merge_upsert(target, changed.drop("known"), key, [*update_columns, BUCKET])
+        table.publish(merged.repartition(BUCKET), str(buckets), changes, changes)
+    return table.read().select(*columns)

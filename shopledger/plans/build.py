@@ -7,11 +7,12 @@ delivered files) run the whole chain to a stored, month-partitioned revenue mart
   (views)             staged views ``stage_<feed>`` published for ad-hoc SQL
   quality             the 49 column checks; a failure blocks what follows
   transform/<table>   enriched tables, replaced on every run
-  dimension/customers customer dimension snapshots, maintained by upsert
+  dimension/customers customer dimension in hash buckets, maintained by upsert
   mart/revenue        the revenue mart, partitioned by revenue_month
 
-A re-run loads no file twice, rewrites the same transform tables and mart,
-and merges unchanged customers, so it changes nothing.
+Each stored table changes in one step, once its new version is complete: a build that
+stops half way leaves the old ones as they were. A re-run loads no file twice, stores the same
+transform tables and mart again and finds no changed customer, so it changes nothing.
 """
 
 from __future__ import annotations
@@ -31,7 +32,9 @@ from shopledger.plans import transforms as tr
 from shopledger.plans.dimension import upsert_customer_dimension
 from shopledger.plans.quality import STAGED_CHECKS
 from shopledger.operators.checks import check_report
+from shopledger.plans.refresh import files_per_month as default_files_per_month, mart_table
 from shopledger.plans.staging import STAGERS
+from shopledger.sources.commits import replace_table
 from shopledger.sources.csv import read_csv_feed
 from shopledger.sources.landing import land_feed, read_raw_table
 from shopledger.sources.raw import read_feed
@@ -127,12 +130,11 @@ def build_from(
             raise QualityGateError(failed)
         log.warning("%d of %d quality checks failed; building anyway: %s", len(failed), len(report), failed)
 
-    def write_transform(table: str) -> None:
+    def write_transform(table: str) -> DataFrame:
         feed, fn = TRANSFORMS[table]
-        fn(staged[feed]).write.mode("overwrite").parquet(f"{out}/transform/{table}")
+        return replace_table(fn(staged[feed]), f"{out}/transform/{table}")
 
-    in_parallel(write_transform, list(TRANSFORMS))
-    tables = {table: spark.read.parquet(f"{out}/transform/{table}") for table in TRANSFORMS}
+    tables = dict(zip(TRANSFORMS, in_parallel(write_transform, list(TRANSFORMS))))
 
     store = f"{out}/dimension/customers"
     customers = upsert_customer_dimension(spark, raw["customers"], store)
@@ -144,15 +146,12 @@ def build_from(
     )
     mart_path = f"{out}/mart/revenue"
     if files_per_month is None:
-        files_per_month = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
+        files_per_month = default_files_per_month(spark)
     bucket = F.pmod(F.xxhash64("order_id"), F.lit(files_per_month))
-    (
-        mart.repartition("revenue_month", bucket)
-        .write.mode("overwrite").partitionBy("revenue_month").parquet(mart_path)
-    )
+    mart_table(spark, mart_path).publish(mart.repartition("revenue_month", bucket))
     return BuildResult(out, len(failed), mart_path, unreconciled)
 
 
 def read_mart(spark: SparkSession, mart_path: str) -> DataFrame:
     """The stored mart with its columns in mart order."""
-    return spark.read.parquet(mart_path).select(*[F.col(c) for c in mart_plan.MART_COLUMNS])
+    return mart_table(spark, mart_path).read()

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from shopledger.feeds import LOADED_AT, ROW_HASH, SOURCE_FILE
 from shopledger.functions.casts import strict_boolean
 from shopledger.operators.dedup import keep_greatest_hash
-from shopledger.operators.upsert import SnapshotStore, check_source_keys, merge_upsert
+from shopledger.operators.upsert import bucketed_table, upsert
 from shopledger.plans.staging import stage_customers
 from shopledger.plans.transforms import customer_rows
 from shopledger.sources.commits import committed, part_path, write_part
@@ -105,17 +105,9 @@ def maintain_customer_dimension(
 def upsert_customer_dimension(spark: SparkSession, landed: DataFrame, store_path: str) -> DataFrame:
     """One upsert run over every landed customer row, as a warehouse build does.
 
-    The source is the staged table of all rows (one version per customer);
-    it is merged into the newest snapshot, or creates the dimension on the
-    first run, and the result is published as a new snapshot. Running it again
-    with the same rows changes nothing.
+    The source is the staged table of all rows (one version per customer); it
+    creates the dimension on the first run and later changes only the buckets of new and
+    changed customers. Running it again with the same rows writes nothing.
     """
-    store = SnapshotStore(spark, store_path, DIMENSION_SCHEMA)
-    _, current = store.latest()
     known = landed.where(F.col("customer_id").isNotNull())
-    source = customer_rows(stage_customers(known))
-    check_source_keys(source, "customer_id")
-    merged = merge_upsert(current, source, "customer_id", UPDATE_COLUMNS)
-    last = landed.agg(F.max(F.to_date(LOADED_AT))).first()[0]
-    tag = store.publish(merged, last.strftime("%Y%m%d") if last else "00000000")
-    return store.read(tag)
+    return upsert(bucketed_table(spark, store_path, DIMENSION_SCHEMA), customer_rows(stage_customers(known)), "customer_id", UPDATE_COLUMNS)

@@ -8,16 +8,17 @@ currency.
 
 Plan: the customer and rate lookups attach to each input before the fan-out,
 so they touch one row per order, payment or refund rather than one per mart
-row. The three fan-out joins all key on ``order_id`` and share one hash
+row. A customer with very many orders, and orders without a customer, never gather in one task. The three fan-out joins all key on ``order_id`` and share one hash
 partitioning, so each input is shuffled once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.money import BASE_CURRENCY, to_usd
+from shopledger.operators.skew import lookup_left
 
 MART_COLUMNS = (
     "revenue_date", "revenue_month", "revenue_quarter", "order_id", "customer_id",
@@ -30,12 +31,13 @@ MART_COLUMNS = (
 )
 
 
-def usd_rates(fx_clean: DataFrame) -> DataFrame:
-    """Rate rows quoted against US dollars: (rate_date, rate_currency, rate)."""
+def usd_rates(fx_clean: DataFrame, *kept: Column) -> DataFrame:
+    """Rate rows quoted against US dollars: (rate_date, rate_currency, rate), followed by the columns ``kept``."""
     return fx_clean.where(F.col("base_currency") == BASE_CURRENCY).select(
         F.col("calendar_date").alias("rate_date"),
         F.col("quote_currency").alias("rate_currency"),
         "rate",
+        *kept,
     )
 
 
@@ -67,11 +69,11 @@ def revenue_mart(
     refunds: DataFrame,
     customers: DataFrame,
     rates: DataFrame,
+    delivered_orders: DataFrame | None = None,
 ) -> DataFrame:
-    cust = customers.select(
-        F.col("customer_id").alias("__cust_id"), "country", "marketing_opt_in"
-    )
-    o = orders.join(cust, F.col("customer_id") == F.col("__cust_id"), "left").drop("__cust_id")
+    """Join the mart. ``delivered_orders``, the raw orders, are a cheaper place to find the frequent customers."""
+    details = customers.select("customer_id", "country", "marketing_opt_in")
+    o = lookup_left(orders, details, "customer_id", "order_id", counted=delivered_orders)
     o = convert_to_usd(o, "net_revenue", "currency", "revenue_date", "normalised_revenue", rates)
 
     i = items.select(

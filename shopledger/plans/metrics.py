@@ -116,16 +116,23 @@ def metric_table(df: DataFrame, group_by: Sequence[str | Column] = (), metrics:
     groups = [F.col(g) if isinstance(g, str) else g for g in group_by]
     names = df.select(*groups).columns
     keys = [f"__key{i}" for i in range(len(groups))]  # a group may be named like a column of the mart
-    keyed = df.select(
-        *[g.alias(k) for g, k in zip(groups, keys)],
-        "order_id",
-        "customer_id",
-        F.col("normalised_revenue").alias("__rev"),
-        F.col("normalised_payment_amount").alias("__pay"),
-        F.col("normalised_refund_amount").alias("__ref"),
-        (_zero("normalised_revenue") - _zero("normalised_refund_amount")).alias("__net"),
-    )
-    sums = [F.sum(c).alias(c) for c in ("__rev", "__pay", "__ref", "__net")]
+    keyed = df.select(*[g.alias(k) for g, k in zip(groups, keys)], "order_id", "customer_id", *_amounts())
+    return _metrics_of(keyed, dict(zip(keys, names)), metrics)
+
+
+SUMS = ("__rev", "__pay", "__ref", "__net")
+
+
+def _amounts() -> list[Column]:
+    """What the metrics add up, per mart row."""
+    net = _zero("normalised_revenue") - _zero("normalised_refund_amount")
+    found = ("normalised_revenue", "normalised_payment_amount", "normalised_refund_amount")
+    return [*[F.col(c).alias(s) for c, s in zip(found, SUMS)], net.alias("__net")]
+
+
+def _metrics_of(keyed: DataFrame, keys: dict[str, str], metrics: Sequence[str] = METRIC_ORDER) -> DataFrame:
+    """Metrics per group from rows, or sums of rows, with order, customer and ``SUMS``; ``keys`` maps columns to output names."""
+    sums = [F.sum(c).alias(c) for c in SUMS]
     per_order = keyed.groupBy(*keys, "order_id", "customer_id").agg(*sums)
     per_customer = per_order.groupBy(*keys, "customer_id").agg(*sums, F.count("order_id").alias("__orders"))
     out = per_customer.groupBy(*keys).agg(
@@ -141,7 +148,7 @@ def metric_table(df: DataFrame, group_by: Sequence[str | Column] = (), metrics:
         "order_count": F.coalesce(F.col("__orders"), F.lit(0)).cast("long"),
         "customer_count": F.col("__customers").cast("long"),
     }
-    return out.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], *[columns[m].alias(m) for m in metrics])
+    return out.select(*[F.col(k).alias(n) for k, n in keys.items()], *[columns[m].alias(m) for m in metrics])
 
 
 def metric_query(mart: DataFrame, metrics: Sequence[str], by: Sequence[str] = (), filters: Sequence[str] = ()) -> DataFrame:
@@ -197,41 +204,40 @@ def fact_detail(mart: DataFrame, dimensions: Sequence[str], facts: Sequence[str]
     return mart.select(*cols, *[F.col(resolve(f, FACTS)) for f in facts])
 
 
-def metrics_by_each(mart: DataFrame, label: str, value: str, columns: dict[str, Column], as_text: bool) -> DataFrame:
-    """Metrics per (name, value) for each named column, in one pass over the mart.
+#: What each dimension describes. Dimensions of one kind are summed up together, per order.
+KINDS = (
+    ("order_id", "customer_id", "client_type", "order_status", "order_currency", "country", "marketing_opt_in",
+     "revenue_date", "revenue_month", "revenue_quarter"),
+    ("product_id", "product_name"),
+    ("payment_provider", "payment_status", "payment_currency", "processed_date", "processed_month", "processed_quarter"),
+    ("refund_currency", "refund_reason", "refunded_date", "refunded_month", "refunded_quarter"),
+)
+
 
-    Each mart row is unpivoted into one row per named column before the
-    aggregation, so the mart is scanned once however many columns there are.
+def metrics_by_each(mart: DataFrame, label: str, value: str, columns: dict[str, Column]) -> DataFrame:
+    """Metrics per (name, value) for each named column (all of one type), in one pass over the mart.
+
+    Mart rows are first summed up per order and combination of values, once for each
+    of the ``KINDS``: the order's own values, its products, payments and refunds. Only these few
+    summaries are unpivoted into a row per name. The mart lies together by order, so
+    they need no shuffle.
     """
-    kind = "string" if as_text else None
-    pairs = [
-        F.struct(F.lit(n).alias("n"), (c.cast(kind) if kind else c).alias("v"))
-        for n, c in columns.items()
-    ]
-    exploded = mart.select(
-        F.explode(F.array(*pairs)).alias("__pair"),
-        "order_id",
-        "customer_id",
-        "normalised_revenue",
-        "normalised_payment_amount",
-        "normalised_refund_amount",
-    ).select(
-        F.col("__pair.n").alias(label),
-        F.col("__pair.v").alias(value),
-        "order_id",
-        "customer_id",
-        "normalised_revenue",
-        "normalised_payment_amount",
-        "normalised_refund_amount",
-    )
-    return metric_table(exploded, [label, value])
+    kinds = [[n for n in kind if n in columns] for kind in KINDS]
+    kinds = [kind for kind in kinds if kind]
+    views = [F.struct(F.lit(i).alias("kind"), F.array(*[columns[n] for n in kind]).alias("values")) for i, kind in enumerate(kinds)]
+    rows = mart.select("order_id", "customer_id", F.explode(F.array(*views)).alias("view"), *_amounts())
+    summaries = rows.groupBy("order_id", "customer_id", "view").agg(*[F.sum(c).alias(c) for c in SUMS])
+    names = F.array(*[F.array(*[F.lit(n) for n in kind]) for kind in kinds])
+    pairs = F.arrays_zip(names[F.col("view.kind")].alias("n"), F.col("view.values").alias("v"))
+    single = summaries.select("order_id", "customer_id", *SUMS, F.explode(pairs).alias("pair"))
+    keyed = single.select(F.col("pair.n").alias("__name"), F.col("pair.v").alias("__value"), "order_id", "customer_id", *SUMS)
+    return _metrics_of(keyed, {"__name": label, "__value": value})
 
 
 def metrics_by_time(mart: DataFrame) -> DataFrame:
-    columns = {name: F.col(name) for name in TIME_DIMENSIONS}
-    return metrics_by_each(mart, "time_dimension", "period", columns, as_text=False)
+    return metrics_by_each(mart, "time_dimension", "period", {name: F.col(name) for name in TIME_DIMENSIONS})
 
 
 def metrics_by_dimension(mart: DataFrame) -> DataFrame:
-    columns = {name: F.col(DIMENSION_COLUMNS[name]) for name in DIMENSIONS}
-    return metrics_by_each(mart, "dimension", "value", columns, as_text=True)
+    columns = {name: F.col(DIMENSION_COLUMNS[name]).cast("string") for name in DIMENSIONS}
+    return metrics_by_each(mart, "dimension", "value", columns)

@@ -810,3 +810,47 @@ SELECT revenue_month, currency, count(*) AS orders,
     count(*) FILTER (usd IS NOT NULL AND currency != 'USD' AND day < revenue_date) AS carried,
     count(*) FILTER (usd IS NULL) AS unconverted, sum(usd) AS revenue_usd
 FROM converted GROUP BY ALL""")
+
+
+def _at_closing(feed: str) -> str:
+    """Every version's feed rows as they stood at each closing."""
+    return (
+        f"closed_{feed} AS (\n    SELECT closing_date, f.* FROM closings JOIN landed_{feed} f ON CAST(_loaded_at AS DATE) <= closing_date\n"
+        f"    QUALIFY row_number() OVER (PARTITION BY closing_date, {FEEDS[feed].key}\n"
+        f"        ORDER BY _row_hash DESC, _loaded_at DESC, _source_file DESC) = 1\n)"
+    )
+
+
+REVENUE_RESTATEMENTS_SQL = _select(f"""{_landed_cte('orders')},
+{_landed_cte('fx_rates')},
+closings AS (
+    SELECT last_day(CAST(m AS DATE)) AS closing_date FROM generate_series(DATE '2023-01-01', DATE '2025-03-01', INTERVAL 1 MONTH) AS t(m)
+),
+{_at_closing('orders')},
+{_at_closing('fx_rates')},
+orders_then AS (
+    SELECT closing_date, order_id, coalesce(currency, 'USD') AS currency, rd AS revenue_date,
+        CAST(date_trunc('month', rd) AS DATE) AS revenue_month,
+        CAST(order_total AS DOUBLE) - CAST(shipping_amount AS DOUBLE) - coalesce(CAST(discount_amount AS DOUBLE), 0) AS net_revenue
+    FROM (SELECT *, CAST(CASE WHEN created >= updated THEN created ELSE updated END AS DATE) AS rd
+          FROM (SELECT *, CAST(order_created_at AS TIMESTAMP) AS created,
+                    try_strptime(trim(order_updated_at), '%m-%d-%Y %H:%M:%S') AS updated FROM closed_orders))
+),
+converted AS (
+    SELECT o.closing_date, o.revenue_month, o.order_id, {_usd('o.net_revenue', 'o.currency', 'CAST(r.rate AS DOUBLE)')} AS usd
+    FROM orders_then o LEFT JOIN closed_fx_rates r ON r.closing_date = o.closing_date AND CAST(r.date AS DATE) = o.revenue_date
+        AND r.quote_currency = o.currency AND r.base_currency = 'USD' AND r.quote_currency <> 'USD'
+),
+totals AS (
+    SELECT closing_date, revenue_month, count(DISTINCT order_id) AS orders, round(coalesce(sum(usd), 0), 2) AS revenue_usd
+    FROM converted GROUP BY ALL
+),
+seen AS (SELECT revenue_month, min(closing_date) AS first_closing FROM totals GROUP BY ALL),
+filled AS (
+    SELECT c.closing_date, s.revenue_month, coalesce(t.orders, 0) AS orders, coalesce(t.revenue_usd, 0) AS revenue_usd
+    FROM seen s JOIN closings c ON c.closing_date >= s.first_closing
+    LEFT JOIN totals t ON t.closing_date = c.closing_date AND t.revenue_month IS NOT DISTINCT FROM s.revenue_month
+)""", """
+SELECT closing_date, revenue_month, orders, revenue_usd,
+    round(revenue_usd - coalesce(lag(revenue_usd) OVER (PARTITION BY revenue_month ORDER BY closing_date), 0), 2) AS change_usd
+FROM filled""")

@@ -39,8 +39,12 @@ def _dedup(landed: DataFrame, feed: str) -> DataFrame:
 
 
 def stage_orders(landed: DataFrame) -> DataFrame:
-    d = _dedup(landed, "orders")
-    return d.select(
+    return typed_orders(_dedup(landed, "orders"), *LINEAGE)
+
+
+def typed_orders(rows: DataFrame, *kept: str) -> DataFrame:
+    """Raw order versions with typed fields, followed by the columns ``kept``."""
+    return rows.select(
         "order_id",
         "customer_id",
         strict_timestamp("order_created_at").alias("order_created_at"),
@@ -50,7 +54,7 @@ def stage_orders(landed: DataFrame) -> DataFrame:
         strict_double("order_total").alias("order_total"),
         strict_double("shipping_amount").alias("shipping_amount"),
         strict_double("discount_amount").alias("discount_amount"),
-        *LINEAGE,
+        *kept,
     )
 
 
@@ -117,14 +121,18 @@ def stage_customers(landed: DataFrame) -> DataFrame:
 def stage_fx_rates(landed: DataFrame) -> DataFrame:
     """One row per raw date text, whatever its currency ('2023-3-2' and
     '2023-03-02' are different keys)."""
-    d = _dedup(landed, "fx_rates")
-    return d.select(
+    return typed_fx_rates(_dedup(landed, "fx_rates"), *LINEAGE)
+
+
+def typed_fx_rates(rows: DataFrame, *kept: str) -> DataFrame:
+    """Raw rate versions with typed fields, followed by the columns ``kept``."""
+    return rows.select(
         strict_date("date").alias("calendar_date"),
         "base_currency",
         "quote_currency",
         strict_double("rate").alias("rate"),
         "source",
-        *LINEAGE,
+        *kept,
     )
 
 

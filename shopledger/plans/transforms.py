@@ -1,7 +1,7 @@
 """Transforms: business rules on the staged tables.
 
 Each function takes a staged DataFrame and returns the enriched table,
-without lineage columns.
+without lineage columns. Two of them can carry further columns of their input along (``kept``).
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ def client_type(customer_id) -> F.Column:
     return F.when(customer_id.isNotNull(), F.lit(IDENTIFIED)).otherwise(F.lit(ANONYMOUS))
 
 
-def orders_enriched(staged: DataFrame) -> DataFrame:
+def orders_enriched(staged: DataFrame, *kept: str) -> DataFrame:
     revenue_date = effective_date(F.col("order_created_at"), F.col("order_updated_at"))
     return staged.select(
         "order_id",
@@ -35,6 +35,7 @@ def orders_enriched(staged: DataFrame) -> DataFrame:
         "shipping_amount",
         "discount_amount",
         order_net_revenue(F.col("order_total"), F.col("shipping_amount"), F.col("discount_amount")).alias("net_revenue"),
+        *kept,
     )
 
 
@@ -93,10 +94,10 @@ def customer_rows(staged: DataFrame) -> DataFrame:
     )
 
 
-def fx_rates_clean(staged: DataFrame) -> DataFrame:
+def fx_rates_clean(staged: DataFrame, *kept: str) -> DataFrame:
     """Rates whose quote currency is not exactly 'USD' (a NULL quote is dropped)."""
     return staged.where(F.col("quote_currency") != "USD").select(
-        "calendar_date", "base_currency", "quote_currency", "rate"
+        "calendar_date", "base_currency", "quote_currency", "rate", *kept
     )
 
 

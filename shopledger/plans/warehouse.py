@@ -74,5 +74,6 @@ class Warehouse:
     @cached_property
     def mart(self) -> DataFrame:
         return mart_plan.revenue_mart(
-            self.orders, self.order_items, self.payments, self.refunds, self.customers, self.usd_rates
+            self.orders, self.order_items, self.payments, self.refunds, self.customers, self.usd_rates,
+            delivered_orders=read_feed(self.spark, self.root, "orders"),
         )

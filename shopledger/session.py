@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -37,6 +37,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/shopledger/{job}/{uuid.uuid4().hex}"
 
 
+def settled(df: DataFrame, job: str) -> DataFrame:
+    """``df`` as a table of its own under the work folder: worked out once, with no plan behind it."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(root: str, name: str) -> str:
     """Location of a stored table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"

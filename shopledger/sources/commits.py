@@ -36,11 +36,12 @@ def write_part(df: DataFrame, path: str, part: str) -> None:
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` as the table's new version and return it as stored; readers see the old version until then."""
+    """Store ``df`` as the table's new version and return that version; readers see the old one until then."""
     versions = committed(df.sparkSession, path)
     number = int(versions[-1].split("_")[0]) + 1 if versions else 1
-    write_part(df, path, f"{number:08d}_{uuid.uuid4().hex[:8]}")
-    return read_table(df.sparkSession, path)
+    part = f"{number:08d}_{uuid.uuid4().hex[:8]}"
+    write_part(df, path, part)
+    return df.sparkSession.read.parquet(part_path(path, part))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -72,6 +72,7 @@ CASES = {
     "mart_coverage": (jobs.mart_coverage, oracle.MART_COVERAGE_SQL),
     "products_bought_together": (jobs.products_bought_together, oracle.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "revenue_at_complete_rates": (jobs.revenue_at_complete_rates, oracle.REVENUE_AT_COMPLETE_RATES_SQL),
+    "revenue_restatements": (jobs.revenue_restatements, oracle.REVENUE_RESTATEMENTS_SQL),
     "visitor_conversion_funnel": (jobs.visitor_conversion_funnel, oracle.VISITOR_CONVERSION_FUNNEL_SQL),
 }
 

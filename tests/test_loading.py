@@ -11,11 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopledger.feeds import FEEDS
-from shopledger.operators.upsert import SourceKeyError, check_source_keys, merge_upsert
+from shopledger.operators.upsert import SourceKeyError, bucketed_table, check_source_keys, merge_upsert, upsert
+from shopledger.plans import build
 from shopledger.plans.build import QualityGateError, build_warehouse, build_warehouse_from_csv, read_mart
 from shopledger.plans.dimension import dimension_as_of, maintain_customer_dimension, snapshot_days
 from shopledger import jobs
-from shopledger.operators.upsert import SnapshotStore
 from shopledger.plans.warehouse import Warehouse
 from shopledger.sources.commits import part_path
 from shopledger.sources.landing import ingest_feeds, land_feed, read_raw_table
@@ -142,17 +142,17 @@ def test_build_writes_partitioned_mart_and_reruns_change_nothing(spark):
     first = build_warehouse(spark, feeds, out)
     rows1 = sorted(tuple(r) for r in read_mart(spark, first.mart_path).collect())
     assert len(rows1) == 6 and first.checks_failed == 0
-    assert spark.read.parquet(first.mart_path).inputFiles()[0].count("revenue_month=") == 1
+    assert read_mart(spark, first.mart_path).inputFiles()[0].count("revenue_month=") == 1
     second = build_warehouse(spark, feeds, out)
     rows2 = sorted(tuple(r) for r in read_mart(spark, second.mart_path).collect())
     assert rows1 == rows2
     raw_orders = read_raw_table(spark, "orders", f"{out}/raw/orders")
     assert raw_orders.count() == len(clean["orders"])
     from shopledger import jobs
-    from shopledger.operators.upsert import SnapshotStore
     from shopledger.plans.dimension import DIMENSION_SCHEMA
-    _, dimension = SnapshotStore(spark, f"{out}/dimension/customers", DIMENSION_SCHEMA).latest()
-    assert {tuple(r) for r in dimension.collect()} == {tuple(r) for r in jobs.customer_dimension(spark, feeds).collect()}
+    dimension = bucketed_table(spark, f"{out}/dimension/customers", DIMENSION_SCHEMA)
+    assert dimension.latest()[0].version == 1  # the second build found no changed customer
+    assert {tuple(r)[:-1] for r in dimension.read().collect()} == {tuple(r) for r in jobs.customer_dimension(spark, feeds).collect()}
 
 
 def test_a_half_written_load_is_ignored_and_loaded_again(spark, odd):
@@ -163,11 +163,29 @@ def test_a_half_written_load_is_ignored_and_loaded_again(spark, odd):
     assert result.table_rows == delivered.count() == result.rows_written
 
 
-def test_a_half_written_snapshot_is_ignored(spark):
-    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="dim-") + "/store", spark.range(1).schema)
-    tag = store.publish(spark.range(60), "20230101")
-    spark.range(3).write.parquet(part_path(store.path, "000002_20230102_stopped"))
-    assert store.latest_tag() == tag and store.latest()[1].count() == 60
+def test_a_build_that_stops_while_storing_the_mart_leaves_the_old_one(spark, monkeypatch):
+    feeds = write_feeds(spark, tempfile.mkdtemp(prefix="feeds-"), EXAMPLE)
+    built = build_warehouse(spark, feeds, tempfile.mkdtemp(prefix="build-"), gate="report")
+    before = sorted(map(str, read_mart(spark, built.mart_path).collect()))
+    broken = F.when(F.col("order_id") == "O2", F.raise_error(F.lit("stopped"))).otherwise(F.col("product_name"))
+    whole = build.mart_plan.revenue_mart
+    monkeypatch.setattr(build.mart_plan, "revenue_mart", lambda *a: whole(*a).withColumn("product_name", broken))
+    with pytest.raises(Exception, match="stopped"):
+        build_warehouse(spark, feeds, built.out_root, gate="report")
+    assert sorted(map(str, read_mart(spark, built.mart_path).collect())) == before and len(before) == 6
+
+
+def test_an_upsert_writes_only_the_buckets_of_changed_keys(spark):
+    table = bucketed_table(spark, tempfile.mkdtemp(prefix="dim-") + "/store", spark.range(1).selectExpr("id", "id AS value", "id AS first").schema)
+    upsert(table, spark.range(3000).selectExpr("id", "id AS value", "id AS first"), "id", ["value"])
+    before = {r.partition: r.part for r in table.latest()}
+    changes = spark.range(2995, 3005).selectExpr("id", "if(id = 2995, id, NULL) AS value", "-1L AS first")
+    rows = {r.id: (r.value, r.first) for r in upsert(table, changes, "id", ["value"]).collect()}
+    after = {r.partition: r.part for r in table.latest()}
+    assert 0 < sum(after[p] != before[p] for p in after if p) <= 9 and len(before) == 33
+    assert rows == {i: (i if i <= 2995 else None, i if i < 3000 else -1) for i in range(3005)}
+    upsert(table, changes, "id", ["value"])
+    assert table.latest()[0].version == 2
 
 
 def test_stored_tables_are_replaced(spark, odd):
