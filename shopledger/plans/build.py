@@ -108,15 +108,15 @@ def build_from(
     staged customer per build. ``files_per_month`` spreads each mart month over
     that many write tasks (default: one per eight shuffle partitions), so a busy
     month is not written by a single task. ``unreconciled`` of the result names
-    the feeds whose raw table doesn't hold as many rows as were delivered.
+    the feeds whose load didn't add exactly the rows of its new files.
     """
     spark = delivered["orders"].sparkSession
     out = out_root.rstrip("/")
     # the feeds are independent, so their loads run as concurrent Spark jobs
     loads = in_parallel(lambda name: land_feed(spark, delivered[name], name, f"{out}/raw/{name}"), list(FEEDS))
-    unreconciled = tuple(r.feed for r in loads if r.rows_read != r.table_rows)
+    unreconciled = tuple(r.feed for r in loads if not r.reconciled)
     if unreconciled:
-        log.warning("delivered and stored rows differ in number for %s", ", ".join(unreconciled))
+        log.warning("rows delivered in new files and rows added differ in number for %s", ", ".join(unreconciled))
     raw = {name: read_raw_table(spark, name, f"{out}/raw/{name}") for name in FEEDS}
 
     staged = {name: STAGERS[name](raw[name]) for name in FEEDS}

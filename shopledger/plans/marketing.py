@@ -32,11 +32,16 @@ def daily_click_counts(wh: Warehouse) -> DataFrame:
 
 
 def click_sessions(wh: Warehouse, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
-    """Visitor sessions: a new one starts after more than ``gap`` without a click."""
+    """Visitor sessions: a new one starts after more than ``gap`` without a click.
+
+    A visitor's clicks without a time form one session of their own, without start and end.
+    """
     clicks = wh.clicks.where(F.col("anonymous_id").isNotNull()).select(
         "anonymous_id", "clicked_at", "customer_id"
     )
     starts = session_starts(clicks, "anonymous_id", "clicked_at", int(gap.total_seconds()))
+    untimed = clicks.where(F.col("clicked_at").isNull()).withColumn("session_start", F.col("clicked_at"))
+    starts = starts.unionByName(untimed)
     return starts.groupBy("anonymous_id", "session_start").agg(
         F.max("clicked_at").alias("session_end"),
         F.count("*").alias("clicks"),

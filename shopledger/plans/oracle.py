@@ -603,7 +603,10 @@ numbered AS (
 )""", """
 SELECT anonymous_id, min(clicked_at) AS session_start, max(clicked_at) AS session_end,
     count(*) AS clicks, min(customer_id) AS customer_id
-FROM numbered GROUP BY anonymous_id, session_no""")
+FROM numbered GROUP BY anonymous_id, session_no
+UNION ALL
+SELECT anonymous_id, NULL, NULL, count(*), min(customer_id)
+FROM clicks_enriched WHERE anonymous_id IS NOT NULL AND clicked_at IS NULL GROUP BY anonymous_id""")
 
 CLICK_ATTRIBUTION_LAST_TOUCH_SQL = _select(TRANSFORM_CTES + """,
 candidates AS (

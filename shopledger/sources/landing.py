@@ -44,10 +44,16 @@ def read_raw_table(spark: SparkSession, feed: str | Feed, path: str) -> DataFram
 class LoadResult:
     feed: str
     rows_read: int
+    rows_new: int  # those of them in files that the table did not hold
     rows_written: int
     table_rows: int
     seconds: float
 
+    @property
+    def reconciled(self) -> bool:
+        """Whether the load added exactly the rows that came with new files."""
+        return self.rows_written == self.rows_new
+
 
 def land_feed(spark: SparkSession, delivered: DataFrame, feed: str | Feed, path: str) -> LoadResult:
     """Land the delivery files of ``delivered`` that ``path`` does not hold yet.
@@ -64,12 +70,14 @@ def land_feed(spark: SparkSession, delivered: DataFrame, feed: str | Feed, path:
         rows = rows.join(bounded_broadcast(loaded), SOURCE_FILE, "left_anti")
         rows = rows.select(*raw_schema(feed).fieldNames())
     before = existing.count() if existing is not None else 0
+    new = rows.count()
     write_part(rows, path, uuid.uuid4().hex)
     after = read_raw_table(spark, feed, path)
     table_rows = after.count() if after is not None else 0
     result = LoadResult(
         feed=feed.name,
         rows_read=delivered.count(),
+        rows_new=new,
         rows_written=table_rows - before,
         table_rows=table_rows,
         seconds=time.monotonic() - started,
@@ -86,14 +94,14 @@ def ingest_feeds(spark: SparkSession, delivered: dict[str, DataFrame], raw_root:
     """Land every feed into ``<raw_root>/<feed>`` and reconcile row counts.
 
     A feed whose load raises is reported as an error and does not stop the
-    others. ``passed`` is true when the raw table holds as many rows as were
-    read for it; ``all_passed`` is the verdict over every feed.
+    others. ``passed`` is true when the load added as many rows as its new files
+    hold; ``all_passed`` is the verdict over every feed.
     """
     def load(item):
         name, df = item
         try:
             result = land_feed(spark, df, name, f"{raw_root}/{name}")
-            ok = result.rows_read == result.table_rows
+            ok = result.reconciled
             return (name, result.rows_read, result.table_rows, ok, "passed" if ok else "failed")
         except Exception as err:  # a broken feed must not stop the others
             log.error("loading %s failed: %s", name, err)

@@ -50,9 +50,8 @@ def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     if state.exists:
         return
     rows = pd.concat(list(batches), ignore_index=True)
-    # earliest load, then smallest file name, then greatest hash: linear passes, no sort
+    # earliest load, then greatest hash: linear passes, no sort
     rows = rows[rows["_loaded_at"] == rows["_loaded_at"].min()]
-    rows = rows[rows["_source_file"] == rows["_source_file"].min()]
     first = rows.loc[rows["_row_hash"].idxmax()]
     state.update((True,))
     yield pd.DataFrame({

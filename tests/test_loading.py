@@ -38,8 +38,11 @@ def test_landing_loads_each_file_once(spark, odd):
     r3 = land_feed(spark, delivered, "refunds", path)
     total = delivered.count()
     assert r1.table_rows == first_half.count()
+    r4 = land_feed(spark, delivered.where(F.col("_source_file") == files[0]).withColumn("_source_file", F.lit("late.csv")), "refunds", path)
+    assert r4.reconciled and 0 < r4.rows_new == r4.table_rows - total  # a delivery of new files only
+    assert r2.reconciled and r3.reconciled and r3.rows_new == 0
     assert r2.table_rows == total and r3.rows_written == 0 and r3.table_rows == total
-    raw = read_raw_table(spark, "refunds", path)
+    raw = read_raw_table(spark, "refunds", path).where("_source_file != 'late.csv'")
     want = land_rows(delivered, "refunds")
     assert raw.exceptAll(want).count() == 0 and want.exceptAll(raw).count() == 0
 
