@@ -15,6 +15,7 @@ import json
 import os
 import re
 from functools import cache
+from heapq import heapify, heappop, heappush
 from struct import pack
 
 import numpy as np
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopledger.llm.tables import ID, id_and_text, map_texts, read_table
 
 CACHED = 500_000  # entries of a worker's tables of known pieces; results do not depend on it
+LONG = 64  # parts beyond which a word is merged through a heap
 NO_MERGE = 1 << 60
 
 
@@ -75,6 +77,8 @@ class Codec:
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
         parts = [self.single[b] for b in piece]
+        if len(parts) > LONG:
+            return self._merge_long(parts)
         rank_of = self.rank.get
         ranks = [rank_of(pair, NO_MERGE) for pair in zip(parts, parts[1:])]
         while ranks:
@@ -90,6 +94,26 @@ class Codec:
                 ranks[at] = rank_of((parts[at], parts[at + 1]), NO_MERGE)
         return parts
 
+    def _merge_long(self, parts: list[int | None]) -> list[int]:
+        """The same merges in the same order, from a heap of ranks over linked parts: no rescan for each merge."""
+        rank_of, size = self.rank.get, len(parts)
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        heap = [(rank, i) for i, pair in enumerate(zip(parts, parts[1:])) if (rank := rank_of(pair)) is not None]
+        heapify(heap)
+        while heap:
+            rank, at = heappop(heap)
+            gone = after[at]
+            if parts[at] is None or gone == size or rank_of((parts[at], parts[gone])) != rank:
+                continue  # one of the two has changed since
+            parts[at], parts[gone] = self.made[rank], None
+            after[at] = after[gone]
+            if after[at] < size:
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and after[left] < size and (new := rank_of((parts[left], parts[after[left]]))) is not None:
+                    heappush(heap, (new, left))
+        return [p for p in parts if p is not None]
+
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
         if not self.split_special:

@@ -100,9 +100,11 @@ class TestItems:
 
     def __init__(self, rows: list[tuple[int, str]], min_match: int):
         self.min_match, self.number = min_match, {}
-        self.items, seeds, owners = [], [], []
+        self.items, self.short, seeds, owners = [], {}, [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         for item_id, text in rows:
             tokens = np.array([self.number.setdefault(w, len(self.number) + 1) for w in words(text)], np.int64)
+            if 0 < len(tokens) < min_match:
+                self.short.setdefault(len(tokens), []).append((item_id, tokens, window_hashes(tokens, len(tokens))[0]))
             own = np.unique(window_hashes(tokens, min_match))
             seeds.append(own)
             owners.append(np.full(len(own), len(self.items)))
@@ -115,13 +117,13 @@ class TestItems:
         """(item id, tiles, words under tiles, coverage) of items covered by at least ``least``."""
         number = self.number
         doc = np.array([number.get(w, 0) for w in words(text)], np.int64)
+        found = self._whole(doc)
         hashes = window_hashes(doc, self.min_match)
         low = np.searchsorted(self.seeds, hashes)
         hit = np.unique(hashes[(low < len(self.seeds)) & (self.seeds[np.minimum(low, len(self.seeds) - 1)] == hashes)])
         if not len(hit):
-            return []
+            return found
         first, last = np.searchsorted(self.seeds, hit, "left"), np.searchsorted(self.seeds, hit, "right")
-        found = []
         for k in sorted({int(o) for a, b in zip(first, last) for o in self.owners[a:b]}):
             item_id, tokens = self.items[k]
             tiles = tile(tokens, doc, self.min_match)
@@ -130,6 +132,16 @@ class TestItems:
                 found.append((item_id, len(tiles), matched, matched / len(tokens)))
         return found
 
+    def _whole(self, doc: np.ndarray) -> list[tuple[int, int, int, float]]:
+        """Items shorter than a seed that stand in the document word for word."""
+        found = []
+        for size, items in self.short.items():
+            hashes = window_hashes(doc, size)
+            for item_id, tokens, own in items:
+                if any((doc[at:at + size] == tokens).all() for at in np.flatnonzero(hashes == own).tolist()):
+                    found.append((item_id, 1, size, 1.0))
+        return found
+
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = 5, coverage: float = 0.8) -> DataFrame:
     """(doc_id, item_id, tiles, matched_words, coverage): every document that holds most of a test item.
@@ -137,7 +149,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = 5, cove
     Test items are compared with all documents in blocks of at most
     ``BLOCK_CHARS`` characters, one pass over the documents per block, so a
     benchmark of any size fits in memory. Items with fewer than ``min_match``
-    words can't be told from ordinary language and are never reported; NULL
+    words are reported where all their words stand together; items without words never are. NULL
     texts count as empty. Repeated items and documents are each reported.
     """
     spark = docs.sparkSession
@@ -148,7 +160,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = 5, cove
     texts, parts = id_and_text(docs), []
     for block in range(blocks):
         rows = items.where(F.expr(f"pmod(xxhash64(item_id, text), {blocks}) = {block}")).collect()
-        rows = [(r[0], r[1]) for r in rows if len(words(r[1])) >= min_match]
+        rows = [(r[0], r[1]) for r in rows if words(r[1])]
         if rows:
             held = spark.sparkContext.broadcast(TestItems(rows, min_match))
             parts.append(map_texts(texts, schema, _search(held, coverage)))

@@ -154,10 +154,13 @@ class Page:
             named_other, named_main, other_tag, main_tag, in_main, in_other, [t in TEXT_TAGS for t in self.tags],
         ]).astype(float)
 
-    def marked(self) -> tuple[np.ndarray, np.ndarray] | None:
-        """(features, labels) of the elements with text when the page marks its article, else None."""
+    def marked(self, unmarked: bool = False) -> tuple[np.ndarray, np.ndarray] | None:
+        """(features, labels) of the elements with text when the page marks its article, else None.
+
+        With ``unmarked`` the whole page counts as marked.
+        """
         features, n = self.features(), len(self.tags)
-        main, other = np.zeros(n, bool), np.zeros(n, bool)
+        main, other = np.full(n, unmarked), np.zeros(n, bool)
         for i in range(1, n):
             up, tag = self.parents[i], self.tags[i]
             main[i] = main[up] or tag in MAIN_TAGS
@@ -191,20 +194,28 @@ class Page:
 
 
 def fit_page_trees(pages: DataFrame, sample: int = SAMPLE) -> BoostedTrees:
-    """Learn from at most ``sample`` pages that mark their article, chosen by a hash of their text.
+    """Learn from at most ``sample`` different pages that mark their article, chosen by a hash of their text.
 
-    Without such pages every node has even odds for and against, and nothing is kept.
+    Where no page marks one, everything outside menus, footers and the like counts as article.
     """
-    chosen = pages.select(F.coalesce("html", F.lit("")).alias("html")).orderBy(F.xxhash64("html")).limit(sample)
+    rows = _labelled_elements(pages.where(f"html RLIKE '(?i)<({'|'.join(MAIN_TAGS)})[^a-z]'"), sample, False)
+    rows = rows or _labelled_elements(pages.where("html IS NOT NULL"), sample, True)
+    return BoostedTrees().fit(np.array([r.x for r in rows]), np.array([r.y for r in rows]))
+
+
+def _labelled_elements(pages: DataFrame, sample: int, unmarked: bool) -> list:
+    """Features x and label y of all elements with text in ``sample`` different pages."""
+    hashed = pages.select("html", F.xxhash64("html").alias("hash"))
+    chosen = hashed.select("hash").distinct().orderBy("hash").limit(sample)
+    single = hashed.join(F.broadcast(chosen), "hash").dropDuplicates(["hash"])
 
     def run(batches):
         for batch in batches:
             for html in batch["html"]:
-                if found := Page(html).marked():
+                if found := Page(html).marked(unmarked):
                     yield pd.DataFrame({"x": list(found[0]), "y": found[1].astype(float)})
 
-    rows = chosen.mapInPandas(run, "x array<double>, y double").collect()
-    return BoostedTrees().fit(np.array([r.x for r in rows]), np.array([r.y for r in rows]))
+    return single.select("html").mapInPandas(run, "x array<double>, y double").collect()
 
 
 def main_text(pages: DataFrame, trees: BoostedTrees) -> DataFrame:

@@ -17,8 +17,8 @@ equal strings meet and no task sees the whole corpus:
    separated by then share a string of ``length`` bytes.
 
 A seed with very many different stretches (a common line in ever new
-surroundings) does not go to one task: its strings are counted one by one by
-their hashes, across all tasks.
+surroundings) does not go to one task: its stretches are cut again by longer
+seeds, which tell those surroundings apart, and then go the same way.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ LENGTH = 200
 SEED = 32
 SLICE = 1 << 22  # starts handled at once; bounds memory for very long texts
 BLOCK = 1 << 21  # bytes of stretches transformed at once
-MANY = 20_000  # different stretches of one seed beyond which its strings are counted by hash
+MANY = 20_000  # different stretches of one seed beyond which they are cut again by longer seeds
+RUNS = "seed bigint, stretch bigint, runs array<int>"
 BASE = 0x9E3779B97F4A7C15
 UNBASE = pow(BASE, -1, 1 << 64)
 BYTE_VALUES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
@@ -69,17 +70,17 @@ class Hashes:
         return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(BASE)
 
 
-def stretches(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
+def stretches(data: bytes, length: int = LENGTH, seed: int = SEED) -> tuple[np.ndarray, ...]:
     """(start, end, seed hash, stretch hash) of the stretches of a text, as arrays."""
-    parts = [_stretches(data[at:at + SLICE + length - 1], at, length) for at in range(0, len(data) - length + 1, SLICE)]
+    parts = [_stretches(data[at:at + SLICE + length - 1], at, length, seed) for at in range(0, len(data) - length + 1, SLICE)]
     return tuple(map(np.concatenate, zip(*parts))) if parts else tuple(np.empty(0, np.int64) for _ in range(4))
 
 
-def _stretches(data: bytes, offset: int, length: int) -> tuple[np.ndarray, ...]:
+def _stretches(data: bytes, offset: int, length: int, seed: int) -> tuple[np.ndarray, ...]:
     hashes = Hashes(np.frombuffer(data, np.uint8))
-    seeds = hashes.windows(SEED)
+    seeds = hashes.windows(seed)
     low = (seeds & ~np.uint64(0xFFFFFF)) | np.arange(len(seeds), dtype=np.uint64)  # equal hashes: the first place wins
-    width, size = length - SEED + 1, 1
+    width, size = length - seed + 1, 1
     while size * 2 <= width:
         low, size = np.minimum(low[:-size], low[size:]), size * 2
     low = np.minimum(low[:len(low) - (width - size)], low[width - size:]) & np.uint64(0xFFFFFF)
@@ -153,22 +154,21 @@ def _runs(places: np.ndarray) -> list[int]:
 
 
 def _transformed(length: int):
-    """For rows (seed, stretch, copies, bytes) sorted by seed: (stretch, runs of repeated starts in it)."""
+    """For rows (seed, stretch, copies, bytes) sorted by seed: (seed, stretch, runs of repeated starts in it)."""
     def flush(rows):
         starts = repeated_starts([r[3] for r in rows], length)
         bounds = np.concatenate(([0], np.cumsum([len(r[3]) + 1 for r in rows])))
         starts.sort()
         cuts = np.searchsorted(starts, bounds)
         found = []
-        for k, (_, stretch, copies, data) in enumerate(rows):
+        for k, (seed, stretch, copies, data) in enumerate(rows):
             last = len(data) - length
             own = starts[cuts[k]:cuts[k + 1]] - bounds[k]
             runs = [0, last] if copies > 1 else _runs(own[own <= last])
             if runs:
-                found.append((stretch, runs))
-        return pa.RecordBatch.from_arrays([
-            pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.list_(pa.int32()))
-        ], ["stretch", "runs"])
+                found.append((seed, stretch, runs))
+        types = {"seed": pa.int64(), "stretch": pa.int64(), "runs": pa.list_(pa.int32())}
+        return pa.RecordBatch.from_pydict({n: pa.array([f[i] for f in found], t) for i, (n, t) in enumerate(types.items())})
 
     def run(batches):
         rows, size = [], 0
@@ -185,21 +185,54 @@ def _transformed(length: int):
     return run
 
 
-def _counted(rows: DataFrame, length: int) -> DataFrame:
-    """The same result for crowded seeds, from the number of equal hashes over all strings of their stretches."""
-    def run(batches):
-        for batch in batches:
-            for _, stretch, copies, data in zip(*(column.to_pylist() for column in batch.columns)):
-                strings = Hashes(np.frombuffer(data, np.uint8)).windows(length).view(np.int64)
-                size = len(strings)
-                yield pa.RecordBatch.from_pydict({
-                    "stretch": np.full(size, stretch), "place": np.arange(size, dtype=np.int32),
-                    "string": strings, "copies": np.full(size, copies)})
+def _shared(folded: DataFrame) -> DataFrame:
+    """The stretches whose seed occurs more than once, with the number of different ones at that seed."""
+    return folded.selectExpr(
+        "*", "sum(copies) OVER (PARTITION BY seed) AS places", "count(*) OVER (PARTITION BY seed) AS kinds"
+    ).where("places > 1").checkpoint()
 
-    strings = rows.mapInArrow(run, "stretch bigint, place int, string bigint, copies bigint")
-    repeated = strings.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string")
-    return strings.join(repeated, "string").groupBy("stretch").agg(
-        F.expr("flatten(transform(array_sort(collect_set(place)), p -> array(p, p)))").alias("runs"))
+
+def _runs_at_seeds(mixed: DataFrame, length: int) -> DataFrame:
+    """(seed, stretch, runs) from the transforms of all different stretches (seed, stretch, copies, data) of each seed."""
+    together = mixed.select("seed", "stretch", "copies", "data").repartition("seed").sortWithinPartitions("seed")
+    return together.mapInArrow(_transformed(length), RUNS)
+
+
+def _recut(rows: DataFrame, length: int, seed: int) -> DataFrame:
+    """The same result for crowded seeds: their stretches (seed, stretch, copies, data) are cut again by seeds of ``seed`` bytes.
+
+    A seed as long as the strings themselves stands for one string, so nothing is crowded there.
+    """
+    whole = seed >= length
+
+    def cut(batches):
+        for batch in batches:
+            rows = list(zip(*(column.to_pylist() for column in batch.columns)))
+            found = [stretches(data, length, seed) for *_, data in rows]
+            if not rows:
+                continue
+            start, end, seeds, parts = map(np.concatenate, zip(*found))
+            of_row = np.repeat(np.arange(len(rows)), [len(f[0]) for f in found])
+            held = [None] * len(start) if whole else [
+                rows[k][3][a:b] for k, a, b in zip(of_row.tolist(), start.tolist(), end.tolist())]
+            old_seed, old, copies = (np.array([r[i] for r in rows], np.int64)[of_row] for i in range(3))
+            yield pa.RecordBatch.from_pydict({
+                "old_seed": old_seed, "old": old, "at": start, "last": end - start - length, "seed": seeds,
+                "stretch": parts, "copies": copies, "data": pa.array(held, pa.binary())})
+
+    pieces = rows.select("seed", "stretch", "copies", "data").mapInArrow(
+        cut, "old_seed bigint, old bigint, at bigint, last bigint, seed bigint, stretch bigint, copies bigint, data binary").checkpoint()
+    shared = _shared(pieces.groupBy("seed", "stretch").agg(
+        F.sum("copies").alias("copies"), F.first("last").alias("last"), F.first("data").alias("data")))
+    runs = shared.where("kinds = 1").selectExpr("seed", "stretch", "array(0, int(last)) AS runs")
+    if not whole:
+        runs = runs.unionByName(_runs_at_seeds(shared.where(f"kinds BETWEEN 2 AND {MANY}"), length))
+        crowded = shared.where(f"kinds > {MANY}")
+        if not crowded.isEmpty():
+            runs = runs.unionByName(_recut(crowded, length, length))
+    placed = pieces.select("old_seed", "old", "at", "seed", "stretch").join(runs, ["seed", "stretch"])
+    return placed.groupBy(F.col("old_seed").alias("seed"), F.col("old").alias("stretch")).agg(
+        F.expr("flatten(collect_list(transform(runs, r -> int(r + at)))) AS runs"))
 
 
 def packed_texts(docs: DataFrame) -> DataFrame:
@@ -246,16 +279,13 @@ def repeated_parts(docs: DataFrame, texts: DataFrame, length: int = LENGTH) -> D
     pieces = map_texts(docs, "doc_id bigint, start bigint, end bigint, seed bigint, stretch bigint", cut)
     folded = pieces.groupBy("seed", "stretch").agg(
         F.count("*").alias("copies"), *[F.first(c).alias(c) for c in (ID, "start", "end")])  # any one of the copies
-    shared = folded.selectExpr(
-        "*", "sum(copies) OVER (PARTITION BY seed) AS places", "count(*) OVER (PARTITION BY seed) AS kinds"
-    ).where("places > 1").checkpoint()
-    mixed = _with_bytes(shared.where(f"kinds BETWEEN 2 AND {MANY}"), texts).repartition("seed")
-    runs = mixed.sortWithinPartitions("seed").mapInArrow(_transformed(length), "stretch bigint, runs array<int>")
-    runs = runs.unionByName(shared.where("kinds = 1").selectExpr("stretch", f"array(0, int(end - start) - {length}) AS runs"))
+    shared = _shared(folded)
+    runs = _runs_at_seeds(_with_bytes(shared.where(f"kinds BETWEEN 2 AND {MANY}"), texts), length)
+    runs = runs.unionByName(shared.where("kinds = 1").selectExpr("seed", "stretch", f"array(0, int(end - start) - {length}) AS runs"))
     crowded = shared.where(f"kinds > {MANY}")
     if not crowded.isEmpty():
-        runs = runs.unionByName(_counted(_with_bytes(crowded, texts), length))
-    return pieces.select(ID, "start", "stretch").join(runs, "stretch").groupBy(ID).agg(
+        runs = runs.unionByName(_recut(_with_bytes(crowded, texts), length, (SEED + length) // 2))
+    return pieces.select(ID, "start", "seed", "stretch").join(runs, ["seed", "stretch"]).groupBy(ID).agg(
         F.collect_list(F.struct("start", "runs")).alias("parts"))
 
 

@@ -30,7 +30,9 @@ COMMON = ("the", "and", "for", "test", "example", "config", "user", "file", "nam
 SECRET_WORDS = ("password", "passwd", "pwd", "secret", "token", "key", "auth", "credential", "bearer")
 HARMLESS_WORDS = ("commit", "sha", "md5", "hash", "checksum", "digest", "revision", "uuid", "etag")
 #: A name with a secret word up to its value, and that whole assignment. Punctuation that ends a bare value is not part of it.
-ASSIGNS = (f"(?i:{'|'.join(SECRET_WORDS)})" + r"[A-Za-z0-9_-]{0,20}+[\x22\x27]?+\s{0,9}+[:=]{1,2}+>?+\s{0,9}+")
+#: A secret word counts as a whole part of a name: in "api_key" and "apiKey", not in "monkey" or "author".
+NAMED = (f"(?:(?<![A-Za-z])(?i:{'|'.join(SECRET_WORDS)})|(?<=[a-z])(?:{'|'.join(w.capitalize() for w in SECRET_WORDS)}))(?![a-z])")
+ASSIGNS = (NAMED + r"[A-Za-z0-9_-]{0,20}+[\x22\x27]?+\s{0,9}+[:=]{1,2}+>?+\s{0,9}+")
 ASSIGNED = ASSIGNS + (r"(?:\x22[^\x22\s]+|\x27[^\x27\s]+|"
                       r"[^\s\x22\x27](?:\S*[^\s\x22\x27,;.)\]}>])?)")
 NEARBY = 30
@@ -42,7 +44,7 @@ FEATURES = {
     "distinct": "size(array_distinct(split(found, ''))) / length(found)",
     "common": f"1 - length(regexp_replace(lower(found), '{'|'.join(COMMON)}', '')) / length(found)",
     "path": r"double(contains(found, '/') OR regexp_like(before, r'[/\\.]$') OR regexp_like(after, r'^[/\\.][A-Za-z]'))",
-    "secret_word": f"double(regexp_like(lower(before), '{'|'.join(SECRET_WORDS)}'))",
+    "secret_word": f"double(regexp_like(before, {raw_text(NAMED)}))",
     "harmless_word": f"double(regexp_like(lower(before), '{'|'.join(HARMLESS_WORDS)}'))",
 }
 

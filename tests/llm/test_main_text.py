@@ -21,3 +21,10 @@ def test_article_text_without_furniture(spark):
     assert all(text[k] == f"Title {k} & more{body}" for k in range(60))
     assert text[60] == f"Title 1 & more{body}" and text[65] == text[0]
     assert [text[k] for k in range(61, 65)] == [""] * 4
+
+
+def test_pages_that_mark_no_article_keep_their_text(spark):
+    pages = [PAGE.format(k=k, extra="").replace("article>", "div>") for k in range(60)]
+    table = spark.createDataFrame([(i, "u", h) for i, h in enumerate(pages)], "page_id long, url string, html string")
+    text = {r.page_id: r.text for r in main_text(table, fit_page_trees(table)).collect()}
+    assert all("Second paragraph of the story" in t and "Home" not in t and "Buy now" not in t for t in text.values())

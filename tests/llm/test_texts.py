@@ -70,7 +70,7 @@ def test_tokens_match_the_tokenizers_library(spark):
         assert row.decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
 
 
-@pytest.mark.parametrize("many", [repeats.MANY, 0])
+@pytest.mark.parametrize("many", [repeats.MANY, 1, 0])
 def test_repeated_strings_go_everywhere(spark, monkeypatch, many):
     monkeypatch.setattr(repeats, "MANY", many)
     passage = prose(9, 50)

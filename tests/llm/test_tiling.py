@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from shopledger.llm.decontaminate import tile
+from shopledger.llm.decontaminate import contaminated, tile
 
 
 def test_no_free_match_remains():
@@ -22,3 +22,9 @@ def test_no_free_match_remains():
             left[i:i + size] = free[j:j + size] = 0
         rest = {tuple(left[k:k + 5].tolist()) for k in range(38) if left[k:k + 5].all()}
         assert not rest & {tuple(free[k:k + 5].tolist()) for k in range(38)}
+
+
+def test_items_shorter_than_a_seed_are_found_whole(spark):
+    docs = spark.createDataFrame([(1, "Now: open sesame, please"), (2, "open the sesame"), (3, None), (4, "sesame open")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "Open Sesame!"), (8, ""), (9, None)], "item_id long, text string")
+    assert [tuple(r) for r in contaminated(docs, items).collect()] == [(1, 7, 1, 2, 1.0)]
