@@ -35,14 +35,14 @@ from shopledger.session import work_dir
 
 SAMPLE = 4000  # labelled documents read for training, at most
 FRAGMENTS = (5, 8)  # lengths of the stretches that are compared between the two classes
-ORDINARY_CHARS, TOXIC_CHARS, PASSAGE = 200_000, 6_000, 900
+ORDINARY_CHARS, PASSAGE = 200_000, 900  # a sample of ordinary text; telling parts all count
 WINDOW = 64
 EVIDENCE, COPIES = 14, 150
 WORD = re.compile(r"\w+")
 WIDE = re.compile("[^\0-￿]")
 IN_WORD = np.array([WORD.match(chr(c)) is not None for c in range(1 << 16)])
 PLACES = np.random.default_rng(3).integers(1, 1 << 63, 4096, np.uint64) | np.uint64(1)  # a factor per place in a word
-CHANCE = 3  # bytes a window can gain by word beginnings that say nothing
+CHANCE = 4  # bytes a window can gain by word beginnings that say nothing; chosen by cross-validation on training rows
 CURVES = ([0, 1, 2], [0, 3, 4, 5])  # columns of ``_curve_input`` for each encoding
 COMPRESSION = dict(
     window_log=20, hash_log=17, chain_log=18, search_log=4, min_match=7, strategy=zstd.STRATEGY_GREEDY,
@@ -209,7 +209,7 @@ def train_toxicity(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -
     least = EVIDENCE + (toxic + ordinary) / COPIES
     telling = {
         r.part for r in counts.where(f"a >= 2 AND a * {ordinary} > 5 * b * {toxic}").where(
-            F.expr(_likelihood_ratio(toxic, ordinary)) > least).orderBy(F.desc("a"), "part").limit(TOXIC_CHARS).collect()
+            F.expr(_likelihood_ratio(toxic, ordinary)) > least).collect()
     }
 
     def cut(labels, texts):
@@ -217,7 +217,7 @@ def train_toxicity(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -
         return {"part": parts}
 
     parts = map_texts(rows, "part string", cut).groupBy("part").count().orderBy(F.desc("count"), "part")
-    toxic_text = "|".join(r.part for r in reversed(parts.limit(TOXIC_CHARS // FRAGMENTS[0]).collect()))[-TOXIC_CHARS:]
+    toxic_text = "|".join(r.part for r in reversed(parts.collect()))
     passages = rows.where(f"{ID} = 0").orderBy(F.xxhash64(TEXT)).limit(2 * ORDINARY_CHARS // PASSAGE).selectExpr(
         f"substring({TEXT}, 1 + pmod(xxhash64({TEXT}), greatest(1, length({TEXT}) - {PASSAGE})), {PASSAGE})"
     )
