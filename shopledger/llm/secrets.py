@@ -72,7 +72,7 @@ def secret_candidates(docs: DataFrame) -> DataFrame:
 
 def fit_forest(findings: DataFrame, trees: int = 30, depth: int = 6) -> PipelineModel | None:
     """Train on labelled findings (found, before, after, label 0 or 1); None when both labels are not there."""
-    rows = findings.where("label IN (0, 1)").selectExpr("double(label) AS label", *_features())
+    rows = findings.where("label IN (0, 1)").selectExpr("double(label) AS label", *_features()).checkpoint()
     if rows.select("label").distinct().count() < 2:
         return None
     forest = RandomForestClassifier(featuresCol="x", labelCol="label", numTrees=trees, maxDepth=depth, seed=7)
