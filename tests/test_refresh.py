@@ -5,9 +5,11 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
+from shopledger import jobs
 from shopledger.plans.refresh import MART_FEEDS, MONTH, mart_of_orders, mart_table, refresh_by_month
 from shopledger.plans.warehouse import Warehouse
 from shopledger.session import settled
+from tests.fixtures import EXAMPLE, write_feeds
 
 
 def test_each_refresh_equals_a_full_build_and_reports_its_changes(spark, odd):
@@ -45,3 +47,9 @@ def test_what_no_manifest_names_is_not_read(spark):
     stopped = spark.createDataFrame([], table.schema)
     stopped.write.parquet(f"{table.path}/parts/part=stopped/{MONTH}=2023-01-01")
     assert table.read().count() == 0 and table.tag() is None
+
+
+def test_refresh_job_on_the_worked_example(spark):
+    feeds = write_feeds(spark, tempfile.mkdtemp(prefix="example-"), EXAMPLE)
+    report = jobs.revenue_mart_refresh(spark, feeds).collect()
+    assert sum(r.rows_added - r.rows_removed for r in report) == jobs.revenue_mart_rows(spark, feeds).count() == 6
