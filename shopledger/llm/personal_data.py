@@ -41,7 +41,7 @@ PATTERNS = {
 #: Looser forms of the same kinds, whose spans the classifier decides.
 LOOSE = {
     "email": r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]++ ?[(\[](?:at|AT)[)\]] ?[A-Za-z0-9-]++(?: ?[(\[](?:dot|DOT)[)\]] ?[A-Za-z0-9-]++)++",
-    "card": r"(?<![0-9A-Za-z.+-])(?:[0-9]{4}[ .-]){3}[0-9]{4}(?![0-9A-Za-z])",
+    "card": r"(?<![0-9A-Za-z.+-])(?:[0-9]{4}[ .-]?){3}[0-9]{4}(?![0-9A-Za-z])",
     "phone": r"(?<![0-9A-Za-z.+)-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z-])",
 }
 #: Words near a span that speak for its kind, and words that speak for another meaning.
