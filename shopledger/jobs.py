@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.feeds import FEEDS
-from shopledger.plans import build, closings, estimates, marketing, models, quality, refresh, reports
+from shopledger.plans import build, closings, demand, estimates, marketing, models, quality, refresh, reports, star
+from shopledger.plans import contribution as channels
+from shopledger.plans import customer_history as history
 from shopledger.plans.dimension import maintain_customer_dimension
 from shopledger.plans.repurchase import repurchase_model as score_repurchase
 from shopledger.session import run_dir, settled, work_dir
@@ -444,3 +446,37 @@ def repurchase_model(spark: SparkSession, root: str) -> DataFrame:
     orders = wh.staged("orders").select("customer_id", F.col("order_created_at").alias("at"))
     clicks = wh.staged("marketing_clicks").select("customer_id", F.col("clicked_at").alias("at"))
     return score_repurchase(orders, clicks, *REPURCHASE_CUTOFFS)
+
+
+def order_settlement(spark: SparkSession, root: str) -> DataFrame:
+    """What each order is due and was paid: unpaid, underpaid, paid or overpaid."""
+    return reports.order_settlement(Warehouse(spark, root))
+
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each customer's details with its period of validity, as stored."""
+    return _stored(history.customer_history(Warehouse(spark, root).landed("customers")), "customer_history")
+
+
+def star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Store fact and dimension tables and return all facts, each once, in US dollars."""
+    stored = star.build_star_schema(Warehouse(spark, root), f"{run_dir(spark, 'star')}/tables")
+    return stored.all_facts().drop("currency")
+
+
+def channel_contribution(spark: SparkSession, root: str) -> DataFrame:
+    """The part of orders that would be lost without each marketing channel."""
+    wh = Warehouse(spark, root)
+    clicks = wh.clicks.select("customer_id", F.col("clicked_at").alias("at"), "click_id", "channel")
+    return channels.channel_contribution(clicks, wh.staged("orders").select("customer_id", F.col("order_created_at").alias("at")))
+
+
+#: The first month that demand is forecast for.
+FORECAST_FROM = dt.date(2024, 10, 1)
+
+
+def product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Units of each product per month of the coming quarter: ordered and forecast."""
+    wh = Warehouse(spark, root)
+    orders = wh.staged("orders").select("order_id", F.col("order_created_at").alias("at"))
+    return demand.demand_forecast(wh.order_items.join(orders, "order_id").select("product_sku", "at", "quantity"), FORECAST_FROM)

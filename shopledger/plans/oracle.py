@@ -857,3 +857,68 @@ filled AS (
 SELECT closing_date, revenue_month, orders, revenue_usd,
     round(revenue_usd - coalesce(lag(revenue_usd) OVER (PARTITION BY revenue_month ORDER BY closing_date), 0), 2) AS change_usd
 FROM filled""")
+
+
+ORDER_SETTLEMENT_SQL = _select(TRANSFORM_CTES + """,
+totals AS (
+    SELECT o.order_id, o.order_status, o.currency, count(p.payment_id) AS payments, o.order_total AS amount_due,
+        round(coalesce(sum(p.amount) FILTER (p.currency = o.currency), 0), 2) AS amount_paid,
+        count(*) FILTER (p.payment_id IS NOT NULL AND (p.amount IS NULL OR p.currency IS DISTINCT FROM o.currency)) AS unclear
+    FROM orders_enriched o
+    LEFT JOIN payments_enriched p ON p.order_id = o.order_id AND p.payment_status IS DISTINCT FROM 'failed'
+    GROUP BY ALL
+)""", """
+SELECT order_id, order_status, currency, payments, amount_due, amount_paid,
+    round(amount_paid - amount_due, 2) AS balance,
+    CASE WHEN amount_due IS NULL OR unclear > 0 THEN 'undetermined' WHEN payments = 0 THEN 'unpaid'
+         WHEN round(amount_paid - amount_due, 2) < 0 THEN 'underpaid'
+         WHEN round(amount_paid - amount_due, 2) > 0 THEN 'overpaid' ELSE 'paid' END AS settlement
+FROM totals""")
+
+CUSTOMER_HISTORY_SQL = _select(_landed_cte("customers") + """,
+first_sent AS (
+    SELECT * FROM landed_customers WHERE customer_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY customer_id, _row_hash ORDER BY _loaded_at) = 1
+),
+known AS (
+    SELECT customer_id, email, full_name, country, _loaded_at,
+        CASE WHEN marketing_opt_in IS NOT NULL
+             THEN lower(trim(marketing_opt_in)) IN ('true', 't', 'yes', 'y', '1', 'on') END AS marketing_opt_in
+    FROM (SELECT * FROM first_sent
+          QUALIFY row_number() OVER (PARTITION BY customer_id, _loaded_at ORDER BY _row_hash DESC) = 1)
+),
+starts AS (
+    SELECT * FROM known WINDOW w AS (PARTITION BY customer_id ORDER BY _loaded_at)
+    QUALIFY row_number() OVER w = 1 OR email IS DISTINCT FROM lag(email) OVER w OR full_name IS DISTINCT FROM lag(full_name) OVER w
+        OR country IS DISTINCT FROM lag(country) OVER w OR marketing_opt_in IS DISTINCT FROM lag(marketing_opt_in) OVER w
+)""", """
+SELECT customer_id, row_number() OVER w AS version, email, full_name, country, marketing_opt_in,
+    _loaded_at AS valid_from, lead(_loaded_at) OVER w AS valid_to
+FROM starts WINDOW w AS (PARTITION BY customer_id ORDER BY _loaded_at)""")
+
+STAR_SCHEMA_SQL = _select(TRANSFORM_CTES + """,
+day_rates AS (
+    SELECT strptime(date, '%Y-%m-%d')::DATE AS day, quote_currency, CAST(rate AS DOUBLE) AS rate
+    FROM landed_fx_rates WHERE base_currency = 'USD' AND CAST(rate AS DOUBLE) > 0
+    QUALIFY row_number() OVER (PARTITION BY day, quote_currency ORDER BY _loaded_at DESC, _row_hash DESC) = 1
+),
+keyed AS (
+    SELECT o.*, CASE WHEN o.customer_id IS NULL THEN 'anonymous'
+                     WHEN o.customer_id IN (SELECT customer_id FROM customer_dimension) THEN o.customer_id
+                     ELSE 'unknown' END AS customer_key
+    FROM orders_enriched o
+),
+facts AS (
+    SELECT 'order' AS fact, order_id AS fact_id, order_id, NULL AS product_key, revenue_date AS date_key, currency, net_revenue AS amount FROM orders_enriched
+    UNION ALL
+    SELECT 'order_item', order_item_id, i.order_id, coalesce(product_sku, 'unknown'), o.revenue_date, o.currency, revenue
+    FROM order_items_enriched i LEFT JOIN orders_enriched o ON o.order_id = i.order_id
+    UNION ALL
+    SELECT 'payment', payment_id, order_id, NULL, processed_date, currency, amount FROM payments_enriched
+    UNION ALL
+    SELECT 'refund', refund_id, order_id, NULL, refunded_date, currency, refund_amount FROM refunds_enriched
+)""", f"""
+SELECT f.fact, f.fact_id, f.order_id, coalesce(k.customer_key, 'unknown') AS customer_key, f.product_key, f.date_key, f.amount,
+    {_usd('f.amount', 'f.currency', 'r.rate')} AS amount_usd
+FROM facts f LEFT JOIN keyed k ON k.order_id = f.order_id
+ASOF LEFT JOIN day_rates r ON r.quote_currency = f.currency AND f.date_key >= r.day""")

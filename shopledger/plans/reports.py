@@ -11,10 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopledger.functions.casts import strict_date, strict_double
-from shopledger.functions.money import to_usd
-from shopledger.operators.dedup import keep_one_per_key
 from shopledger.plans.mart import convert_to_usd
+from shopledger.plans.rates import convert_at_carried_rates
 from shopledger.plans.warehouse import Warehouse
 
 # Currencies traded against US dollars, and the business period, for rate gaps.
@@ -270,25 +268,37 @@ def products_bought_together(wh: Warehouse) -> DataFrame:
 
 
 def revenue_at_complete_rates(wh: Warehouse) -> DataFrame:
-    """Revenue per month and currency in US dollars, at the rate of the day or else of the latest earlier day.
-
-    Each day and currency keeps its latest loaded rate. A rate is valid until the
-    next one of its currency, so an order meets exactly one.
-    """
-    rates = wh.landed("fx_rates").select(
-        strict_date("date").alias("day"), F.col("quote_currency").alias("rate_currency"), strict_double("rate").alias("rate"),
-        "base_currency", "_loaded_at", "_row_hash",
-    ).where("base_currency = 'USD' AND rate > 0 AND day IS NOT NULL")
-    rates = keep_one_per_key(rates, ["rate_currency", "day"], [F.desc("_loaded_at"), F.desc("_row_hash")])
-    following = Window.partitionBy("rate_currency").orderBy("day")
-    rates = rates.select("rate_currency", "day", "rate", F.lead("day").over(following).alias("until"))
+    """Revenue per month and currency in US dollars, at the rate of the day or else of the latest earlier day."""
     orders = wh.orders.select("revenue_month", "revenue_date", "currency", "net_revenue")
-    valid = F.expr("currency != 'USD' AND currency = rate_currency AND revenue_date >= day AND (until IS NULL OR revenue_date < until)")
-    usd = to_usd(F.col("net_revenue"), F.col("currency"), F.col("rate")).alias("usd")
-    return orders.join(rates, valid, "left").select("*", usd).groupBy("revenue_month", "currency").agg(
+    usd = convert_at_carried_rates(orders, wh.landed("fx_rates"), "net_revenue", "currency", "revenue_date", "usd")
+    return usd.groupBy("revenue_month", "currency").agg(
         F.count("*").alias("orders"),
-        F.expr("count_if(usd IS NOT NULL AND (day IS NULL OR day = revenue_date))").alias("same_day"),
-        F.expr("count_if(usd IS NOT NULL AND day < revenue_date)").alias("carried"),
+        F.expr("count_if(usd IS NOT NULL AND (quoted_on IS NULL OR quoted_on = revenue_date))").alias("same_day"),
+        F.expr("count_if(usd IS NOT NULL AND quoted_on < revenue_date)").alias("carried"),
         F.expr("count_if(usd IS NULL)").alias("unconverted"),
         F.sum("usd").alias("revenue_usd"),
     )
+
+
+def order_settlement(wh: Warehouse) -> DataFrame:
+    """Per order: what is due, what was paid in its currency, and whether that leaves it unpaid, underpaid, paid or overpaid.
+
+    Every payment that has not failed counts; refunds don't. Orders that cannot be judged, because
+    an amount is missing or a payment is in another currency, are 'undetermined'.
+    """
+    payments = wh.payments.where("order_id IS NOT NULL AND NOT (payment_status <=> 'failed')").select(
+        F.col("order_id").alias("paid_order"), F.col("amount").alias("paid"), F.col("currency").alias("paid_in"))
+    orders = wh.orders.select("order_id", "order_status", "currency", F.col("order_total").alias("amount_due"))
+    matched = orders.join(payments, F.col("order_id") == F.col("paid_order"), "left")
+    totals = matched.groupBy("order_id", "order_status", "currency", "amount_due").agg(
+        F.count("paid_order").alias("payments"),
+        F.expr("round(coalesce(sum(paid) FILTER (WHERE paid_in = currency), 0), 2)").alias("amount_paid"),
+        F.expr("count_if(paid_order IS NOT NULL AND (paid IS NULL OR NOT (paid_in <=> currency)))").alias("unclear"))
+    return totals.withColumn("balance", F.expr("round(amount_paid - amount_due, 2)")).select(
+        "order_id", "order_status", "currency", "payments", "amount_due", "amount_paid", "balance",
+        F.expr("""CASE
+            WHEN amount_due IS NULL OR unclear > 0 THEN 'undetermined'
+            WHEN payments = 0 THEN 'unpaid'
+            WHEN balance < 0 THEN 'underpaid'
+            WHEN balance > 0 THEN 'overpaid'
+            ELSE 'paid' END""").alias("settlement"))

@@ -73,6 +73,9 @@ CASES = {
     "products_bought_together": (jobs.products_bought_together, oracle.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "revenue_at_complete_rates": (jobs.revenue_at_complete_rates, oracle.REVENUE_AT_COMPLETE_RATES_SQL),
     "revenue_restatements": (jobs.revenue_restatements, oracle.REVENUE_RESTATEMENTS_SQL),
+    "order_settlement": (jobs.order_settlement, oracle.ORDER_SETTLEMENT_SQL),
+    "customer_history": (jobs.customer_history, oracle.CUSTOMER_HISTORY_SQL),
+    "star_schema": (jobs.star_schema, oracle.STAR_SCHEMA_SQL),
     "visitor_conversion_funnel": (jobs.visitor_conversion_funnel, oracle.VISITOR_CONVERSION_FUNNEL_SQL),
 }
 
