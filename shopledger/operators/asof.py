@@ -3,9 +3,9 @@
 For each probe row, find the latest candidate row of the same key at or
 before the probe's time. Probes and candidates are merged into one stream
 and scanned in time order, so no probe is ever paired with all candidates.
-To keep a busy key from filling one task, the scan runs per (key, day); the
-latest candidate of earlier days comes from a per-day summary, whose size is
-bounded by the number of days.
+To keep a busy key from filling one task, the scan runs per (key, hour); the
+latest candidate of earlier hours comes from a summary with one row per hour, whose
+size is bounded by the time span.
 """
 
 from __future__ import annotations
@@ -47,21 +47,21 @@ def latest_before(
         F.lit(None).cast(cand.schema["__cand"].dataType).alias("__cand"),
         probe_type.alias("__row"),
     )
-    stream = cand.unionByName(prob).withColumn("__day", F.to_date("__ts"))
+    stream = cand.unionByName(prob).withColumn("__hour", F.date_trunc("hour", "__ts"))
 
-    in_day = (
-        Window.partitionBy("__key", "__day")
+    in_hour = (
+        Window.partitionBy("__key", "__hour")
         .orderBy("__ts", "__kind", F.col("__cand").getField(tiebreak))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    scanned = stream.withColumn("__in_day", F.last("__cand", ignorenulls=True).over(in_day))
+    scanned = stream.withColumn("__in_hour", F.last("__cand", ignorenulls=True).over(in_hour))
 
-    per_day = stream.groupBy("__key", "__day").agg(F.max("__cand").alias("__day_last"))
-    earlier = Window.partitionBy("__key").orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
-    per_day = per_day.withColumn("__before", F.last("__day_last", ignorenulls=True).over(earlier))
+    per_hour = stream.groupBy("__key", "__hour").agg(F.max("__cand").alias("__hour_last"))
+    earlier = Window.partitionBy("__key").orderBy("__hour").rowsBetween(Window.unboundedPreceding, -1)
+    per_hour = per_hour.withColumn("__before", F.last("__hour_last", ignorenulls=True).over(earlier))
 
     return (
         scanned.where(F.col("__kind") == 1)
-        .join(per_day.select("__key", "__day", "__before"), ["__key", "__day"], "left")
-        .select("__row.*", F.coalesce("__in_day", "__before").alias("match"))
+        .join(per_hour.select("__key", "__hour", "__before"), ["__key", "__hour"], "left")
+        .select("__row.*", F.coalesce("__in_hour", "__before").alias("match"))
     )

@@ -11,6 +11,7 @@ from shopledger.operators.asof import latest_before
 from shopledger.operators.components import connected_components
 from shopledger.functions.dates import month_start
 from shopledger.operators.sessionize import session_starts
+from shopledger.operators.skew import lookup_left
 from shopledger.plans.mart import convert_to_usd
 from shopledger.plans.transforms import IDENTIFIED
 from shopledger.plans.warehouse import Warehouse
@@ -139,16 +140,10 @@ def visitor_conversion_funnel(wh: Warehouse, window: dt.timedelta = CONVERSION_W
     that month and at most ``window`` later. Clicks without a visitor or a
     time, and orders without a customer or a time, take no part.
 
-    Orders are summarised per (group, day) into their first and last time, and
-    each visitor-month is matched only with the calendar days its window
-    touches (31 for 30 days): an equi-join on (group, day) with a fixed fan-out
-    per visitor-month, instead of pairing visitors with all of a group's orders.
-    Inside the window's first and last day the day's last and first order time
-    decide; any order on a day between them counts. That needs the first and
-    last day to differ, hence a window of at least one day.
+    The group's latest order up to the end of that window decides: it converts the
+    visitor when it is no earlier than the first click. So each visitor-month
+    needs a single as-of lookup and is never paired with the group's orders.
     """
-    if window < dt.timedelta(days=1):
-        raise ValueError("the conversion window must be at least one day")
     span = F.make_dt_interval(F.lit(window.days), F.lit(0), F.lit(0), F.lit(window.seconds))
     firsts = (
         wh.clicks.where(F.col("anonymous_id").isNotNull() & F.col("clicked_at").isNotNull())
@@ -159,37 +154,15 @@ def visitor_conversion_funnel(wh: Warehouse, window: dt.timedelta = CONVERSION_W
     visitor_group = comp.where(_kind() == "a:").select(_raw_id().alias("anonymous_id"), "component")
     customer_group = comp.where(_kind() == "c:").select(_raw_id().alias("customer_id"), "component")
 
-    order_days = (
-        wh.staged("orders").where(F.col("customer_id").isNotNull() & F.col("order_created_at").isNotNull())
-        .groupBy("customer_id", F.to_date("order_created_at").alias("day"))
-        .agg(F.min("order_created_at").alias("first_order"), F.max("order_created_at").alias("last_order"))
-        .join(customer_group, "customer_id")
-        .groupBy("component", "day")
-        .agg(F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"))
+    orders = wh.staged("orders").where(F.col("customer_id").isNotNull() & F.col("order_created_at").isNotNull())
+    group_orders = lookup_left(
+        orders.select("order_id", "customer_id", "order_created_at"), customer_group, "customer_id", "order_id",
+        counted=wh.landed("orders"),
     )
-    linked = firsts.join(visitor_group, "anonymous_id")
-    probes = linked.select(
-        "anonymous_id", "click_month", "component", "first_click",
-        (F.col("first_click") + span).alias("window_end"),
-    ).withColumn(
-        "day", F.explode(F.sequence(F.to_date("first_click"), F.to_date("window_end")))
-    )
-    in_window = (
-        ((F.col("day") > F.to_date("first_click")) | (F.col("last_order") >= F.col("first_click")))
-        & ((F.col("day") < F.to_date("window_end")) | (F.col("first_order") <= F.col("window_end")))
-    )
-    converted = (
-        probes.join(order_days, ["component", "day"]).where(in_window)
-        .select("anonymous_id", "click_month").distinct()
-        .withColumn("converted", F.lit(True))
-    )
-    return (
-        firsts.join(visitor_group, "anonymous_id", "left")
-        .join(converted, ["anonymous_id", "click_month"], "left")
-        .groupBy("click_month")
-        .agg(
-            F.count("*").alias("visitors"),
-            F.count("component").alias("linked_visitors"),
-            F.count("converted").alias("converted_visitors"),
-        )
+    visits = firsts.join(visitor_group, "anonymous_id", "left").withColumn("window_end", F.col("first_click") + span)
+    found = latest_before(visits, group_orders, "component", "window_end", "order_created_at", [], "order_id")
+    return found.groupBy("click_month").agg(
+        F.count("*").alias("visitors"),
+        F.count("component").alias("linked_visitors"),
+        F.count_if(F.col("match.order_created_at") >= F.col("first_click")).alias("converted_visitors"),
     )

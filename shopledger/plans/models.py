@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.plans.warehouse import Warehouse
+from shopledger.session import settled
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +48,8 @@ def fit_and_score(rows: DataFrame, categorical: list[str], numeric: list[str], l
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"__{c}_num") for c in numeric],
         *[F.col(c).isNull().cast("double").alias(f"__{c}_missing") for c in numeric],
     )
-    indexers = [StringIndexer(inputCol=t, outputCol=f"{t}_idx", handleInvalid="keep") for t in cat_in]
+    prepared = settled(prepared, "model")  # read once for the categories, for training, for the evaluation and for the scores
+    indexer = StringIndexer(inputCols=cat_in, outputCols=[f"{t}_idx" for t in cat_in], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{t}_idx" for t in cat_in], outputCols=[f"{t}_vec" for t in cat_in],
                             handleInvalid="keep")
     assembler = VectorAssembler(
@@ -55,7 +57,7 @@ def fit_and_score(rows: DataFrame, categorical: list[str], numeric: list[str], l
         outputCol="__features",
     )
     model_spec = LogisticRegression(featuresCol="__features", labelCol=label, maxIter=50, regParam=0.01)
-    pipeline = Pipeline(stages=[*indexers, encoder, assembler, model_spec])
+    pipeline = Pipeline(stages=[indexer, encoder, assembler, model_spec])
     labelled = F.col(label).isNotNull()
     model = pipeline.fit(prepared.where(labelled & (F.col("split") == "train")))
     scored = model.transform(prepared)

@@ -65,11 +65,13 @@ def test_order_value_quantiles_by_rank(spark, sf001):
             assert ranks and min(abs(k - target) for k in ranks) <= max(0.01 * n, 0), (q, n)
 
 
-@pytest.mark.parametrize("fit", [models.payment_failure_model, models.refund_fraud_model])
-def test_models_score_every_row_and_beat_chance_on_held_out_rows(spark, sf001, fit):
+@pytest.mark.parametrize(("fit", "feed", "key"), [
+    (models.payment_failure_model, "payments", "payment_id"), (models.refund_fraud_model, "refunds", "refund_id")])
+def test_models_score_every_row_and_beat_chance_on_held_out_rows(spark, sf001, fit, feed, key):
     wh = Warehouse(spark, sf001)
     scored = fit(wh)
     rows = scored.rows.collect()
+    assert sorted(r[key] for r in rows) == sorted(r[key] for r in wh.staged(feed).select(key).collect())
     assert rows and all(0.0 <= r.score <= 1.0 for r in rows)
     assert {r.split for r in rows} == {"train", "test"}
     assert scored.held_out_auc > 0.5
