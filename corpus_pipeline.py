@@ -23,32 +23,37 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return toxicity.keep_ordinary(docs, toxicity.train_toxicity(docs, labels))
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add ``row_key``: the id, or for a row without one a number from its text beyond usual ids."""
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """(row_key, row): each whole row beside its id, or, without one, beside a number from its text beyond usual ids."""
     text_key = "shiftleft(1L, 62) | shiftrightunsigned(xxhash64(coalesce(text, '')), 2)"
-    return docs.withColumn("row_key", F.expr(f"coalesce({ID}, {text_key})"))
+    return docs.select(F.expr(f"coalesce({ID}, {text_key})").alias("row_key"), F.struct("*").alias("row"))
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
+def keyed_texts(keyed: DataFrame) -> DataFrame:
     """The texts with their row keys as ids."""
-    return docs.select(F.col("row_key").alias(ID), "text")
+    return keyed.select(F.col("row_key").alias(ID), F.col("row.text").alias("text"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; one without an id only where none has one."""
-    nameless = docs.where(f"{ID} IS NULL").withColumn("same", F.expr("coalesce(text, '')"))
-    single = docs.where(f"{ID} IS NOT NULL").unionByName(nameless.dropDuplicates(["same"]).drop("same"))
-    keyed = with_row_key(single)
-    kept = simhash.near_duplicates(keyed_texts(keyed)).where(f"{ID} = component_id").select(F.col(ID).alias("row_key"))
-    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
+    """The document with the smallest id of each near-duplicate group; one without an id only where none has one.
+
+    Of rows that repeat both id and text, one stays.
+    """
+    same = F.xxhash64(F.coalesce("row.text", F.lit("")))
+    keyed = keyed_rows(docs)
+    nameless = keyed.where(f"row.{ID} IS NULL").dropDuplicates(["row_key"])  # any number of copies, so before the join
+    single = keyed.where(f"row.{ID} IS NOT NULL").unionByName(nameless)
+    kept = simhash.near_duplicates(keyed_texts(single)).where(f"{ID} = component_id").select(F.col(ID).alias("row_key"))
+    rows = single.join(kept, "row_key", "left_semi").withColumn("same", same)
+    return rows.dropDuplicates(["row_key", "same"]).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    keyed = with_row_key(docs)
+    keyed = keyed_rows(docs)
     found = decontaminate.contaminated(keyed_texts(keyed), read_table(spark, folder, "benchmark"))
     leaks = found.select(F.col(ID).alias("row_key")).distinct()
-    return keyed.join(leaks, "row_key", "left_anti").select(*docs.columns)
+    return keyed.join(leaks, "row_key", "left_anti").select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

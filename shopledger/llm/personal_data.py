@@ -210,12 +210,13 @@ def mask_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     Of overlapping spans the first counts; what a later one adds is covered too.
     """
-    columns = docs.columns
     cut = (f"aggregate(spans, named_struct('at', 0, 'out', ''), (s, f) -> if(f.end <= s.at, s, named_struct('at', f.end, "
            f"'out', concat(s.out, if(f.start >= s.at, concat(substring({TEXT}, s.at + 1, f.start - s.at), '[', "
            f"upper(f.kind), ']'), '')))), s -> concat(s.out, substring({TEXT}, s.at + 1)))")
-    marked = with_spans(docs).withColumn("spans", all_spans(model))
-    return marked.withColumn(TEXT, F.expr(f"if(size(spans) > 0, {cut}, {TEXT})")).select(*columns)
+    rows = docs.select(TEXT, F.struct("*").alias("row"))
+    marked = with_spans(rows).withColumn("spans", all_spans(model))
+    masked = F.expr(f"if(size(spans) > 0, {cut}, {TEXT})")
+    return marked.select(*[masked.alias(c) if c == TEXT else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
