@@ -53,3 +53,12 @@ def test_refresh_job_on_the_worked_example(spark):
     feeds = write_feeds(spark, tempfile.mkdtemp(prefix="example-"), EXAMPLE)
     report = jobs.revenue_mart_refresh(spark, feeds).collect()
     assert sum(r.rows_added - r.rows_removed for r in report) == jobs.revenue_mart_rows(spark, feeds).count() == 6
+
+
+def test_months_that_wait_are_written_in_one_pass(spark, odd):
+    feeds = Warehouse(spark, odd)
+    raw = {f: settled(feeds.landed(f).where("_loaded_at < '2023-04-01'"), "test") for f in MART_FEEDS}
+    table = mart_table(spark, tempfile.mkdtemp(prefix="refresh-") + "/mart")
+    assert refresh_by_month(table, raw).select("refresh_month").distinct().count() > 1
+    written = table.versions().where("part IS NOT NULL").selectExpr("substring_index(part, '_', -1) AS pass")
+    assert written.distinct().count() == 1
