@@ -47,6 +47,25 @@ def test_landing_loads_each_file_once(spark, odd):
     assert raw.exceptAll(want).count() == 0 and want.exceptAll(raw).count() == 0
 
 
+def test_landing_reads_each_delivered_row_once(spark):
+    # invented refunds in two files, the second of them delivered again with a third
+    rows = [(f"R{i}", "P1", "O1", "5", "USD", "late", "10-03-2023 12:00", f"{'abc'[i % 3]}.csv", dt.datetime(2023, 3, 11)) for i in range(30)]
+    seen, path = spark.sparkContext.accumulator(0), f"{tempfile.mkdtemp(prefix='raw-')}/refunds"
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    table = spark.createDataFrame(rows, feed_schema(FEEDS["refunds"])).repartition(3)
+    for files, read, new in (("ab", 20, 20), ("bc", 20, 10), ("bc", 20, 0)):
+        before = seen.value
+        delivered = table.where(F.col("_source_file").isin(*[f"{f}.csv" for f in files])).mapInArrow(counted, table.schema)
+        result = land_feed(spark, delivered, "refunds", path)
+        assert (result.rows_read, result.rows_new, result.rows_written) == (read, new, new) and result.reconciled
+        assert seen.value - before == read
+
+
 def test_ingest_reports_a_broken_feed_and_goes_on(spark, odd):
     delivered = {name: read_feed(spark, odd, name) for name in FEEDS}
     # a feed whose projection fails at load time
@@ -149,6 +168,7 @@ def test_build_writes_partitioned_mart_and_reruns_change_nothing(spark):
     second = build_warehouse(spark, feeds, out)
     rows2 = sorted(tuple(r) for r in read_mart(spark, second.mart_path).collect())
     assert rows1 == rows2
+    assert all("/staged/" in f for feed in FEEDS for f in spark.table(f"stage_{feed}").inputFiles())  # compared once, then stored
     raw_orders = read_raw_table(spark, "orders", f"{out}/raw/orders")
     assert raw_orders.count() == len(clean["orders"])
     from shopledger import jobs
